@@ -23,14 +23,18 @@ def successful_transfers(traces: DataFrame, *cols: str) -> DataFrame:
     return distinct_by_id(traces.filter(F.col("tx_status") == "SUCCESS").select(*keep), "trace_id")
 
 
-def contract_transfers(traces: DataFrame, address: str) -> DataFrame:
+def contract_transfers(traces: DataFrame, address: str, deduplicated: bool = False) -> DataFrame:
     """Successful transfers into or out of one address, one row per trace_id.
 
     Copies of a trace_id are exact, so filtering before the dedup is safe.
+    `deduplicated=True` skips the dedup for input already holding one row per trace_id.
     """
     a = normalize_address(address)
     touching = traces.filter((F.col("to_address") == a) | (F.col("from_address") == a))
-    return successful_transfers(touching, "block_timestamp", "from_address", "to_address", "eth_value")
+    cols = ["block_timestamp", "from_address", "to_address", "eth_value"]
+    if deduplicated:
+        return touching.filter(F.col("tx_status") == "SUCCESS").select("trace_id", *cols)
+    return successful_transfers(touching, *cols)
 
 
 def current_transactions(txs: DataFrame, *cols: str, deduplicated: bool = False) -> DataFrame:
@@ -59,6 +63,7 @@ def contract_logs(
     fields: list[str] | None = None,
     extra: tuple[str, ...] = (),
     where: Column | None = None,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Event logs of one contract, one row per log_id, with typed payload fields.
 
@@ -82,7 +87,7 @@ def contract_logs(
     )
     if where is not None:
         out = out.filter(where)
-    return distinct_by_id(out, "log_id")
+    return out if deduplicated else distinct_by_id(out, "log_id")
 
 
 def contract_trades(

@@ -28,10 +28,10 @@ def zero_eth():
 TVL_COLUMNS = ["date", "inflow", "outflow", "net_inflow", "cumulative_balance"]
 
 
-def daily_flows_exact(traces: DataFrame, address: str) -> DataFrame:
+def daily_flows_exact(traces: DataFrame, address: str, deduplicated: bool = False) -> DataFrame:
     """Per UTC date: exact inflow, outflow and net flow of one address (decimals)."""
     a = normalize_address(address)
-    t = contract_transfers(traces, a)
+    t = contract_transfers(traces, a, deduplicated)
     daily = t.groupBy(utc_day("block_timestamp").alias("date")).agg(
         conditional_sum(F.col("to_address") == a, F.col("eth_value")).cast(NET_ETH).alias("inflow"),
         conditional_sum(F.col("from_address") == a, F.col("eth_value")).cast(NET_ETH).alias("outflow"),
@@ -39,13 +39,15 @@ def daily_flows_exact(traces: DataFrame, address: str) -> DataFrame:
     return daily.withColumn("net_inflow", net("inflow", "outflow"))
 
 
-def tvl_daily(traces: DataFrame, address: str) -> DataFrame:
+def tvl_daily(traces: DataFrame, address: str, deduplicated: bool = False) -> DataFrame:
     """Daily inflow, outflow, net flow and running balance of one contract.
 
     A self-transfer counts as both inflow and outflow. The running balance
     spans all history.
     """
-    daily = running_total(daily_flows_exact(traces, address), "date", {"cumulative_balance": "net_inflow"})
+    daily = running_total(
+        daily_flows_exact(traces, address, deduplicated), "date", {"cumulative_balance": "net_inflow"}
+    )
     return daily.select(
         "date",
         eth("inflow").alias("inflow"),
@@ -55,9 +57,9 @@ def tvl_daily(traces: DataFrame, address: str) -> DataFrame:
     ).orderBy("date")
 
 
-def net_inflow_by_sign(traces: DataFrame, address: str) -> DataFrame:
+def net_inflow_by_sign(traces: DataFrame, address: str, deduplicated: bool = False) -> DataFrame:
     """Days tagged 'positive' or 'negative' by their exact net flow; zero days dropped."""
-    daily = daily_flows_exact(traces, address).filter(F.col("net_inflow") != 0)
+    daily = daily_flows_exact(traces, address, deduplicated).filter(F.col("net_inflow") != 0)
     return daily.select(
         "date",
         F.when(F.col("net_inflow") > 0, F.lit("positive")).otherwise(F.lit("negative")).alias("direction"),

@@ -51,9 +51,11 @@ def trade_events(logs: DataFrame, address: str) -> DataFrame:
     return parsed.select(*TRADE_EVENT_COLUMNS)
 
 
-def trade_stats_daily(logs: DataFrame, address: str, since: str | datetime) -> DataFrame:
+def trade_stats_daily(
+    logs: DataFrame, address: str, since: str | datetime, deduplicated: bool = False
+) -> DataFrame:
     """Daily log count, volume and mean trade size: overall, buys and sells."""
-    df = contract_logs(logs, address, since, ["is_buy", "eth_amount_wei"])
+    df = contract_logs(logs, address, since, ["is_buy", "eth_amount_wei"], deduplicated=deduplicated)
     amount = F.col("eth_amount_wei")
     buy, sell = F.col("is_buy") == F.lit(True), F.col("is_buy") == F.lit(False)
     daily = df.groupBy(utc_day("block_timestamp").alias("date")).agg(
@@ -103,10 +105,12 @@ def trade_volume_share(stats: DataFrame) -> DataFrame:
     )
 
 
-def volume_fees_exact(logs: DataFrame, address: str, since: str | datetime, grain: str) -> DataFrame:
+def volume_fees_exact(
+    logs: DataFrame, address: str, since: str | datetime, grain: str, deduplicated: bool = False
+) -> DataFrame:
     """Exact wei volume and fee sums per UTC `hour` or `date` bucket holding a log."""
     bucket = utc_hour("block_timestamp") if grain == "hour" else utc_day("block_timestamp")
-    df = contract_logs(logs, address, since, ["eth_amount_wei", "protocol_fee_wei"])
+    df = contract_logs(logs, address, since, ["eth_amount_wei", "protocol_fee_wei"], deduplicated=deduplicated)
     return df.groupBy(bucket.alias(grain)).agg(
         F.sum("eth_amount_wei").alias("volume_wei"), F.sum("protocol_fee_wei").alias("fees_wei")
     )
@@ -123,38 +127,49 @@ def _with_running_volume(buckets: DataFrame, grain: str) -> DataFrame:
     )
 
 
-def volume_fees_hourly(logs: DataFrame, address: str, since: str | datetime) -> DataFrame:
+def volume_fees_hourly(
+    logs: DataFrame, address: str, since: str | datetime, deduplicated: bool = False
+) -> DataFrame:
     """Hourly volume and protocol fees, each with a running total (NULL until a first value)."""
-    return _with_running_volume(volume_fees_exact(logs, address, since, "hour"), "hour").orderBy("hour")
+    hourly = volume_fees_exact(logs, address, since, "hour", deduplicated)
+    return _with_running_volume(hourly, "hour").orderBy("hour")
 
 
-def volume_fees_daily(logs: DataFrame, address: str, since: str | datetime) -> DataFrame:
+def volume_fees_daily(
+    logs: DataFrame, address: str, since: str | datetime, deduplicated: bool = False
+) -> DataFrame:
     """Daily volume and protocol fees with running totals and the weekday name."""
-    daily = _with_running_volume(volume_fees_exact(logs, address, since, "date"), "date")
+    daily = _with_running_volume(volume_fees_exact(logs, address, since, "date", deduplicated), "date")
     return daily.withColumn("day_of_week", weekday_name("date")).orderBy("date")
 
 
-def volume_heatmap(logs: DataFrame, address: str, since: str | datetime, tz: str | None = None) -> DataFrame:
+def volume_heatmap(
+    logs: DataFrame, address: str, since: str | datetime, tz: str | None = None, deduplicated: bool = False
+) -> DataFrame:
     """Occurrence-normalised volume by weekday and hour of day, UTC or in zone `tz`.
 
     Cells add the hours' exact wei sums (a NULL hour counts 0) and are scaled
     to ETH after normalisation.
     """
-    hourly = volume_fees_exact(logs, address, since, "hour")
+    hourly = volume_fees_exact(logs, address, since, "hour", deduplicated)
     value = F.coalesce(F.col("volume_wei"), F.lit(0).cast("decimal(38,0)"))
     return normalised_pivot(weekday_hour_cells(hourly, "hour", value, tz), scale=1e18)
 
 
 def payload_quality_daily(logs: DataFrame, address: str) -> DataFrame:
-    """Per day, the contract's logs with NULL, broken or incomplete payloads (all times)."""
+    """Per day, the contract's logs with NULL, broken or incomplete payloads (all times).
+
+    parse_ok is NULL exactly for a NULL payload, so the payload text itself never
+    has to travel through the dedup shuffle.
+    """
     df = contract_logs(
-        logs, address, None, ["is_buy", "eth_amount_wei", "protocol_fee_wei"], extra=("event_name", "decoded_log")
+        logs, address, None, ["is_buy", "eth_amount_wei", "protocol_fee_wei"], extra=("event_name",)
     )
     trade = F.col("event_name") == "Trade"
     valid_trade = trade & (F.col("parse_ok") == F.lit(True))
     daily = df.groupBy(utc_day("block_timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("logs"),
-        F.count_if(F.col("decoded_log").isNull()).alias("null_payload"),
+        F.count_if(F.col("parse_ok").isNull()).alias("null_payload"),
         F.count_if(F.col("parse_ok") == F.lit(False)).alias("invalid_json"),
         F.count_if(trade).alias("trades"),
         F.count_if(valid_trade & F.col("eth_amount_wei").isNull()).alias("missing_eth_amount"),
@@ -221,17 +236,21 @@ def run_payload_quality_daily(spark: SparkSession, folder: str, params: ReportPa
 # {since} is an SQL timestamptz literal. Payload keys are read only from a valid
 # JSON object; amounts must be plain integer text, quoted or bare.
 
-def _wei(key: str) -> str:
-    text = f"json_extract_string(decoded_log, '$.{key}')"
+def _json_object(expr: str) -> str:
+    """expr, evaluated only where decoded_log is a valid JSON object (else NULL)."""
     return (
-        f"CASE WHEN json_valid(decoded_log) AND json_type(decoded_log) = 'OBJECT' "
-        f"AND regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS DECIMAL(38,0)) END"
+        "CASE WHEN json_valid(decoded_log) THEN CASE WHEN json_type(decoded_log) = 'OBJECT' "
+        f"THEN {expr} END END"
     )
 
 
-IS_BUY_SQL = (
-    "CASE WHEN json_valid(decoded_log) AND json_type(decoded_log) = 'OBJECT' THEN "
-    "CASE json_extract_string(decoded_log, '$.isBuy') WHEN 'true' THEN true WHEN 'false' THEN false END END"
+def _wei(key: str) -> str:
+    text = f"json_extract_string(decoded_log, '$.{key}')"
+    return _json_object(f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS DECIMAL(38,0)) END")
+
+
+IS_BUY_SQL = _json_object(
+    "CASE json_extract_string(decoded_log, '$.isBuy') WHEN 'true' THEN true WHEN 'false' THEN false END"
 )
 
 CONTRACT_LOGS_SQL = f"""
@@ -308,7 +327,7 @@ FROM d ORDER BY date
 PAYLOAD_QUALITY_DAILY_SQL = (
     """WITH l AS (
 SELECT DISTINCT log_id, block_timestamp, event_name, decoded_log,
-       json_valid(decoded_log) AND json_type(decoded_log) = 'OBJECT' AS ok,
+       coalesce(""" + _json_object("true") + """, false) AS ok,
        """
     + _wei("ethAmount")
     + " AS amount, "

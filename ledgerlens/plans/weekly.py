@@ -23,22 +23,24 @@ from ledgerlens.sources.tables import Ledger
 
 
 def reporting_week_calendar(
-    logs: DataFrame, address: str, since: str | datetime, launch_date: str | date | None
+    logs: DataFrame, address: str, since: str | datetime, launch_date: str | date | None,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Each trading date of the contract with its reporting week number and label."""
-    dates = volume_fees_exact(logs, address, since, "date").select("date")
+    dates = volume_fees_exact(logs, address, since, "date", deduplicated).select("date")
     return with_reporting_week(dates, "date", launch_date).select("date", "week_number", "rep_week").orderBy("date")
 
 
 def volume_fees_weekly(
-    logs: DataFrame, address: str, since: str | datetime, launch_date: str | date | None
+    logs: DataFrame, address: str, since: str | datetime, launch_date: str | date | None,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """Volume and protocol fees per reporting week, rounded half-even to 2 decimals.
 
     Weeks add the days' exact wei sums (NULL as 0); the scaling and rounding
     come last. Rows are in week order, so 'Week 2' precedes 'Week 10'.
     """
-    daily = with_reporting_week(volume_fees_exact(logs, address, since, "date"), "date", launch_date)
+    daily = with_reporting_week(volume_fees_exact(logs, address, since, "date", deduplicated), "date", launch_date)
     zero = F.lit(0).cast("decimal(38,0)")
     weekly = daily.groupBy("week_number", "rep_week").agg(
         F.coalesce(F.sum("volume_wei"), zero).alias("volume_wei"),
@@ -51,9 +53,11 @@ def volume_fees_weekly(
     )
 
 
-def tvl_weekly_snapshot(traces: DataFrame, address: str, launch_date: str | date | None) -> DataFrame:
+def tvl_weekly_snapshot(
+    traces: DataFrame, address: str, launch_date: str | date | None, deduplicated: bool = False
+) -> DataFrame:
     """Running balance at the close of each Thursday, snapshots numbered by position."""
-    return thursday_snapshots(tvl_daily(traces, address), launch_date).orderBy("week_number")
+    return thursday_snapshots(tvl_daily(traces, address, deduplicated), launch_date).orderBy("week_number")
 
 
 def tvl_weekly_growth(snapshots: DataFrame) -> DataFrame:
