@@ -17,6 +17,7 @@ from ledgerlens.functions.time import utc_day
 from ledgerlens.operators.inputs import contract_logs, contract_transfers, successful_transfers
 from ledgerlens.operators.series import conditional_sum, extent, running_total
 from ledgerlens.plans.params import DEFAULTS, ReportParams
+from ledgerlens.plans.trades import wei_field_sql
 from ledgerlens.sources.schemas import ETH
 from ledgerlens.sources.tables import Ledger, label_matches, normalize_address
 
@@ -300,3 +301,27 @@ SELECT CAST(s.block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date, l.label_type,
 FROM s JOIN address_labels l ON l.address = s.address
 GROUP BY 1, 2
 """
+
+FEE_RECONCILIATION_DAILY_SQL = """
+WITH l AS (
+  SELECT DISTINCT log_id, block_timestamp, event_name, {fee} AS fee
+  FROM decoded_events WHERE contract_address = {address}
+),
+ld AS (
+  SELECT CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date, sum(fee) AS f,
+         count(*) FILTER (WHERE event_name = 'Trade' AND fee IS NULL) AS missing
+  FROM l GROUP BY 1
+),
+t AS (
+  SELECT DISTINCT trace_id, block_timestamp, eth_value FROM value_traces
+  WHERE tx_status = 'SUCCESS' AND from_address = {address}
+    AND to_address IN (SELECT address FROM address_labels WHERE lower(trim(label)) = 'keys market: fee sink')
+),
+td AS (SELECT CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date, sum(eth_value) AS p FROM t GROUP BY 1)
+SELECT coalesce(ld.date, td.date) AS date,
+       coalesce(CAST(f AS DOUBLE) / 1e18, 0) AS log_fees,
+       coalesce(CAST(p AS DOUBLE), 0) AS trace_fees,
+       coalesce(CAST(f AS DOUBLE) / 1e18, 0) - coalesce(CAST(p AS DOUBLE), 0) AS difference,
+       CAST(coalesce(missing, 0) AS BIGINT) AS missing_fee_logs
+FROM ld FULL OUTER JOIN td ON ld.date = td.date ORDER BY 1
+""".replace("{fee}", wei_field_sql("protocolEthAmount"))

@@ -19,6 +19,7 @@ from ledgerlens.operators.heatmap import normalised_pivot, weekday_hour_cells
 from ledgerlens.operators.inputs import contract_logs
 from ledgerlens.operators.series import running_total
 from ledgerlens.plans.params import DEFAULTS, ReportParams
+from ledgerlens.plans.calls import HEATMAP_SQL, LOCAL_CLOCK, UTC_CLOCK
 from ledgerlens.sources.tables import Ledger
 
 TRADE_EVENT_COLUMNS = [
@@ -236,7 +237,7 @@ def run_payload_quality_daily(spark: SparkSession, folder: str, params: ReportPa
 # {since} is an SQL timestamptz literal. Payload keys are read only from a valid
 # JSON object; amounts must be plain integer text, quoted or bare.
 
-def _json_object(expr: str) -> str:
+def json_object_sql(expr: str) -> str:
     """expr, evaluated only where decoded_log is a valid JSON object (else NULL)."""
     return (
         "CASE WHEN json_valid(decoded_log) THEN CASE WHEN json_type(decoded_log) = 'OBJECT' "
@@ -244,18 +245,18 @@ def _json_object(expr: str) -> str:
     )
 
 
-def _wei(key: str) -> str:
+def wei_field_sql(key: str) -> str:
     text = f"json_extract_string(decoded_log, '$.{key}')"
-    return _json_object(f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS DECIMAL(38,0)) END")
+    return json_object_sql(f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS DECIMAL(38,0)) END")
 
 
-IS_BUY_SQL = _json_object(
+IS_BUY_SQL = json_object_sql(
     "CASE json_extract_string(decoded_log, '$.isBuy') WHEN 'true' THEN true WHEN 'false' THEN false END"
 )
 
 CONTRACT_LOGS_SQL = f"""
 SELECT DISTINCT log_id, block_timestamp, event_name, decoded_log,
-       {_wei('ethAmount')} AS amount, {_wei('protocolEthAmount')} AS fee, {IS_BUY_SQL} AS is_buy
+       {wei_field_sql('ethAmount')} AS amount, {wei_field_sql('protocolEthAmount')} AS fee, {IS_BUY_SQL} AS is_buy
 FROM decoded_events
 WHERE contract_address = {{address}} AND block_timestamp > {{since}}
 """
@@ -327,11 +328,11 @@ FROM d ORDER BY date
 PAYLOAD_QUALITY_DAILY_SQL = (
     """WITH l AS (
 SELECT DISTINCT log_id, block_timestamp, event_name, decoded_log,
-       coalesce(""" + _json_object("true") + """, false) AS ok,
+       coalesce(""" + json_object_sql("true") + """, false) AS ok,
        """
-    + _wei("ethAmount")
+    + wei_field_sql("ethAmount")
     + " AS amount, "
-    + _wei("protocolEthAmount")
+    + wei_field_sql("protocolEthAmount")
     + " AS fee, "
     + IS_BUY_SQL
     + """ AS is_buy
@@ -347,3 +348,33 @@ SELECT CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date,
 FROM l GROUP BY 1 ORDER BY 1
 """
 )
+
+HEATMAP_VOLUME_SQL = (
+    HEATMAP_SQL.replace("{hourly}", VOLUME_FEES_HOURLY_EXACT_SQL)
+    .replace("{clock}", UTC_CLOCK)
+    .replace("{value}", "coalesce(volume_wei, 0)")
+    .replace("{scale}", "1e18")
+)
+
+HEATMAP_VOLUME_LOCAL_SQL = (
+    HEATMAP_SQL.replace("{hourly}", VOLUME_FEES_HOURLY_EXACT_SQL)
+    .replace("{clock}", LOCAL_CLOCK)
+    .replace("{value}", "coalesce(volume_wei, 0)")
+    .replace("{scale}", "1e18")
+)
+
+
+def _text_field_sql(key: str) -> str:
+    return json_object_sql(f"json_extract_string(decoded_log, '$.{key}')")
+
+
+TRADE_EVENTS_SQL = f"""
+SELECT DISTINCT log_id, tx_hash, event_index, block_timestamp, event_name,
+       lower({_text_field_sql('trader')}) AS trader, lower({_text_field_sql('subject')}) AS subject,
+       {IS_BUY_SQL} AS is_buy,
+       {wei_field_sql('shareAmount')} AS share_amount, {wei_field_sql('ethAmount')} AS eth_amount_wei,
+       {wei_field_sql('protocolEthAmount')} AS protocol_fee_wei, {wei_field_sql('subjectEthAmount')} AS subject_fee_wei,
+       {wei_field_sql('supply')} AS supply,
+       CASE WHEN decoded_log IS NOT NULL THEN coalesce({json_object_sql('true')}, false) END AS parse_ok
+FROM decoded_events WHERE contract_address = {{address}}
+"""

@@ -18,7 +18,8 @@ from ledgerlens.operators.inputs import contract_trades
 from ledgerlens.operators.weeks import growth, thursday_snapshots, with_reporting_week
 from ledgerlens.plans.balances import tvl_daily
 from ledgerlens.plans.params import DEFAULTS, ReportParams
-from ledgerlens.plans.trades import volume_fees_exact
+from ledgerlens.plans.subjects import CONTRACT_TRADES_SQL
+from ledgerlens.plans.trades import CONTRACT_LOGS_SQL, volume_fees_exact
 from ledgerlens.sources.tables import Ledger
 
 
@@ -164,3 +165,35 @@ SELECT CAST(row_number() OVER (ORDER BY date) AS BIGINT) AS week_number,
        date, cumulative_balance AS tvl
 FROM th ORDER BY date
 """
+
+VOLUME_FEES_WEEKLY_SQL = (
+    "WITH l AS (" + CONTRACT_LOGS_SQL + """),
+d AS (SELECT CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date, sum(amount) AS v, sum(fee) AS f FROM l GROUP BY 1),
+a AS (SELECT min(date) FILTER (WHERE isodow(date) = 5) AS anchor FROM d),
+w AS (
+  SELECT d.*, CASE WHEN anchor IS NULL THEN NULL WHEN date = {launch_date} THEN 1
+                   ELSE CAST(1 + floor(date_diff('day', anchor, date) / 7.0) AS BIGINT) END AS wk
+  FROM d, a
+),
+g AS (SELECT wk, coalesce(sum(v), 0) AS v, coalesce(sum(f), 0) AS f FROM w GROUP BY wk)
+SELECT 'Week ' || CAST(wk AS VARCHAR) AS rep_week,
+       round_even(CAST(v AS DOUBLE) / 1e18 * 100, 0) / 100 AS volume,
+       round_even(CAST(f AS DOUBLE) / 1e18 * 100, 0) / 100 AS fees
+FROM g ORDER BY wk
+"""
+)
+
+TRADER_COHORT_RETENTION_WEEKLY_SQL = (
+    "WITH cal AS (" + REPORTING_WEEK_CALENDAR_SQL + "), t AS (" + CONTRACT_TRADES_SQL + """),
+tw AS (
+  SELECT DISTINCT t.trader, cal.week_number
+  FROM t JOIN cal ON CAST(t.block_timestamp AT TIME ZONE 'UTC' AS DATE) = cal.date
+),
+c AS (SELECT trader, min(week_number) AS cohort_week FROM tw GROUP BY 1),
+a AS (SELECT c.cohort_week, tw.week_number, count(*) AS active FROM tw JOIN c USING (trader) GROUP BY 1, 2),
+s AS (SELECT cohort_week, count(*) AS size FROM c GROUP BY 1)
+SELECT a.cohort_week, a.week_number, CAST(active AS BIGINT) AS active_traders, CAST(size AS BIGINT) AS cohort_size,
+       CAST(active AS DOUBLE) / size * 100 AS retention_pct
+FROM a JOIN s USING (cohort_week) ORDER BY 1, 2
+"""
+)
