@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from ledgerlens.functions.numeric import NET_ETH, eth, net, wei_to_eth
 from ledgerlens.functions.payload import parse_trade_payload, trade_fields
@@ -40,16 +40,25 @@ from ledgerlens.sources.tables import Ledger, normalize_address, table_path
 
 DEDUP_DELAY = "1 day"
 
+
+
+def _schema(first: tuple[str, T.DataType], *rest: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in (first, *rest)])
+
+
+_D = T.DoubleType()
+_L = T.LongType()
+
 # Published report schemas (what the committed versions hold).
-TVL_SCHEMA = StructType.fromDDL(
-    "date date, inflow double, outflow double, net_inflow double, cumulative_balance double"
+TVL_SCHEMA = _schema(
+    ("date", T.DateType()), ("inflow", _D), ("outflow", _D), ("net_inflow", _D), ("cumulative_balance", _D)
 )
-TRADE_STATS_SCHEMA = StructType.fromDDL(
-    "date date, txn bigint, volume double, avg_volume double, buy_vol double, buy_count bigint, "
-    "avg_buy_vol double, sell_vol double, sell_count bigint, avg_sell_vol double"
+TRADE_STATS_SCHEMA = _schema(
+    ("date", T.DateType()), ("txn", _L), ("volume", _D), ("avg_volume", _D), ("buy_vol", _D), ("buy_count", _L),
+    ("avg_buy_vol", _D), ("sell_vol", _D), ("sell_count", _L), ("avg_sell_vol", _D),
 )
-VOLUME_FEES_SCHEMA = StructType.fromDDL(
-    "hour timestamp, volume double, fees double, cumulative_volume double, cumulative_fees double"
+VOLUME_FEES_SCHEMA = _schema(
+    ("hour", T.TimestampType()), ("volume", _D), ("fees", _D), ("cumulative_volume", _D), ("cumulative_fees", _D)
 )
 
 
@@ -270,7 +279,7 @@ def _tx_publisher(spark: SparkSession, table_dir: str):
     return publish
 
 
-COUNTS_SCHEMA = StructType.fromDDL("day int, status string, tx bigint")
+COUNTS_SCHEMA = _schema(("day", T.IntegerType()), ("status", T.StringType()), ("tx", _L))
 
 
 def finish_tx_counts(counts: DataFrame) -> DataFrame:
