@@ -64,6 +64,7 @@ def contract_logs(
     extra: tuple[str, ...] = (),
     where: Column | None = None,
     deduplicated: bool = False,
+    with_parse_ok: bool = False,
 ) -> DataFrame:
     """Event logs of one contract, one row per log_id, with typed payload fields.
 
@@ -71,6 +72,7 @@ def contract_logs(
     are kept, so the shuffle carries small decimals instead of the JSON text.
     `since` is a strict lower bound on block_timestamp; `where` filters on the
     typed fields before the dedup (copies of a log_id are exact, so it is safe).
+    `with_parse_ok` adds whether the payload is a JSON object (NULL for none).
     """
     a = normalize_address(address)
     df = logs.filter(F.col("contract_address") == a)
@@ -78,13 +80,11 @@ def contract_logs(
         df = df.filter(F.col("block_timestamp") > F.lit(utc_instant(since)))
     parsed = parse_trade_payload(F.col("decoded_log"))
     typed = trade_fields(parsed, fields or [])
-    out = df.select(
-        "log_id",
-        "block_timestamp",
-        *extra,
-        *[c.alias(name) for name, c in typed.items()],
-        payload_is_object(parsed, F.col("decoded_log")).alias("parse_ok"),
-    )
+    cols = [F.col("log_id"), F.col("block_timestamp"), *[F.col(c) for c in extra]]
+    cols += [c.alias(name) for name, c in typed.items()]
+    if with_parse_ok:
+        cols.append(payload_is_object(parsed, F.col("decoded_log")).alias("parse_ok"))
+    out = df.select(*cols)
     if where is not None:
         out = out.filter(where)
     return out if deduplicated else distinct_by_id(out, "log_id")

@@ -48,7 +48,9 @@ def trade_events(logs: DataFrame, address: str) -> DataFrame:
     """
     fields = ["trader", "subject", "is_buy", "share_amount", "eth_amount_wei", "protocol_fee_wei",
               "subject_fee_wei", "supply"]
-    parsed = contract_logs(logs, address, None, fields, extra=("tx_hash", "event_index", "event_name"))
+    parsed = contract_logs(
+        logs, address, None, fields, extra=("tx_hash", "event_index", "event_name"), with_parse_ok=True
+    )
     return parsed.select(*TRADE_EVENT_COLUMNS)
 
 
@@ -164,7 +166,8 @@ def payload_quality_daily(logs: DataFrame, address: str) -> DataFrame:
     has to travel through the dedup shuffle.
     """
     df = contract_logs(
-        logs, address, None, ["is_buy", "eth_amount_wei", "protocol_fee_wei"], extra=("event_name",)
+        logs, address, None, ["is_buy", "eth_amount_wei", "protocol_fee_wei"], extra=("event_name",),
+        with_parse_ok=True,
     )
     trade = F.col("event_name") == "Trade"
     valid_trade = trade & (F.col("parse_ok") == F.lit(True))

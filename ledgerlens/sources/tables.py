@@ -80,12 +80,17 @@ def address_for_label(labels: DataFrame, label: str = TRACKED_CONTRACT_LABEL) ->
 
 
 def distinct_by_id(df: DataFrame, key: str) -> DataFrame:
-    """One row per identifier, for tables whose repeats are exact copies.
+    """One row per identifier `key`, for tables whose repeats are exact copies.
 
-    Spark plans this as a hash aggregate with a map-side partial step, so copies
-    inside one input split collapse before the shuffle.
+    Because rows equal in `key` are equal in every column, a distinct over the
+    (already pruned) columns is the same as a dedup on the key. It plans as a
+    hash aggregate with a map-side partial step, so copies inside one input
+    split collapse before the shuffle, and no sort is needed (a dedup on the
+    key alone keeps string columns in its buffer and falls back to sorting).
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} is not a column of the input")
+    return df.distinct()
 
 
 def latest_delivery_order() -> list[Column]:
