@@ -184,7 +184,7 @@ def run_function_failure_rates(spark: SparkSession, folder: str, params: ReportP
 CURRENT_TRANSACTIONS_SQL = """
 SELECT * FROM chain_txs
 QUALIFY row_number() OVER (
-  PARTITION BY tx_hash ORDER BY inserted_timestamp DESC, (status IS NULL) ASC) = 1
+  PARTITION BY tx_hash ORDER BY inserted_timestamp DESC, (status IS NULL) ASC, input_data ASC) = 1
 """
 
 CONTRACT_CALLS_SQL = "SELECT * FROM (" + CURRENT_TRANSACTIONS_SQL + ") WHERE to_address = {address}"

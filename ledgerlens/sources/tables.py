@@ -93,9 +93,16 @@ def distinct_by_id(df: DataFrame, key: str) -> DataFrame:
     return df.distinct()
 
 
-def latest_delivery_order() -> list[Column]:
-    """Newest arrival first; on a tie the delivery carrying a receipt wins."""
-    return [F.col("inserted_timestamp").desc(), F.col("status").isNull().asc()]
+def latest_delivery_order(columns: list[str] | None = None) -> list[Column]:
+    """Newest arrival first; on a tie the delivery carrying a receipt wins.
+
+    Deliveries can still tie on both while carrying different call data; the
+    smallest input_data then wins, so the choice never depends on partitioning.
+    """
+    order = [F.col("inserted_timestamp").desc(), F.col("status").isNull().asc()]
+    if columns is None or "input_data" in columns:
+        order.append(F.col("input_data").asc())
+    return order
 
 
 def latest_deliveries(txs: DataFrame) -> DataFrame:
@@ -105,5 +112,5 @@ def latest_deliveries(txs: DataFrame) -> DataFrame:
     window-group limit before the shuffle, so only one row per tx_hash and input
     split crosses the network.
     """
-    w = Window.partitionBy("tx_hash").orderBy(*latest_delivery_order())
+    w = Window.partitionBy("tx_hash").orderBy(*latest_delivery_order(txs.columns))
     return txs.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
