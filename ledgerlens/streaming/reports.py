@@ -213,34 +213,50 @@ def stream_volume_fees_hourly(
 
 # ---- transactions -----------------------------------------------------------------
 
-_TX_STATE = "ins_us long, has_receipt boolean, day int, status string"
+_TX_STATE = "ins_us long, has_receipt boolean, ours boolean, day int, status string"
 _TX_MOVES = "day int, status string, delta long"
 
 
 def latest_delivery_moves_fn() -> Callable:
     """The per-tx_hash state function, built as a closure so it ships to Python workers by value."""
 
+    def rank(d: tuple) -> tuple:
+        # latest arrival, then a receipt; remaining ties are broken on the values
+        ins_us, has_receipt, ours, day, status = d
+        return (ins_us, has_receipt, ours, day, "" if status is None else status)
+
     def moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep the current delivery of one tx_hash; emit the (day, status) group moves."""
+        """Keep the current delivery of one tx_hash; emit the (day, status) group moves.
+
+        State is kept only while the current delivery goes to the contract:
+        deliveries arrive in arrival order, so a transaction whose latest
+        delivery goes elsewhere needs no memory until one comes back.
+        """
         old = tuple(state.get) if state.exists else None
         best = old
         for pdf in batches:
-            for ins_us, has_receipt, day, status in zip(
-                pdf["ins_us"], pdf["has_receipt"], pdf["day"], pdf["status"]
-            ):
-                cand = (int(ins_us), bool(has_receipt), int(day), None if pd.isna(status) else str(status))
-                if best is None or (cand[0], cand[1]) > (best[0], best[1]):
+            for row in zip(pdf["ins_us"], pdf["has_receipt"], pdf["ours"], pdf["day"], pdf["status"]):
+                ins_us, has_receipt, ours, day, status = row
+                cand = (int(ins_us), bool(has_receipt), bool(ours), int(day),
+                        None if pd.isna(status) else str(status))
+                if best is None or rank(cand) > rank(best):
                     best = cand
         if best is None or best == old:
             return
-        state.update(best)
+        was = (old[3], old[4]) if old is not None and old[2] else None
+        now = (best[3], best[4]) if best[2] else None
+        if best[2]:
+            state.update(best)
+        elif state.exists:
+            state.remove()
+        if was == now:
+            return
         rows = []
-        if old is not None and (old[2], old[3]) != (best[2], best[3]):
-            rows.append((old[2], old[3], -1))
-        if old is None or (old[2], old[3]) != (best[2], best[3]):
-            rows.append((best[2], best[3], 1))
-        if rows:
-            yield pd.DataFrame(rows, columns=["day", "status", "delta"])
+        if was is not None:
+            rows.append((was[0], was[1], -1))
+        if now is not None:
+            rows.append((now[0], now[1], 1))
+        yield pd.DataFrame(rows, columns=["day", "status", "delta"])
 
     return moves
 
@@ -248,18 +264,21 @@ def latest_delivery_moves_fn() -> Callable:
 def tx_status_moves(stream: DataFrame, address: str) -> DataFrame:
     """Per-tx_hash state turning deliveries into moves between (date, status) groups.
 
-    Before the per-key state, deliveries are pruned to four small columns; a
-    delivery that does not change a transaction's current row emits nothing.
+    Every delivery enters the state step, because a later delivery of a
+    transaction may name another recipient; each is pruned to five small
+    columns first. A delivery that does not change a transaction's group
+    emits nothing.
     """
     a = normalize_address(address)
-    calls = stream.filter(F.col("to_address") == a).select(
+    deliveries = stream.select(
         "tx_hash",
         F.unix_micros("inserted_timestamp").alias("ins_us"),
         F.col("status").isNotNull().alias("has_receipt"),
+        F.coalesce(F.col("to_address") == a, F.lit(False)).alias("ours"),
         F.unix_date(utc_day("block_timestamp")).alias("day"),
         "status",
     )
-    return calls.groupBy("tx_hash").applyInPandasWithState(
+    return deliveries.groupBy("tx_hash").applyInPandasWithState(
         latest_delivery_moves_fn(), _TX_MOVES, _TX_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
@@ -290,12 +309,7 @@ def finish_tx_counts(counts: DataFrame) -> DataFrame:
 
 
 def stream_tx_daily_by_status(spark: SparkSession, source: str, address: str, out_dir: str, **opts) -> DataFrame:
-    """Maintain daily call counts by status from transaction deliveries read as a stream.
-
-    Only the tracked contract's deliveries enter the per-tx_hash state. The
-    filter on to_address before the state assumes that every delivery of a
-    transaction names the same recipient, which holds for a chain transaction.
-    """
+    """Maintain daily call counts by status from transaction deliveries read as a stream."""
     stream = arrival_stream(spark, source, "chain_txs", opts.get("max_files_per_trigger"))
     _run(tx_status_moves(stream, address), "append", _tx_publisher(spark, f"{out_dir}/table"),
          f"{out_dir}/checkpoint", opts.get("available_now", True))
