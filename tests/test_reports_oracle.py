@@ -7,7 +7,7 @@ import pytest
 from ledgerlens.plans import balances, calls, jobs, subjects, trades, weekly
 from ledgerlens.plans.trades import HEATMAP_VOLUME_LOCAL_SQL, HEATMAP_VOLUME_SQL
 from ledgerlens.plans.weekly import VOLUME_FEES_WEEKLY_SQL
-from tests.conftest import SF001, SF01
+from tests.conftest import ODD, SF001, SF01
 from tests.oracle import compare
 
 CASES = [
@@ -51,7 +51,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,runner,sql", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("folder", [SF001, SF01], ids=["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", [SF001, SF01, ODD], ids=["sf0.001", "sf0.01", "odd"])
 def test_report_matches_reference_sql(spark, name, runner, sql, folder):
     assert compare(runner(spark, folder), folder, sql) > 0
 
