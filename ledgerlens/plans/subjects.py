@@ -211,6 +211,77 @@ def approx_trade_size_quantiles(trades: DataFrame, accuracy: int = QUANTILE_ACCU
     ).orderBy("date")
 
 
+def subject_fees_daily(trades: DataFrame) -> DataFrame:
+    """Per day: trades and the protocol and subject fees they paid, with running totals.
+
+    Subject fees are what share subjects (creators) earn; protocol fees go to the
+    contract's fee sink. Sums stay exact wei until the end.
+    """
+    zero = _zero_wei()
+    daily = trades.groupBy(utc_day("block_timestamp").alias("date")).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.coalesce(F.sum("protocol_fee_wei"), zero).alias("protocol_wei"),
+        F.coalesce(F.sum("subject_fee_wei"), zero).alias("subject_wei"),
+    )
+    running = running_total(daily, "date", {"cum_protocol_wei": "protocol_wei", "cum_subject_wei": "subject_wei"})
+    return running.select(
+        "date",
+        "trades",
+        wei_to_eth("protocol_wei").alias("protocol_fees"),
+        wei_to_eth("subject_wei").alias("subject_fees"),
+        wei_to_eth("cum_protocol_wei").alias("cumulative_protocol_fees"),
+        wei_to_eth("cum_subject_wei").alias("cumulative_subject_fees"),
+    ).orderBy("date")
+
+
+def share_supply_daily(trades: DataFrame) -> DataFrame:
+    """Per subject and day: share supply after the day's last trade, its peak, and trades.
+
+    The closing supply is max_by over the trade order key (block time, block,
+    event index, log id), a hash aggregate with a map-side partial step.
+    """
+    t = trades.filter(F.col("supply").isNotNull()).select(
+        "subject",
+        utc_day("block_timestamp").alias("date"),
+        "supply",
+        F.struct("block_timestamp", "block_number", "event_index", "log_id").alias("seq"),
+    )
+    return t.groupBy("subject", "date").agg(
+        F.max_by("supply", "seq").cast("decimal(38,0)").alias("closing_supply"),
+        F.max("supply").cast("decimal(38,0)").alias("max_supply"),
+        F.count(F.lit(1)).alias("trades"),
+    )
+
+
+def volume_concentration_daily(trades: DataFrame, k: int = 10) -> DataFrame:
+    """Per day: traders, volume, and the share of volume made by the day's top k traders.
+
+    Volumes are first reduced to one row per (day, trader). The per-day ranking
+    is a row-number filter, for which Spark keeps only k rows per day and input
+    split before the shuffle, so a busy day never gathers all its traders in one task.
+    """
+    per_trader = trades.groupBy(utc_day("block_timestamp").alias("date"), "trader").agg(
+        F.sum("eth_amount_wei").alias("wei")
+    )
+    w = Window.partitionBy("date").orderBy(F.col("wei").desc(), F.col("trader").asc())
+    top = (
+        per_trader.withColumn("rank", F.row_number().over(w))
+        .filter(F.col("rank") <= k)
+        .groupBy("date")
+        .agg(F.sum("wei").alias("top_wei"))
+    )
+    totals = per_trader.groupBy("date").agg(F.count(F.lit(1)).alias("traders"), F.sum("wei").alias("total_wei"))
+    return totals.join(top, "date").select(
+        "date",
+        "traders",
+        wei_to_eth("total_wei").alias("volume"),
+        wei_to_eth("top_wei").alias("top_volume"),
+        (F.try_divide(F.col("top_wei").cast("double"), F.col("total_wei").cast("double")) * F.lit(100.0)).alias(
+            "top_share_pct"
+        ),
+    ).orderBy("date")
+
+
 # ---- runners over a ledger folder -------------------------------------------------
 
 
@@ -263,6 +334,18 @@ def run_approx_trade_size_quantiles(spark: SparkSession, folder: str, params: Re
     return approx_trade_size_quantiles(_trades(spark, folder, params, None, ()))
 
 
+def run_subject_fees_daily(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return subject_fees_daily(_trades(spark, folder, params, ["protocol_fee_wei", "subject_fee_wei"], ()))
+
+
+def run_share_supply_daily(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return share_supply_daily(_trades(spark, folder, params, ["supply"]))
+
+
+def run_volume_concentration_daily(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return volume_concentration_daily(_trades(spark, folder, params, None, ()))
+
+
 # ---- reference SQL (DuckDB) ---------------------------------------------------------
 
 
@@ -363,3 +446,35 @@ SELECT a.date, CAST(traders AS BIGINT) AS traders, CAST(subjects AS BIGINT) AS s
 FROM a LEFT JOIN n ON a.date = n.date ORDER BY 1
 """
 )
+
+SUBJECT_FEES_DAILY_SQL = (
+    "WITH t AS (" + CONTRACT_TRADES_SQL + """),
+d AS (SELECT CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date, count(*) AS trades,
+             coalesce(sum(pfee), 0) AS p, coalesce(sum(sfee), 0) AS s FROM t GROUP BY 1)
+SELECT date, CAST(trades AS BIGINT) AS trades, CAST(p AS DOUBLE) / 1e18 AS protocol_fees,
+       CAST(s AS DOUBLE) / 1e18 AS subject_fees,
+       CAST(sum(p) OVER (ORDER BY date) AS DOUBLE) / 1e18 AS cumulative_protocol_fees,
+       CAST(sum(s) OVER (ORDER BY date) AS DOUBLE) / 1e18 AS cumulative_subject_fees
+FROM d ORDER BY date
+"""
+)
+
+SHARE_SUPPLY_DAILY_SQL = (
+    "WITH t AS (" + CONTRACT_TRADES_SQL.replace("AS sfee", "AS sfee, " + _int("supply") + " AS supply") + """)
+SELECT subject, CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date,
+       CAST(arg_max(supply, (block_timestamp, block_number, event_index, log_id)) AS DECIMAL(38,0)) AS closing_supply,
+       CAST(max(supply) AS DECIMAL(38,0)) AS max_supply, CAST(count(*) AS BIGINT) AS trades
+FROM t WHERE supply IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+VOLUME_CONCENTRATION_DAILY_SQL = (
+    "WITH t AS (" + CONTRACT_TRADES_SQL + """),
+p AS (SELECT CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date, trader, sum(amount) AS wei FROM t GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY wei DESC, trader) AS rk FROM p)
+SELECT date, CAST(count(*) AS BIGINT) AS traders, CAST(sum(wei) AS DOUBLE) / 1e18 AS volume,
+       CAST(sum(wei) FILTER (WHERE rk <= 10) AS DOUBLE) / 1e18 AS top_volume,
+       CAST(sum(wei) FILTER (WHERE rk <= 10) AS DOUBLE) / NULLIF(CAST(sum(wei) AS DOUBLE), 0) * 100 AS top_share_pct
+FROM r GROUP BY 1 ORDER BY 1
+"""
+)

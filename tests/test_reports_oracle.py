@@ -41,6 +41,10 @@ CASES = [
     ("trader_holdings", subjects.run_trader_holdings, subjects.TRADER_HOLDINGS_SQL),
     ("subject_price_daily", subjects.run_subject_price_daily, subjects.SUBJECT_PRICE_DAILY_SQL),
     ("daily_active_traders", subjects.run_daily_active_traders, subjects.DAILY_ACTIVE_TRADERS_SQL),
+    ("subject_fees_daily", subjects.run_subject_fees_daily, subjects.SUBJECT_FEES_DAILY_SQL),
+    ("share_supply_daily", subjects.run_share_supply_daily, subjects.SHARE_SUPPLY_DAILY_SQL),
+    ("volume_concentration_daily", subjects.run_volume_concentration_daily,
+     subjects.VOLUME_CONCENTRATION_DAILY_SQL),
     ("reporting_week_calendar", weekly.run_reporting_week_calendar, weekly.REPORTING_WEEK_CALENDAR_SQL),
     ("volume_fees_weekly", weekly.run_volume_fees_weekly, VOLUME_FEES_WEEKLY_SQL),
     ("tvl_weekly_snapshot", weekly.run_tvl_weekly_snapshot, weekly.TVL_WEEKLY_SNAPSHOT_SQL),
