@@ -7,11 +7,14 @@ since the last successful run, restartable after a stop at any point.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ledgerlens.functions.time import utc_day
 from ledgerlens.sources.schemas import KEYS, SCHEMAS
-from ledgerlens.sources.storage import Commit, commit, data_folder, latest_commit, read_committed
+from ledgerlens.sources.storage import Commit, commit, latest_commit
 from ledgerlens.sources.tables import distinct_by_id, latest_deliveries, read_table
 
 
@@ -46,17 +49,54 @@ def _mark_of(batch: DataFrame, last: Commit | None):
     return new_mark
 
 
+PART = "part_date"
+
+
+def _data_dir(table_dir: str) -> str:
+    return f"{table_dir}/data"
+
+
+def _read_current(spark: SparkSession, table_dir: str, table: str) -> DataFrame | None:
+    """The curated rows with their partition date, or None before the first write."""
+    schema = T.StructType(SCHEMAS[table].fields + [T.StructField(PART, T.DateType())])
+    try:
+        return spark.read.schema(schema).parquet(_data_dir(table_dir))
+    except AnalysisException:
+        return None
+
+
+def read_merged(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
+    """The incrementally merged table, with the raw table's columns."""
+    current = _read_current(spark, table_dir, table)
+    if current is None:
+        return spark.createDataFrame([], SCHEMAS[table])
+    return current.select(*SCHEMAS[table].fieldNames())
+
+
+def _dates(df: DataFrame) -> list:
+    """Distinct partition dates of a batch: at most one per day of history."""
+    return sorted(r[0] for r in df.select(PART).distinct().collect())
+
+
 def merge_new_arrivals(spark: SparkSession, raw: DataFrame, table: str, table_dir: str) -> DataFrame:
     """One run of the incremental merge of a raw table into its curated table.
 
-    * transactions: upsert by tx_hash, the latest delivery winning (ties: the
-      one with a receipt); the version is rewritten as a whole;
-    * traces and logs: insert identifiers not yet present; a version is the
-      previous version's folders plus one new folder.
-
-    The arrival mark is stored in the same commit record as the data, after the
-    data is written, so a stop before the commit makes the next run redo the
-    batch and a stop after it makes the next run start after the batch.
+    The curated rows live under table_dir/data, partitioned by a date, so a run
+    reads and writes only the partitions its batch touches:
+
+    * traces and logs: rows whose identifier is not yet present are appended.
+      Repeats are exact copies with the same block time, so only the
+      partitions of the batch's own block dates are checked for known ids.
+    * transactions: upsert by tx_hash, the latest delivery winning. A
+      transaction stays in the partition of the first block date it was
+      stored under, even if a later delivery names another block, so no
+      partition ever loses a row. The partitions holding the batch's
+      transactions (found by reading two columns) and the new ones are
+      recomputed and replaced through dynamic partition overwrite.
+
+    The arrival mark is appended to the commit log after the data is written.
+    A stop before that makes the next run redo the batch, which changes nothing:
+    known ids are not appended twice and the upsert is idempotent.
     """
     key = KEYS[table]
     schema = SCHEMAS[table]
@@ -64,25 +104,29 @@ def merge_new_arrivals(spark: SparkSession, raw: DataFrame, table: str, table_di
     version = (last.version if last is not None else 0) + 1
     arrivals = _new_arrivals(raw.select(*schema.fieldNames()), last)
     mark = _mark_of(arrivals, last)
+    if last is not None and mark == last.mark:
+        return read_merged(spark, table_dir, table)
     # The batch is fixed to the rows up to the new mark, even if more arrive meanwhile.
     batch = arrivals if mark is None else arrivals.filter(F.col("inserted_timestamp") <= F.lit(mark))
-    if last is not None and mark == last.mark:
-        return read_committed(spark, table_dir, schema)
-    current = read_committed(spark, table_dir, schema)
-    out = data_folder(table_dir, version)
+    current = _read_current(spark, table_dir, table)
     if table == "chain_txs":
-        merged = latest_deliveries(current.unionByName(batch))
-        merged.write.mode("overwrite").parquet(out)
-        paths = [out]
+        latest = latest_deliveries(batch)
+        placed = latest.withColumn(PART, utc_day("block_timestamp"))
+        if current is not None:
+            homes = current.select(key, F.col(PART).alias("home")).join(latest.select(key), key, "left_semi")
+            placed = placed.join(homes, key, "left").withColumn(
+                PART, F.coalesce(F.col("home"), F.col(PART))
+            ).drop("home")
+            touched = _dates(placed)
+            placed = latest_deliveries(current.filter(F.col(PART).isin(touched)).unionByName(placed))
+        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(
+            _data_dir(table_dir)
+        )
     else:
-        fresh = distinct_by_id(batch, key)
-        low = fresh.agg(F.min("block_timestamp").alias("t")).first()["t"]
-        if low is not None:
-            # Repeats are exact copies, so a known identifier has the same block
-            # time: only the curated rows from the batch's earliest block on can clash.
-            known = current.filter(F.col("block_timestamp") >= F.lit(low)).select(key)
+        fresh = distinct_by_id(batch, key).withColumn(PART, utc_day("block_timestamp"))
+        if current is not None:
+            known = current.filter(F.col(PART).isin(_dates(fresh))).select(key)
             fresh = fresh.join(known, key, "left_anti")
-        fresh.write.mode("overwrite").parquet(out)
-        paths = (last.paths if last is not None else []) + [out]
-    commit(spark, table_dir, version, paths, mark)
-    return read_committed(spark, table_dir, schema)
+        fresh.write.mode("append").partitionBy(PART).parquet(_data_dir(table_dir))
+    commit(spark, table_dir, version, [_data_dir(table_dir)], mark)
+    return read_merged(spark, table_dir, table)
