@@ -158,3 +158,23 @@ def test_stream_equals_batch_across_micro_batches_and_restart(spark, out_dir, ta
     final = stream_fn(spark, source, *args, work, max_files_per_trigger=1)  # restart from the checkpoint
     expected = batch_fn(spark, SF01)
     assert_same_rows(final.collect(), final.columns, expected.collect(), expected.columns)
+
+
+def test_merge_follows_a_transaction_to_another_block_date(spark, out_dir):
+    from tests.rows import OTHER, TRACKED, txs
+
+    first = txs(spark, [
+        ("0xa", "2023-08-10 23:59:00", TRACKED, None, "2023-08-11 00:00:05", None, None, "0x1"),
+        ("0xb", "2023-08-10 10:00:00", OTHER, "SUCCESS", "2023-08-10 10:00:05", 0.1, 5, "0x1"),
+    ])
+    later = txs(spark, [
+        # a later delivery names the next day's block and another recipient
+        ("0xa", "2023-08-11 00:00:10", OTHER, "SUCCESS", "2023-08-11 00:01:00", 0.2, 7, "0x1"),
+        ("0xb", "2023-08-10 10:00:00", TRACKED, "FAIL", "2023-08-11 00:02:00", 0.1, 5, "0x1"),
+        ("0xc", "2023-08-12 10:00:00", TRACKED, "SUCCESS", "2023-08-12 10:00:05", 0.1, 5, "0x2"),
+    ])
+    table_dir = f"{out_dir}/moves"
+    merge_new_arrivals(spark, first, "chain_txs", table_dir)
+    merged = merge_new_arrivals(spark, first.unionByName(later), "chain_txs", table_dir)
+    assert rows(merged) == rows(current_rows(first.unionByName(later), "chain_txs"))
+    assert merged.count() == 3
