@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.inputs import contract_calls, contract_transfers
 from ledgerlens.plans import balances, calls, trades, weekly
 from ledgerlens.plans.params import DEFAULTS, ReportParams
 from ledgerlens.sources.curate import curate_table, merge_new_arrivals
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.sinks import read_report, write_report
 from ledgerlens.sources.storage import new_work_dir
-from ledgerlens.sources.tables import Ledger, normalize_address, read_table, table_path
+from ledgerlens.sources.tables import Ledger, distinct_by_id, normalize_address, read_table, table_path
 
 # ---- curation ---------------------------------------------------------------------
 
@@ -96,6 +97,7 @@ def run_write_report(
 # ---- caller SQL -------------------------------------------------------------------
 
 # Daily balance of one contract in Spark SQL, as chained common table expressions.
+# The UTC date is computed from epoch microseconds, so it does not follow the session time zone.
 DAILY_BALANCE_SQL = """
 WITH transfers AS (
   SELECT DISTINCT trace_id, block_timestamp, from_address, to_address, eth_value
@@ -103,7 +105,7 @@ WITH transfers AS (
   WHERE tx_status = 'SUCCESS' AND (to_address = :address OR from_address = :address)
 ),
 daily AS (
-  SELECT to_date(block_timestamp) AS date,
+  SELECT date_from_unix_date(CAST(floor(unix_micros(block_timestamp) / 86400000000) AS INT)) AS date,
          CAST(SUM(CASE WHEN to_address = :address THEN coalesce(eth_value, 0) ELSE 0 END) AS DECIMAL(37,18)) AS inflow,
          CAST(SUM(CASE WHEN from_address = :address THEN coalesce(eth_value, 0) ELSE 0 END) AS DECIMAL(37,18)) AS outflow
   FROM transfers GROUP BY 1
@@ -137,8 +139,8 @@ def run_ledger_sql(
 ) -> DataFrame:
     """Run SQL over a ledger folder; by default the daily balance of the tracked contract.
 
-    Dates in caller SQL follow the session time zone; the entry points of this
-    package set it to UTC.
+    Caller SQL follows Spark SQL's rules, so functions such as to_date use the
+    session time zone.
     """
     ledger = Ledger.read(spark, folder)
     p = params.resolved(ledger)
@@ -182,13 +184,13 @@ def contract_report_job(
     """
     p = params.resolved(ledger)
     a = normalize_address(p.address)
-    staged_calls = _stage(calls.contract_calls(ledger.txs, a, "from_address", "tx_fee", "gas_used",
-                                               "origin_function_signature"), f"{out_dir}/_staging/calls")
+    calls_now = contract_calls(ledger.txs, a, "from_address", "tx_fee", "gas_used", "origin_function_signature")
+    staged_calls = _stage(calls_now, f"{out_dir}/_staging/calls")
     staged_transfers = _stage(
-        balances.contract_transfers(ledger.traces, a).withColumn("tx_status", F.lit("SUCCESS")),
+        contract_transfers(ledger.traces, a).withColumn("tx_status", F.lit("SUCCESS")),
         f"{out_dir}/_staging/transfers",
     )
-    logs = ledger.logs.filter(F.col("contract_address") == a).dropDuplicates(["log_id"])
+    logs = distinct_by_id(ledger.logs.filter(F.col("contract_address") == a), "log_id")
     staged_logs = _stage(logs, f"{out_dir}/_staging/logs")
     txs = spark.read.parquet(staged_calls)
     traces = spark.read.parquet(staged_transfers)
