@@ -105,3 +105,41 @@ def test_repartitioning_the_input_changes_nothing(ledger, address):
     assert sorted(tuple(r) for r in balances.tvl_daily(shuffled, address).collect()) == base
     txs_base = sorted(tuple(r) for r in calls.tx_status_pivot(ledger.txs, address).collect())
     assert sorted(tuple(r) for r in calls.tx_status_pivot(ledger.txs.repartition(7), address).collect()) == txs_base
+
+
+def test_quantiles_are_within_one_percent_of_the_exact_rank(ledger, address):
+    t = subjects.trades_since(ledger.logs, address, DEFAULTS.since)
+    sizes: dict = {}
+    for r in t.select(utc_day("block_timestamp").alias("date"), "eth_amount_wei").collect():
+        sizes.setdefault(r["date"], []).append(float(r["eth_amount_wei"]) / 1e18)
+    for r in subjects.approx_trade_size_quantiles(t).collect():
+        day = sorted(sizes[r["date"]])
+        n = len(day)
+        assert r["trades"] == n and r["max_size"] == day[-1]
+        for q, value in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(day) if v == value]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n, (q, value)
+
+
+def test_growth_labels_match_a_plain_computation(ledger, address):
+    snaps = weekly.tvl_weekly_snapshot(ledger.traces, address, DEFAULTS.launch_date)
+    rows = weekly.tvl_weekly_growth(snaps).collect()
+    prev = None
+    for r in rows:
+        tvl = r["tvl"]
+        if r["week_number"] == 1:
+            growth = 0.0
+        elif prev == 0:
+            growth = None
+        else:
+            growth = (tvl - prev) / prev * 100
+        if growth is None:
+            assert r["growth_pct"] is None
+        else:
+            assert math.isclose(r["growth_pct"], growth, rel_tol=1e-12, abs_tol=1e-12)
+        label = "%.2f" % (round(tvl * 100) / 100)
+        if r["week_number"] > 1 and growth is not None:
+            label += "\n(%+.2f%%)" % (round(growth * 100) / 100)
+        assert r["label"] == label
+        prev = tvl
