@@ -6,6 +6,8 @@ ledger folder pick a fresh folder under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,23 +151,33 @@ def run_ledger_sql(
 
 # ---- report sets ------------------------------------------------------------------
 
+# Reports of one set written at the same time.
+REPORT_WRITERS = 4
+
 
 def _stage(df: DataFrame, path: str) -> str:
     df.write.mode("overwrite").parquet(path)
     return path
 
 
-def _write_all(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each report under out_dir/<name> and return (report, rows, path) read back."""
-    parts = []
-    for name, df in reports.items():
-        path = f"{out_dir}/{name}"
-        write_report(df, path, "parquet")
-        parts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("report"), "rows", F.lit(path).alias("path")
-            )
+def _write_all(
+    spark: SparkSession, reports: dict[str, DataFrame], out_dir: str, parallel: int = REPORT_WRITERS
+) -> DataFrame:
+    """Write each report under out_dir/<name> and return (report, rows, path) read back.
+
+    The reports are independent Spark jobs over the staged inputs, so they are
+    submitted from a few threads at once and share the cluster's task slots.
+    """
+    paths = {name: f"{out_dir}/{name}" for name in reports}
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for done in [pool.submit(write_report, df, paths[name], "parquet") for name, df in reports.items()]:
+            done.result()
+    parts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), "rows", F.lit(path).alias("path")
         )
+        for name, path in paths.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

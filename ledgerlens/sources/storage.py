@@ -40,12 +40,19 @@ def shared_root(spark: SparkSession) -> str:
     Only a local-mode session (one machine) without that setting gets a fresh
     folder of its own, which is then registered as its checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        return root.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception as exc:  # a remote session exposes no SparkContext
+        raise RuntimeError("spark.checkpoint.dir is not set; pass an output path or configure it") from exc
+    root = sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; pass an output path or configure it")
         root = tempfile.mkdtemp(prefix="ledgerlens-")
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
