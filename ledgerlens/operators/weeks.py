@@ -25,6 +25,17 @@ def week_label(n: Column | str) -> Column:
     return F.concat(F.lit("Week "), col.cast("string"))
 
 
+def week_label_number(label: Column | str) -> Column:
+    """The signed number in a label such as 'Week 10' or 'Week -1' (NULL without one)."""
+    col = F.col(label) if isinstance(label, str) else label
+    return F.regexp_extract(col, r"(-?[0-9]+)", 1).try_cast("bigint")
+
+
+def order_by_week_label(df: DataFrame, label: str = "rep_week") -> DataFrame:
+    """Rows in week order by their label, so 'Week 2' precedes 'Week 10'."""
+    return df.orderBy(week_label_number(label).asc_nulls_last(), F.col(label))
+
+
 def first_weekday(daily: DataFrame, date_col: str = "date", weekday: int = FRIDAY) -> Column:
     """Earliest date of the series falling on `weekday` (Monday = 0), as a window column.
 

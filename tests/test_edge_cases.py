@@ -353,3 +353,10 @@ def test_daily_active_traders_law(subject_trades):
 def test_quantiles_are_ordered(subject_trades):
     for r in subjects.approx_trade_size_quantiles(subject_trades).collect():
         assert r["p50"] <= r["p90"] <= r["p99"] <= r["max_size"]
+
+
+def test_week_labels_sort_naturally(spark):
+    from ledgerlens.operators.weeks import order_by_week_label
+
+    df = spark.createDataFrame([("Week 10",), ("Week 2",), ("Week -1",), (None,), ("Week 0",)], "rep_week string")
+    assert [r[0] for r in order_by_week_label(df).collect()] == ["Week -1", "Week 0", "Week 2", "Week 10", None]
