@@ -218,7 +218,7 @@ def run_fee_reconciliation_daily(spark: SparkSession, folder: str, params: Repor
     return fee_reconciliation_daily(ledger.logs, ledger.traces, ledger.labels, p.address, p.fee_sink_label)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- the same reports as DuckDB SQL, for tests -------------------------------------
 
 TRANSFERS_OF_ADDRESS_SQL = """
 SELECT DISTINCT trace_id, block_timestamp, from_address, to_address, eth_value

@@ -179,7 +179,7 @@ def run_function_failure_rates(spark: SparkSession, folder: str, params: ReportP
     return function_failure_rates(ledger.txs, p.address)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- the same reports as DuckDB SQL, for tests -------------------------------------
 
 CURRENT_TRANSACTIONS_SQL = """
 SELECT * FROM chain_txs

@@ -1,4 +1,4 @@
-"""Filling the placeholders of the reference SQL texts kept beside each report."""
+"""Filling the placeholders of the DuckDB SQL texts kept beside each report."""
 
 from __future__ import annotations
 

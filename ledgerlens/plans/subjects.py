@@ -346,7 +346,7 @@ def run_volume_concentration_daily(spark: SparkSession, folder: str, params: Rep
     return volume_concentration_daily(_trades(spark, folder, params, None, ()))
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- the same reports as DuckDB SQL, for tests -------------------------------------
 
 
 def _text(key: str) -> str:

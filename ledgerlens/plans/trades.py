@@ -236,7 +236,7 @@ def run_payload_quality_daily(spark: SparkSession, folder: str, params: ReportPa
     return payload_quality_daily(ledger.logs, p.address)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- the same reports as DuckDB SQL, for tests -------------------------------------
 # {since} is an SQL timestamptz literal. Payload keys are read only from a valid
 # JSON object; amounts must be plain integer text, quoted or bare.
 

@@ -139,7 +139,7 @@ def run_trader_cohort_retention_weekly(
     return trader_cohort_retention_weekly(ledger.logs, p.address, p.since, p.launch_date)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- the same reports as DuckDB SQL, for tests -------------------------------------
 # {launch_date} is an SQL date literal.
 
 REPORTING_WEEK_CALENDAR_SQL = """

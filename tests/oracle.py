@@ -1,4 +1,4 @@
-"""Comparing a report with its reference SQL run by DuckDB over the same Parquet files."""
+"""Comparing a report with its SQL statement run by DuckDB over the same Parquet files."""
 
 from __future__ import annotations
 

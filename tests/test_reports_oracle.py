@@ -1,4 +1,4 @@
-"""Every report with reference SQL equals DuckDB's answer over the same files."""
+"""Every report with a DuckDB SQL statement equals DuckDB's answer over the same files."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,runner,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", [SF001, SF01, ODD], ids=["sf0.001", "sf0.01", "odd"])
-def test_report_matches_reference_sql(spark, name, runner, sql, folder):
+def test_report_matches_its_sql(spark, name, runner, sql, folder):
     assert compare(runner(spark, folder), folder, sql) > 0
 
 
