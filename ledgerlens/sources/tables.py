@@ -39,6 +39,21 @@ class Ledger:
     logs: DataFrame
     labels: DataFrame
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str | None = None) -> "Ledger":
+        """The four tables from the session catalog, cast to the declared schemas."""
+
+        def table(name: str) -> DataFrame:
+            full = f"{database}.{name}" if database else name
+            return spark.table(full).select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+
+        return cls(
+            txs=table("chain_txs"),
+            traces=table("value_traces"),
+            logs=table("decoded_events"),
+            labels=table("address_labels"),
+        )
+
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "Ledger":
         return cls(

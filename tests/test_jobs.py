@@ -178,3 +178,13 @@ def test_merge_follows_a_transaction_to_another_block_date(spark, out_dir):
     merged = merge_new_arrivals(spark, first.unionByName(later), "chain_txs", table_dir)
     assert rows(merged) == rows(current_rows(first.unionByName(later), "chain_txs"))
     assert merged.count() == 3
+
+
+def test_ledger_from_catalog_tables(spark):
+    ledger = Ledger.read(spark, SF001)
+    for name, df in (("chain_txs", ledger.txs), ("value_traces", ledger.traces),
+                     ("decoded_events", ledger.logs), ("address_labels", ledger.labels)):
+        df.createOrReplaceTempView(name)
+    from_catalog = Ledger.from_catalog(spark)
+    address = DEFAULTS.resolved(from_catalog).address
+    assert rows(balances.tvl_daily(from_catalog.traces, address)) == rows(balances.run_tvl_daily(spark, SF001))
