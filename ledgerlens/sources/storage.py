@@ -3,11 +3,11 @@
 Jobs write under the shared folder the cluster names in `spark.checkpoint.dir`
 (never a machine-local temporary folder), unless the caller passes a path.
 
-A table that is rewritten or appended to by repeated runs is kept as data
-folders plus a commit log. A run first writes its data into a fresh folder and
-then appends one commit record (version, data folders, arrival mark). Readers
-only look at folders named by committed records, so a run that stops half way
-leaves nothing visible and the next run starts from the last commit.
+Tables maintained by repeated runs or micro-batches keep a commit log next to
+their data: one short record per step (version, data folders, arrival mark),
+appended only after the step's data is written. Readers look at the folders
+named by the newest record, so a step that stops half way leaves nothing
+visible, and incremental jobs restart from the last recorded arrival mark.
 """
 
 from __future__ import annotations
@@ -91,9 +91,10 @@ def commit(spark: SparkSession, table_dir: str, version: int, paths: list[str],
     record.write.mode("append").json(f"{table_dir}/{COMMITS}")
 
 
-def data_folder(table_dir: str, version: int) -> str:
-    """A fresh folder for the data of one run; a retried run never reuses one."""
-    return f"{table_dir}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+def version_folder(table_dir: str, version: int) -> str:
+    """The folder of one version. A retried step rewrites the same folder with the
+    same content, because each version is computed from the one before it."""
+    return f"{table_dir}/v{version:08d}"
 
 
 def read_committed(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:

@@ -17,7 +17,7 @@ the same version.
 Transactions need more: a later delivery of a tx_hash replaces the earlier one,
 moving the call from one (date, status) group to another. A per-tx_hash state
 (applyInPandasWithState) emits -1/+1 moves, which each micro-batch adds to the
-committed daily counts, once per batch id.
+previous version of the daily counts, giving the version of that batch id.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from ledgerlens.functions.time import utc_day, utc_hour, utc_instant
 from ledgerlens.operators.series import conditional_sum, running_total
 from ledgerlens.plans.params import DEFAULTS, ReportParams
 from ledgerlens.sources.schemas import SCHEMAS
-from ledgerlens.sources.storage import commit, data_folder, latest_commit, new_work_dir, read_committed
+from ledgerlens.sources.storage import commit, new_work_dir, read_committed, version_folder
 from ledgerlens.sources.tables import Ledger, normalize_address, table_path
 
 DEDUP_DELAY = "1 day"
@@ -79,7 +79,7 @@ def _publisher(spark: SparkSession, table_dir: str, finish: Callable[[DataFrame]
     """foreachBatch function publishing finish(complete bucket table) as version batch_id."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = data_folder(table_dir, batch_id + 1)
+        out = version_folder(table_dir, batch_id + 1)
         finish(batch).write.mode("overwrite").parquet(out)
         commit(spark, table_dir, batch_id + 1, [out], None)
 
@@ -285,13 +285,15 @@ def tx_status_moves(stream: DataFrame, address: str) -> DataFrame:
 
 def _tx_publisher(spark: SparkSession, table_dir: str):
     def publish(moves: DataFrame, batch_id: int) -> None:
-        last = latest_commit(spark, table_dir)
-        if last is not None and last.version >= batch_id + 1:
-            return  # this batch's moves were already applied
-        previous = read_committed(spark, table_dir, COUNTS_SCHEMA)
+        # Version n + 1 is version n plus this batch's moves; a replayed batch
+        # recomputes the same folder from the same inputs.
+        if batch_id == 0:
+            previous = spark.createDataFrame([], COUNTS_SCHEMA)
+        else:
+            previous = spark.read.schema(COUNTS_SCHEMA).parquet(version_folder(table_dir, batch_id))
         delta = moves.groupBy("day", "status").agg(F.sum("delta").alias("tx"))
         merged = previous.unionByName(delta).groupBy("day", "status").agg(F.sum("tx").cast("bigint").alias("tx"))
-        out = data_folder(table_dir, batch_id + 1)
+        out = version_folder(table_dir, batch_id + 1)
         merged.filter(F.col("tx") != 0).write.mode("overwrite").parquet(out)
         commit(spark, table_dir, batch_id + 1, [out], None)
 
