@@ -188,3 +188,17 @@ def test_ledger_from_catalog_tables(spark):
     from_catalog = Ledger.from_catalog(spark)
     address = DEFAULTS.resolved(from_catalog).address
     assert rows(balances.tvl_daily(from_catalog.traces, address)) == rows(balances.run_tvl_daily(spark, SF001))
+
+
+def test_call_stream_follows_recipient_changes_across_batches(spark, out_dir):
+    address = DEFAULTS.resolved(Ledger.read(spark, ODD)).address
+    source = f"{out_dir}/source"
+    slices = _arrival_slices(spark, ODD, "chain_txs", 5)
+    for s in slices[:3]:
+        _append(s, source)
+    streams.stream_tx_daily_by_status(spark, source, address, f"{out_dir}/work", max_files_per_trigger=1)
+    for s in slices[3:]:
+        _append(s, source)
+    final = streams.stream_tx_daily_by_status(spark, source, address, f"{out_dir}/work", max_files_per_trigger=2)
+    expected = calls.run_tx_daily_by_status(spark, ODD)
+    assert_same_rows(final.collect(), final.columns, expected.collect(), expected.columns)
