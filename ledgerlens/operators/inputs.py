@@ -1,8 +1,11 @@
 """The per-contract inputs every report starts from.
 
-Each helper filters first (the address and status literals reach the Parquet
-scan), prunes to the columns the report needs, and only then collapses repeated
-deliveries, so the dedup shuffle carries a few narrow columns.
+Transfers and logs are filtered first (the address, status and time literals
+reach the Parquet scan), pruned to the columns a report needs, and only then
+collapsed to one row per identifier, so the dedup shuffle carries a few narrow
+columns. Transactions are collapsed to their latest delivery before any filter
+on their own fields, because a later delivery may change them; that dedup is
+still pruned to the needed columns.
 """
 
 from __future__ import annotations
