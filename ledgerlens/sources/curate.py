@@ -73,6 +73,16 @@ def read_merged(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
     return current.select(*SCHEMAS[table].fieldNames())
 
 
+def _balanced(df: DataFrame) -> DataFrame:
+    """Group rows by partition date before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a date holding many rows
+    across several tasks and merge small dates, so each date gets a few files
+    of similar size instead of one file per task and date.
+    """
+    return df.hint("rebalance", PART)
+
+
 def _dates(df: DataFrame) -> list:
     """Distinct partition dates of a batch: at most one per day of history."""
     return sorted(r[0] for r in df.select(PART).distinct().collect())
@@ -119,14 +129,14 @@ def merge_new_arrivals(spark: SparkSession, raw: DataFrame, table: str, table_di
             ).drop("home")
             touched = _dates(placed)
             placed = latest_deliveries(current.filter(F.col(PART).isin(touched)).unionByName(placed))
-        placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(
-            _data_dir(table_dir)
-        )
+        _balanced(placed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            PART
+        ).parquet(_data_dir(table_dir))
     else:
         fresh = distinct_by_id(batch, key).withColumn(PART, utc_day("block_timestamp"))
         if current is not None:
             known = current.filter(F.col(PART).isin(_dates(fresh))).select(key)
             fresh = fresh.join(known, key, "left_anti")
-        fresh.write.mode("append").partitionBy(PART).parquet(_data_dir(table_dir))
+        _balanced(fresh).write.mode("append").partitionBy(PART).parquet(_data_dir(table_dir))
     commit(spark, table_dir, version, [_data_dir(table_dir)], mark)
     return read_merged(spark, table_dir, table)
