@@ -23,6 +23,8 @@ previous version of the daily counts, giving the version of that batch id.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,6 +217,7 @@ def stream_volume_fees_hourly(
 
 _TX_STATE = "ins_us long, has_receipt boolean, ours boolean, day int, status string"
 _TX_MOVES = "day int, status string, delta long"
+_MOVE_COLUMNS = ["day", "status", "delta"]
 
 
 def latest_delivery_moves_fn() -> Callable:
@@ -256,7 +259,9 @@ def latest_delivery_moves_fn() -> Callable:
             rows.append((was[0], was[1], -1))
         if now is not None:
             rows.append((now[0], now[1], 1))
-        yield pd.DataFrame(rows, columns=["day", "status", "delta"])
+        # One small frame per moved transaction: an object array builds it
+        # several times faster than a list of tuples; Arrow types it on output.
+        yield pd.DataFrame(np.array(rows, dtype=object), columns=_MOVE_COLUMNS)
 
     return moves
 
