@@ -282,6 +282,54 @@ def volume_concentration_daily(trades: DataFrame, k: int = 10) -> DataFrame:
     ).orderBy("date")
 
 
+def trader_net_flows(trades: DataFrame) -> DataFrame:
+    """Realised ETH flows of every address that traded or had its shares traded.
+
+    A buyer pays the price plus both fees; a seller receives the price less both
+    fees; the subject of a trade earns its subject fee. Each trade becomes two
+    rows, one for its trader and one for its subject, and a single aggregation
+    per address follows (partial aggregation before the shuffle, so a hot
+    trader or subject is one partial row per task); the trades are read once.
+    """
+    zero = _zero_wei()
+    amount = F.col("eth_amount_wei")
+    fees = F.coalesce(F.col("protocol_fee_wei"), zero) + F.coalesce(F.col("subject_fee_wei"), zero)
+    buy = F.col("is_buy")
+
+    def side(address: str, trader: bool):
+        def flag(cond):
+            return (cond if trader else F.lit(False)).cast("int")
+
+        def wei(value):
+            return (value if trader else zero).cast("decimal(38,0)")
+
+        return F.struct(
+            F.col(address).alias("address"),
+            flag(F.lit(True)).alias("trades"),
+            flag(buy).alias("buys"),
+            flag(~buy).alias("sells"),
+            wei(F.when(buy, amount + fees).otherwise(zero)).alias("spent"),
+            wei(F.when(~buy, amount - fees).otherwise(zero)).alias("received"),
+            wei(fees).alias("fees"),
+            (zero if trader else F.coalesce(F.col("subject_fee_wei"), zero)).cast("decimal(38,0)").alias("earned"),
+        )
+
+    sides = trades.select(F.explode(F.array(side("trader", True), side("subject", False))).alias("s")).select("s.*")
+    per = sides.groupBy("address").agg(
+        *[F.sum(c).alias(c) for c in ["trades", "buys", "sells", "spent", "received", "fees", "earned"]]
+    )
+    return per.select(
+        "address",
+        F.col("trades").cast("bigint").alias("trades"),
+        F.col("buys").cast("bigint").alias("buys"),
+        F.col("sells").cast("bigint").alias("sells"),
+        wei_to_eth("spent").alias("spent"),
+        wei_to_eth("received").alias("received"),
+        wei_to_eth("fees").alias("fees_paid"),
+        wei_to_eth("earned").alias("creator_earnings"),
+        wei_to_eth(F.col("received") - F.col("spent") + F.col("earned")).alias("net_eth"),
+    )
+
 # ---- runners over a ledger folder -------------------------------------------------
 
 
@@ -346,6 +394,10 @@ def run_volume_concentration_daily(spark: SparkSession, folder: str, params: Rep
     return volume_concentration_daily(_trades(spark, folder, params, None, ()))
 
 
+def run_trader_net_flows(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return trader_net_flows(_trades(spark, folder, params, ["protocol_fee_wei", "subject_fee_wei"], ()))
+
+
 # ---- the same reports as DuckDB SQL, for tests -------------------------------------
 
 
@@ -478,3 +530,25 @@ SELECT date, CAST(count(*) AS BIGINT) AS traders, CAST(sum(wei) AS DOUBLE) / 1e1
 FROM r GROUP BY 1 ORDER BY 1
 """
 )
+
+TRADER_NET_FLOWS_SQL = (
+    "WITH t AS (" + CONTRACT_TRADES_SQL + """),
+f AS (SELECT *, coalesce(pfee, 0) + coalesce(sfee, 0) AS fees FROM t),
+a AS (SELECT trader AS address, count(*) AS trades,
+             count(*) FILTER (WHERE is_buy) AS buys, count(*) FILTER (WHERE NOT is_buy) AS sells,
+             coalesce(sum(amount + fees) FILTER (WHERE is_buy), 0) AS spent,
+             coalesce(sum(amount - fees) FILTER (WHERE NOT is_buy), 0) AS received,
+             sum(fees) AS fees_paid
+      FROM f GROUP BY 1),
+s AS (SELECT subject AS address, coalesce(sum(sfee), 0) AS earned FROM f GROUP BY 1)
+SELECT coalesce(a.address, s.address) AS address,
+       CAST(coalesce(trades, 0) AS BIGINT) AS trades, CAST(coalesce(buys, 0) AS BIGINT) AS buys,
+       CAST(coalesce(sells, 0) AS BIGINT) AS sells,
+       CAST(coalesce(spent, 0) AS DOUBLE) / 1e18 AS spent,
+       CAST(coalesce(received, 0) AS DOUBLE) / 1e18 AS received,
+       CAST(coalesce(fees_paid, 0) AS DOUBLE) / 1e18 AS fees_paid,
+       CAST(coalesce(earned, 0) AS DOUBLE) / 1e18 AS creator_earnings,
+       CAST(coalesce(received, 0) - coalesce(spent, 0) + coalesce(earned, 0) AS DOUBLE) / 1e18 AS net_eth
+FROM a FULL OUTER JOIN s ON a.address = s.address
+"""
+)

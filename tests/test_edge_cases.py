@@ -360,3 +360,35 @@ def test_week_labels_sort_naturally(spark):
 
     df = spark.createDataFrame([("Week 10",), ("Week 2",), ("Week -1",), (None,), ("Week 0",)], "rep_week string")
     assert [r[0] for r in order_by_week_label(df).collect()] == ["Week -1", "Week 0", "Week 2", "Week 10", None]
+
+
+def test_trader_net_flows_pay_and_earn_fees(spark):
+    no_fees = ("protocolEthAmount", "subjectEthAmount")
+    lg = logs(
+        spark,
+        [
+            (1, "2023-08-10 10:00:00", "Trade", trade_payload(trader=WALLET, subject=SUBJECT, eth=2, fee=0.1)),
+            (2, "2023-08-10 11:00:00", "Trade", trade_payload(trader=WALLET, subject=SUBJECT, is_buy=False,
+                                                              eth=1, fee=0.05)),
+            # a subject buying its own shares pays the fees and earns the subject fee back
+            (3, "2023-08-10 12:00:00", "Trade", trade_payload(trader=SUBJECT, subject=SUBJECT, eth=1, fee=0.05)),
+            # fees missing from the payload count as 0; the subject is listed without trades
+            (4, "2023-08-11 09:00:00", "Trade", trade_payload(trader=WALLET2, subject=SUBJECT2, eth=3,
+                                                              drop=no_fees)),
+            (4, "2023-08-11 09:00:00", "Trade", trade_payload(trader=WALLET2, subject=SUBJECT2, eth=3,
+                                                              drop=no_fees)),
+        ],
+    )
+    t = contract_trades(lg, TRACKED, SINCE, ["protocol_fee_wei", "subject_fee_wei"])
+    got = {r["address"]: tuple(r)[1:] for r in subjects.trader_net_flows(t).collect()}
+    want = {
+        WALLET: (2, 1, 1, 2.2, 0.9, 0.3, 0.0, -1.3),
+        SUBJECT: (1, 1, 0, 1.1, 0.0, 0.1, 0.2, -0.9),
+        WALLET2: (1, 1, 0, 3.0, 0.0, 0.0, 0.0, -3.0),
+        SUBJECT2: (0, 0, 0, 0.0, 0.0, 0.0, 0.0, 0.0),
+    }
+    assert got.keys() == want.keys()
+    for address, row in want.items():
+        assert got[address] == pytest.approx(row), address
+    # traders and subjects together lose exactly the protocol fees plus the net of buys over sells
+    assert sum(r[-1] for r in got.values()) == pytest.approx(1 - 6 - 0.2)

@@ -45,6 +45,7 @@ CASES = [
     ("share_supply_daily", subjects.run_share_supply_daily, subjects.SHARE_SUPPLY_DAILY_SQL),
     ("volume_concentration_daily", subjects.run_volume_concentration_daily,
      subjects.VOLUME_CONCENTRATION_DAILY_SQL),
+    ("trader_net_flows", subjects.run_trader_net_flows, subjects.TRADER_NET_FLOWS_SQL),
     ("reporting_week_calendar", weekly.run_reporting_week_calendar, weekly.REPORTING_WEEK_CALENDAR_SQL),
     ("volume_fees_weekly", weekly.run_volume_fees_weekly, VOLUME_FEES_WEEKLY_SQL),
     ("tvl_weekly_snapshot", weekly.run_tvl_weekly_snapshot, weekly.TVL_WEEKLY_SNAPSHOT_SQL),
