@@ -330,6 +330,56 @@ def trader_net_flows(trades: DataFrame) -> DataFrame:
         wei_to_eth(F.col("received") - F.col("spent") + F.col("earned")).alias("net_eth"),
     )
 
+
+def subject_holders_daily(trades: DataFrame) -> DataFrame:
+    """Per subject and day it traded: holders after the day's trades, and who joined or left.
+
+    A holder of a subject is a trader whose bought shares exceed its sold shares
+    over all trades up to the end of the day (trades without a share amount are
+    left out). The steps keep every group bounded:
+
+    1. signed shares summed per (subject, trader, day), partial before the shuffle;
+    2. a running position per (subject, trader) over its days, at most one row
+       per day of history, so a hot subject spreads over its many traders;
+    3. each crossing of zero becomes a +1 or -1 move, summed per (subject, day);
+    4. a running sum of the moves per subject over its trading days.
+    """
+    shares = F.col("share_amount")
+    pair_days = (
+        trades.filter(shares.isNotNull())
+        .groupBy("subject", "trader", utc_day("block_timestamp").alias("date"))
+        .agg(
+            F.sum(F.when(F.col("is_buy"), shares).otherwise(-shares)).alias("delta"),
+            F.count(F.lit(1)).alias("trades"),
+        )
+    )
+    position = F.sum("delta").over(
+        Window.partitionBy("subject", "trader").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    moves = pair_days.withColumn("position", position).select(
+        "subject",
+        "date",
+        "trades",
+        (F.col("position") > 0).alias("holds"),
+        (F.col("position") - F.col("delta") > 0).alias("held"),
+    )
+    daily = moves.groupBy("subject", "date").agg(
+        F.sum("trades").alias("trades"),
+        F.count_if(F.col("holds") & ~F.col("held")).alias("new_holders"),
+        F.count_if(F.col("held") & ~F.col("holds")).alias("exited_holders"),
+    )
+    holders = F.sum(F.col("new_holders") - F.col("exited_holders")).over(
+        Window.partitionBy("subject").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return daily.select(
+        "subject",
+        "date",
+        F.col("trades").cast("bigint").alias("trades"),
+        F.col("new_holders").cast("bigint").alias("new_holders"),
+        F.col("exited_holders").cast("bigint").alias("exited_holders"),
+        holders.cast("bigint").alias("holders"),
+    )
+
 # ---- runners over a ledger folder -------------------------------------------------
 
 
@@ -398,6 +448,10 @@ def run_trader_net_flows(spark: SparkSession, folder: str, params: ReportParams
     return trader_net_flows(_trades(spark, folder, params, ["protocol_fee_wei", "subject_fee_wei"], ()))
 
 
+def run_subject_holders_daily(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return subject_holders_daily(_trades(spark, folder, params, ["share_amount"], ()))
+
+
 # ---- the same reports as DuckDB SQL, for tests -------------------------------------
 
 
@@ -552,3 +606,20 @@ SELECT coalesce(a.address, s.address) AS address,
 FROM a FULL OUTER JOIN s ON a.address = s.address
 """
 )
+
+SUBJECT_HOLDERS_DAILY_SQL = (
+    "WITH t AS (" + CONTRACT_TRADES_SQL + """),
+p AS (SELECT subject, trader, CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date,
+             sum(CASE WHEN is_buy THEN share_amount ELSE -share_amount END) AS delta, count(*) AS trades
+      FROM t WHERE share_amount IS NOT NULL GROUP BY 1, 2, 3),
+q AS (SELECT *, sum(delta) OVER (PARTITION BY subject, trader ORDER BY date) AS pos FROM p),
+d AS (SELECT subject, date, sum(trades) AS trades,
+             count(*) FILTER (WHERE pos > 0 AND pos - delta <= 0) AS new_holders,
+             count(*) FILTER (WHERE pos <= 0 AND pos - delta > 0) AS exited_holders
+      FROM q GROUP BY 1, 2)
+SELECT subject, date, CAST(trades AS BIGINT) AS trades, CAST(new_holders AS BIGINT) AS new_holders,
+       CAST(exited_holders AS BIGINT) AS exited_holders,
+       CAST(sum(new_holders - exited_holders) OVER (PARTITION BY subject ORDER BY date) AS BIGINT) AS holders
+FROM d
+"""
+)

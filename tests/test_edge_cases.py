@@ -392,3 +392,41 @@ def test_trader_net_flows_pay_and_earn_fees(spark):
         assert got[address] == pytest.approx(row), address
     # traders and subjects together lose exactly the protocol fees plus the net of buys over sells
     assert sum(r[-1] for r in got.values()) == pytest.approx(1 - 6 - 0.2)
+
+
+def test_subject_holders_follow_positions_across_days(spark):
+    lg = logs(
+        spark,
+        [
+            (1, "2023-08-10 09:00:00", "Trade", trade_payload(trader=WALLET, subject=SUBJECT, shares=2)),
+            # a buy and a sell on the same day: never a holder at a day's close
+            (2, "2023-08-10 10:00:00", "Trade", trade_payload(trader=WALLET2, subject=SUBJECT, shares=1)),
+            (3, "2023-08-10 11:00:00", "Trade", trade_payload(trader=WALLET2, subject=SUBJECT, is_buy=False,
+                                                              shares=1)),
+            # the subject holding its own share; the second row is a repeated delivery
+            (4, "2023-08-10 12:00:00", "Trade", trade_payload(trader=SUBJECT, subject=SUBJECT, shares=1)),
+            (4, "2023-08-10 12:00:00", "Trade", trade_payload(trader=SUBJECT, subject=SUBJECT, shares=1)),
+            # no share amount: left out of positions and trade counts
+            (5, "2023-08-10 13:00:00", "Trade", trade_payload(trader=WALLET2, subject=SUBJECT,
+                                                              drop=("shareAmount",))),
+            (6, "2023-08-11 09:00:00", "Trade", trade_payload(trader=WALLET, subject=SUBJECT, is_buy=False,
+                                                              shares=2)),
+            # selling more than was bought leaves a negative position, not a holder
+            (7, "2023-08-11 10:00:00", "Trade", trade_payload(trader=WALLET2, subject=SUBJECT, is_buy=False,
+                                                              shares=1)),
+            (8, "2023-08-11 11:00:00", "Trade", trade_payload(trader=WALLET, subject=SUBJECT, shares=0)),
+            (9, "2023-08-13 09:00:00", "Trade", trade_payload(trader=WALLET2, subject=SUBJECT, shares=2)),
+            (10, "2023-08-13 10:00:00", "Trade", trade_payload(trader=WALLET, subject=SUBJECT2, shares=1)),
+        ],
+    )
+    t = contract_trades(lg, TRACKED, SINCE, ["share_amount"])
+    got = sorted(tuple(r) for r in subjects.subject_holders_daily(t).collect())
+    assert got == [
+        (SUBJECT, d("2023-08-10"), 4, 2, 0, 2),
+        (SUBJECT, d("2023-08-11"), 3, 0, 1, 1),
+        (SUBJECT, d("2023-08-13"), 1, 1, 0, 2),
+        (SUBJECT2, d("2023-08-13"), 1, 1, 0, 1),
+    ]
+    # holders at each close equal the traders with a positive net position up to that day
+    holdings = subjects.trader_holdings(t.filter("block_timestamp < '2023-08-12'"))
+    assert holdings.filter("subject = '%s' AND net_shares > 0" % SUBJECT).count() == 1
