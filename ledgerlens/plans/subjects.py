@@ -1,4 +1,4 @@
-"""Per-subject and per-trader reports of the tracked contract's trades.
+"""Per-subject, per-trader and trade-size reports of the tracked contract's trades.
 
 A trade is a log of the contract after `since`, one per log_id, whose payload
 gives trader, subject, isBuy and ethAmount (trader and subject lower-cased).
@@ -380,6 +380,38 @@ def subject_holders_daily(trades: DataFrame) -> DataFrame:
         holders.cast("bigint").alias("holders"),
     )
 
+def trade_size_buckets_daily(trades: DataFrame) -> DataFrame:
+    """Per day and order of magnitude of trade size: trades, buys, sells and volume.
+
+    A trade of 10^n to 10^(n+1) ETH falls in band n (size_decade), found from the
+    digit count of its integer wei amount, so band edges are exact; min_eth is
+    10^n. Trades of zero or negative size have no band (null). Each day's bands
+    also give their share of the day's trades. The aggregation has a map-side
+    partial step; the per-day window sees at most a few dozen bands per day.
+    """
+    amount = F.col("eth_amount_wei")
+    decade = F.when(amount > 0, F.length(amount.cast("string")) - F.lit(19))
+    t = trades.select(utc_day("block_timestamp").alias("date"), decade.alias("size_decade"), "is_buy", amount)
+    bands = t.groupBy("date", "size_decade").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count_if(F.col("is_buy")).alias("buys"),
+        F.count_if(~F.col("is_buy")).alias("sells"),
+        F.sum("eth_amount_wei").alias("volume_wei"),
+    )
+    day_trades = F.sum("trades").over(Window.partitionBy("date"))
+    return bands.select(
+        "date",
+        "size_decade",
+        F.when(F.col("size_decade").isNotNull(), F.concat(F.lit("1e"), F.col("size_decade")).cast("double"))
+        .otherwise(F.lit(0.0))
+        .alias("min_eth"),
+        F.col("trades").cast("bigint").alias("trades"),
+        F.col("buys").cast("bigint").alias("buys"),
+        F.col("sells").cast("bigint").alias("sells"),
+        wei_to_eth("volume_wei").alias("volume"),
+        (F.col("trades") / day_trades * F.lit(100.0)).alias("trade_share_pct"),
+    )
+
 # ---- runners over a ledger folder -------------------------------------------------
 
 
@@ -452,6 +484,10 @@ def run_subject_holders_daily(spark: SparkSession, folder: str, params: ReportPa
     return subject_holders_daily(_trades(spark, folder, params, ["share_amount"], ()))
 
 
+def run_trade_size_buckets_daily(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return trade_size_buckets_daily(_trades(spark, folder, params, None, ()))
+
+
 # ---- the same reports as DuckDB SQL, for tests -------------------------------------
 
 
@@ -623,3 +659,21 @@ SELECT subject, date, CAST(trades AS BIGINT) AS trades, CAST(new_holders AS BIGI
 FROM d
 """
 )
+
+TRADE_SIZE_BUCKETS_DAILY_SQL = (
+    "WITH t AS (" + CONTRACT_TRADES_SQL + """),
+b AS (SELECT CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date,
+             CASE WHEN amount > 0 THEN length(CAST(amount AS VARCHAR)) - 19 END AS size_decade, is_buy, amount
+      FROM t),
+g AS (SELECT date, size_decade, count(*) AS trades, count(*) FILTER (WHERE is_buy) AS buys,
+             count(*) FILTER (WHERE NOT is_buy) AS sells, sum(amount) AS v
+      FROM b GROUP BY 1, 2)
+SELECT date, CAST(size_decade AS INTEGER) AS size_decade,
+       CASE WHEN size_decade IS NOT NULL THEN CAST('1e' || CAST(size_decade AS VARCHAR) AS DOUBLE) ELSE 0.0 END
+         AS min_eth,
+       CAST(trades AS BIGINT) AS trades, CAST(buys AS BIGINT) AS buys, CAST(sells AS BIGINT) AS sells,
+       CAST(v AS DOUBLE) / 1e18 AS volume,
+       CAST(trades AS DOUBLE) / sum(trades) OVER (PARTITION BY date) * 100 AS trade_share_pct
+FROM g
+"""
+)

@@ -430,3 +430,26 @@ def test_subject_holders_follow_positions_across_days(spark):
     # holders at each close equal the traders with a positive net position up to that day
     holdings = subjects.trader_holdings(t.filter("block_timestamp < '2023-08-12'"))
     assert holdings.filter("subject = '%s' AND net_shares > 0" % SUBJECT).count() == 1
+
+
+def test_trade_size_bands_have_exact_edges(spark):
+    # decimal text: one wei below 10 ETH and below 0.1 ETH would round to the edge as floats
+    sizes = ["1", "9.999999999999999999", "10", "0.1", "0.099999999999999999", "0.001", "0"]
+    lg = logs(
+        spark,
+        [(i + 1, "2023-08-10 10:00:00", "Trade", trade_payload(eth=e, fee=0, is_buy=i % 2 == 0))
+         for i, e in enumerate(sizes)]
+        + [(20, "2023-08-11 10:00:00", "Trade", trade_payload(eth=2, is_buy=False))],
+    )
+    t = contract_trades(lg, TRACKED, SINCE)
+    got = {(r["date"], r["size_decade"]): tuple(r)[2:] for r in subjects.trade_size_buckets_daily(t).collect()}
+    day = d("2023-08-10")
+    assert got[(day, 0)] == pytest.approx((1.0, 2, 1, 1, 11.0, 200 / 7), rel=1e-12)
+    assert got[(day, 1)] == pytest.approx((10.0, 1, 1, 0, 10.0, 100 / 7))
+    assert got[(day, -1)][:4] == (0.1, 1, 0, 1)
+    assert got[(day, -2)][:4] == (0.01, 1, 1, 0)
+    assert got[(day, -3)][:4] == (0.001, 1, 0, 1)
+    # a zero-size trade has no band
+    assert got[(day, None)][:5] == (0.0, 1, 1, 0, 0.0)
+    assert got[(d("2023-08-11"), 0)] == pytest.approx((1.0, 1, 0, 1, 2.0, 100.0))
+    assert len(got) == 7

@@ -47,6 +47,7 @@ CASES = [
      subjects.VOLUME_CONCENTRATION_DAILY_SQL),
     ("trader_net_flows", subjects.run_trader_net_flows, subjects.TRADER_NET_FLOWS_SQL),
     ("subject_holders_daily", subjects.run_subject_holders_daily, subjects.SUBJECT_HOLDERS_DAILY_SQL),
+    ("trade_size_buckets_daily", subjects.run_trade_size_buckets_daily, subjects.TRADE_SIZE_BUCKETS_DAILY_SQL),
     ("reporting_week_calendar", weekly.run_reporting_week_calendar, weekly.REPORTING_WEEK_CALENDAR_SQL),
     ("volume_fees_weekly", weekly.run_volume_fees_weekly, VOLUME_FEES_WEEKLY_SQL),
     ("tvl_weekly_snapshot", weekly.run_tvl_weekly_snapshot, weekly.TVL_WEEKLY_SNAPSHOT_SQL),
