@@ -160,6 +160,13 @@ def _stage(df: DataFrame, path: str) -> str:
     return path
 
 
+def _stage_all(inputs: dict[str, DataFrame], out_dir: str, parallel: int = REPORT_WRITERS) -> dict[str, str]:
+    """Write independent staged inputs under out_dir/<name> at the same time; return their paths."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(_stage, df, f"{out_dir}/{name}") for name, df in inputs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _write_all(
     spark: SparkSession, reports: dict[str, DataFrame], out_dir: str, parallel: int = REPORT_WRITERS
 ) -> DataFrame:
@@ -191,22 +198,22 @@ def contract_report_job(
 
     The raw tables are scanned once: the contract's current calls, successful
     transfers and event logs (one row per identifier) are staged under
-    out_dir/_staging, and every report reads the staged rows without a
-    further dedup shuffle.
+    out_dir/_staging (the three writes run at the same time), and every report
+    reads the staged rows without a further dedup shuffle.
     """
     p = params.resolved(ledger)
     a = normalize_address(p.address)
-    calls_now = contract_calls(ledger.txs, a, "from_address", "tx_fee", "gas_used", "origin_function_signature")
-    staged_calls = _stage(calls_now, f"{out_dir}/_staging/calls")
-    staged_transfers = _stage(
-        contract_transfers(ledger.traces, a).withColumn("tx_status", F.lit("SUCCESS")),
-        f"{out_dir}/_staging/transfers",
+    staged = _stage_all(
+        {
+            "calls": contract_calls(ledger.txs, a, "from_address", "tx_fee", "gas_used", "origin_function_signature"),
+            "transfers": contract_transfers(ledger.traces, a).withColumn("tx_status", F.lit("SUCCESS")),
+            "logs": distinct_by_id(ledger.logs.filter(F.col("contract_address") == a), "log_id"),
+        },
+        f"{out_dir}/_staging",
     )
-    logs = distinct_by_id(ledger.logs.filter(F.col("contract_address") == a), "log_id")
-    staged_logs = _stage(logs, f"{out_dir}/_staging/logs")
-    txs = spark.read.parquet(staged_calls)
-    traces = spark.read.parquet(staged_transfers)
-    lg = spark.read.schema(SCHEMAS["decoded_events"]).parquet(staged_logs)
+    txs = spark.read.parquet(staged["calls"])
+    traces = spark.read.parquet(staged["transfers"])
+    lg = spark.read.schema(SCHEMAS["decoded_events"]).parquet(staged["logs"])
     stats = trades.trade_stats_daily(lg, a, p.since, deduplicated=True)
     hourly_calls = calls.tx_hourly(txs, a, deduplicated=True)
     reports = {
