@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numeric import NET_ETH, eth, net
 from ledgerlens.functions.time import utc_day
 from ledgerlens.operators.inputs import contract_logs, contract_transfers, successful_transfers
+from ledgerlens.operators.joins import fits_broadcast, lookup
 from ledgerlens.operators.series import conditional_sum, extent, running_total
 from ledgerlens.plans.params import DEFAULTS, ReportParams
 from ledgerlens.plans.trades import wei_field_sql
@@ -112,31 +113,42 @@ def contract_balances_daily(traces: DataFrame) -> DataFrame:
     )
 
 
-def labelled_flows_daily(traces: DataFrame, labels: DataFrame) -> DataFrame:
+def labelled_flows_daily(traces: DataFrame, labels: DataFrame, broadcast_labels: bool | None = None) -> DataFrame:
     """Daily ETH into and out of labelled contracts, grouped by label type.
 
-    The label table is small and joined by address on each side of a transfer;
-    Spark broadcasts it when its size estimate is under the broadcast threshold
-    and falls back to a shuffle join otherwise.
+    Transfers are first reduced to one row per (day, sender, receiver) with
+    their value and count (a map-side partial aggregation, so a hot address is
+    one partial row per task and counterpart). Each pair then looks up the
+    label type of both ends (operators.joins.lookup: broadcast under a row
+    bound, else salted) and counts once for each distinct type among them:
+    as inflow when its receiver has the type, as outflow when its sender has
+    it. Every transfer is in exactly one pair, so the pair counts add up to
+    the distinct transfers of each day and type.
     """
     t = successful_transfers(traces, "block_timestamp", "from_address", "to_address", "eth_value")
-    value = F.coalesce(F.col("eth_value"), zero_eth())
-    sides = t.select(
-        "trace_id",
-        utc_day("block_timestamp").alias("date"),
-        F.explode(
-            F.array(
-                F.struct(F.col("to_address").alias("address"), value.alias("received"), zero_eth().alias("sent")),
-                F.struct(F.col("from_address").alias("address"), zero_eth().alias("received"), value.alias("sent")),
-            )
-        ).alias("s"),
-    ).select("trace_id", "date", "s.address", "s.received", "s.sent")
-    typed = labels.select("address", "label_type").dropDuplicates(["address"])
-    joined = sides.join(typed, "address")
-    daily = joined.groupBy("date", "label_type").agg(
-        F.sum("received").cast(NET_ETH).alias("inflow"),
-        F.sum("sent").cast(NET_ETH).alias("outflow"),
-        F.countDistinct("trace_id").alias("transfers"),
+    pairs = t.groupBy(utc_day("block_timestamp").alias("date"), "from_address", "to_address").agg(
+        F.sum(F.coalesce(F.col("eth_value"), zero_eth())).alias("value"),
+        F.count(F.lit(1)).alias("transfers"),
+    )
+    typed = labels.select("address", "label_type")
+    if broadcast_labels is None:
+        broadcast_labels = fits_broadcast(typed)
+    types = typed.dropDuplicates(["address"])
+    receivers = types.select(F.col("address").alias("to_address"), F.col("label_type").alias("to_type"))
+    senders = types.select(F.col("address").alias("from_address"), F.col("label_type").alias("from_type"))
+    ends = lookup(lookup(pairs, receivers, "to_address", broadcast=broadcast_labels),
+                  senders, "from_address", broadcast=broadcast_labels)
+    sides = ends.filter(F.col("to_type").isNotNull() | F.col("from_type").isNotNull()).select(
+        "date", "value", "transfers", "to_type", "from_type",
+        F.explode(F.array_distinct(F.array_compact(F.array("to_type", "from_type")))).alias("label_type"),
+    )
+    zero = zero_eth()
+    daily = sides.groupBy("date", "label_type").agg(
+        F.sum(F.when(F.col("to_type") == F.col("label_type"), F.col("value")).otherwise(zero))
+        .cast(NET_ETH).alias("inflow"),
+        F.sum(F.when(F.col("from_type") == F.col("label_type"), F.col("value")).otherwise(zero))
+        .cast(NET_ETH).alias("outflow"),
+        F.sum("transfers").alias("transfers"),
     )
     return daily.select(
         "date",
@@ -163,10 +175,14 @@ def fee_reconciliation_daily(
         F.count_if((F.col("event_name") == "Trade") & F.col("protocol_fee_wei").isNull()).alias("missing_fee_logs"),
     )
     sinks = labels.filter(label_matches(fee_sink_label)).select(F.col("address").alias("to_address")).distinct()
+    # Payments are summed per (day, receiver) before the sink lookup, so the join
+    # sees one row per receiver and day even though every fee goes to one sink.
     paid = successful_transfers(
         traces.filter(F.col("from_address") == a), "block_timestamp", "to_address", "eth_value"
-    ).join(sinks, "to_address", "left_semi")
-    trace_side = paid.groupBy(utc_day("block_timestamp").alias("date")).agg(
+    ).groupBy(utc_day("block_timestamp").alias("date"), "to_address").agg(F.sum("eth_value").alias("eth_value"))
+    # the sinks are a subset of the labels, so the label count bounds their size
+    small = fits_broadcast(labels.select("address"))
+    trace_side = lookup(paid, sinks, "to_address", "left_semi", broadcast=small).groupBy("date").agg(
         F.sum("eth_value").alias("trace_fees_eth")
     )
     both = log_side.join(trace_side, "date", "full_outer")

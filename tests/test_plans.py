@@ -77,3 +77,44 @@ def test_latest_delivery_limits_rows_before_the_shuffle(spark):
 def test_top_k_does_not_sort_everything_in_one_task(spark):
     plan = plan_of(subjects.run_top_subjects_by_volume(spark, SF001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_lookup_gives_the_same_rows_broadcast_or_salted(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.joins import lookup
+
+    # made up: one hot key holding most rows, a key without a label, a label without rows
+    big = spark.createDataFrame(
+        [(i, "hot") for i in range(200)] + [(1000, "cold"), (1001, "nolabel")], "id long, address string"
+    )
+    table = spark.createDataFrame([("hot", "dex"), ("cold", "bridge"), ("unused", "cex")], "address string, kind string")
+    for how in ("left", "inner", "left_semi"):
+        fast = sorted(tuple(r) for r in lookup(big, table, "address", how, broadcast=True).collect())
+        salted = lookup(big, table, "address", how, broadcast=False, salt_buckets=8)
+        assert "_salt" not in salted.columns
+        assert sorted(tuple(r) for r in salted.collect()) == fast, how
+    # the hot key's rows are spread over several salts
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(8))
+    assert big.filter("address = 'hot'").select(salt.alias("s")).distinct().count() > 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_labelled_flows_same_with_salted_labels(spark, folder):
+    from tests.conftest import DATA
+    from ledgerlens.sources.tables import Ledger
+
+    ledger = Ledger.read(spark, str(DATA / folder))
+    fast = sorted(tuple(r) for r in balances.labelled_flows_daily(ledger.traces, ledger.labels, True).collect())
+    # without Spark's own small-table broadcast, the salted path is a shuffle join
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = balances.labelled_flows_daily(ledger.traces, ledger.labels, broadcast_labels=False)
+        plan = plan_of(salted)
+        assert "BroadcastHashJoin" not in plan and "CartesianProduct" not in plan
+        assert "SortMergeJoin" in plan
+        got = sorted(tuple(r) for r in salted.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == fast
