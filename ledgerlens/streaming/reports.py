@@ -228,6 +228,13 @@ def latest_delivery_moves_fn() -> Callable:
         ins_us, has_receipt, ours, day, status = d
         return (ins_us, has_receipt, ours, day, "" if status is None else status)
 
+    def unpack(text: str) -> tuple:
+        # "arrival_us|flags|day|status"; the status is last, so a '|' inside it stays
+        ins_us, flags, day, status = text.split("|", 3)
+        code = int(flags)
+        has_receipt = code >= 2
+        return (int(ins_us), has_receipt, code % 2 == 1, int(day), status if has_receipt else None)
+
     def moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Keep the current delivery of one tx_hash; emit the (day, status) group moves.
 
@@ -238,10 +245,8 @@ def latest_delivery_moves_fn() -> Callable:
         old = tuple(state.get) if state.exists else None
         best = old
         for pdf in batches:
-            for row in zip(pdf["ins_us"], pdf["has_receipt"], pdf["ours"], pdf["day"], pdf["status"]):
-                ins_us, has_receipt, ours, day, status = row
-                cand = (int(ins_us), bool(has_receipt), bool(ours), int(day),
-                        None if pd.isna(status) else str(status))
+            for text in pdf["delivery"]:
+                cand = unpack(text)
                 if best is None or rank(cand) > rank(best):
                     best = cand
         if best is None or best == old:
@@ -270,19 +275,25 @@ def tx_status_moves(stream: DataFrame, address: str) -> DataFrame:
     """Per-tx_hash state turning deliveries into moves between (date, status) groups.
 
     Every delivery enters the state step, because a later delivery of a
-    transaction may name another recipient; each is pruned to five small
-    columns first. A delivery that does not change a transaction's group
-    emits nothing.
+    transaction may name another recipient. PySpark converts each column of
+    each key's rows separately, so a delivery travels as one text column
+    (arrival in microseconds, flags = 2 * has_receipt + sent_to_contract, UTC day
+    number, status): this halves the per-transaction cost of the step against
+    five separate columns. A delivery that does not change a transaction's
+    group emits nothing.
     """
     a = normalize_address(address)
-    deliveries = stream.select(
-        "tx_hash",
-        F.unix_micros("inserted_timestamp").alias("ins_us"),
-        F.col("status").isNotNull().alias("has_receipt"),
-        F.coalesce(F.col("to_address") == a, F.lit(False)).alias("ours"),
-        F.unix_date(utc_day("block_timestamp")).alias("day"),
-        "status",
+    flags = F.col("status").isNotNull().cast("int") * F.lit(2) + F.coalesce(
+        F.col("to_address") == a, F.lit(False)
+    ).cast("int")
+    delivery = F.concat_ws(
+        "|",
+        F.unix_micros("inserted_timestamp").cast("string"),
+        flags.cast("string"),
+        F.unix_date(utc_day("block_timestamp")).cast("string"),
+        F.coalesce(F.col("status"), F.lit("")),
     )
+    deliveries = stream.select("tx_hash", delivery.alias("delivery"))
     return deliveries.groupBy("tx_hash").applyInPandasWithState(
         latest_delivery_moves_fn(), _TX_MOVES, _TX_STATE, "append", GroupStateTimeout.NoTimeout
     )

@@ -202,3 +202,28 @@ def test_call_stream_follows_recipient_changes_across_batches(spark, out_dir):
     final = streams.stream_tx_daily_by_status(spark, source, address, f"{out_dir}/work", max_files_per_trigger=2)
     expected = calls.run_tx_daily_by_status(spark, ODD)
     assert_same_rows(final.collect(), final.columns, expected.collect(), expected.columns)
+
+
+def test_call_stream_keeps_any_status_text(spark, out_dir):
+    from tests.rows import OTHER, TRACKED, txs
+
+    # made-up statuses: one holding a '|', one empty, one missing until a receipt arrives
+    first = txs(spark, [
+        ("0xa", "2023-08-10 10:00:00", TRACKED, "FAIL|reverted", "2023-08-10 10:00:05", 0.1, 5, "0x1"),
+        ("0xb", "2023-08-10 11:00:00", TRACKED, "", "2023-08-10 11:00:05", 0.1, 5, "0x1"),
+        ("0xc", "2023-08-10 12:00:00", TRACKED, None, "2023-08-10 12:00:05", None, None, "0x1"),
+        ("0xd", "2023-08-10 13:00:00", OTHER, "SUCCESS", "2023-08-10 13:00:05", 0.1, 5, "0x1"),
+    ])
+    later = txs(spark, [
+        ("0xc", "2023-08-10 12:00:00", TRACKED, "SUCCESS", "2023-08-11 00:00:05", 0.1, 5, "0x1"),
+        ("0xa", "2023-08-10 10:00:00", TRACKED, "FAIL|reverted", "2023-08-11 00:00:06", 0.1, 5, "0x1"),
+    ])
+    source = f"{out_dir}/source"
+    _append(first, source)
+    mid = streams.stream_tx_daily_by_status(spark, source, TRACKED, f"{out_dir}/work", max_files_per_trigger=1)
+    assert {r["status"] for r in mid.collect()} == {"FAIL|reverted", "", None}
+    _append(later, source)
+    final = streams.stream_tx_daily_by_status(spark, source, TRACKED, f"{out_dir}/work", max_files_per_trigger=1)
+    expected = calls.tx_daily_by_status(first.unionByName(later), TRACKED)
+    assert_same_rows(final.collect(), final.columns, expected.collect(), expected.columns)
+    assert {r["status"] for r in final.collect()} == {"FAIL|reverted", "", "SUCCESS"}
