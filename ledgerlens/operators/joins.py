@@ -22,11 +22,12 @@ SALT_BUCKETS = 64
 
 
 def fits_broadcast(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether a lookup table is small enough to broadcast (one small counting job).
+    """Whether a lookup table is small enough to broadcast (one counting job).
 
-    Only the first max_rows + 1 rows are counted, so a large table is not read in full.
+    The count is a partial count per task; for a plain column selection of a
+    Parquet table Spark takes it from the row-group metadata without reading values.
     """
-    return table.limit(max_rows + 1).count() <= max_rows
+    return table.count() <= max_rows
 
 
 def lookup(
