@@ -63,13 +63,21 @@ def run_incremental_merge_decoded_events(spark: SparkSession, folder: str) -> Da
 # ---- trade events with quarantine -------------------------------------------------
 
 
-def publish_trade_events(events: DataFrame, out_dir: str) -> tuple[str, str]:
-    """Write parsed trades and, separately, logs whose payload is broken or NULL."""
-    good, bad = f"{out_dir}/trade_events", f"{out_dir}/quarantine"
-    ok = F.col("parse_ok") == F.lit(True)
-    events.filter(ok).write.mode("overwrite").parquet(good)
-    events.filter(~ok | F.col("parse_ok").isNull()).write.mode("overwrite").parquet(bad)
-    return good, bad
+QUARANTINED = "quarantined"
+
+
+def publish_trade_events(events: DataFrame, out_dir: str) -> tuple[str, str, str]:
+    """Write parsed trades and, apart from them, logs whose payload is broken or NULL.
+
+    One write partitioned by a quarantine flag, so the logs are scanned, parsed
+    and deduplicated once. Returns the table folder, then the folders of the
+    trades (quarantined=false) and of the quarantine (quarantined=true); a
+    folder whose part has no rows is not created.
+    """
+    table = f"{out_dir}/trade_events"
+    flag = F.coalesce(F.col("parse_ok") != F.lit(True), F.lit(True))
+    events.withColumn(QUARANTINED, flag).write.mode("overwrite").partitionBy(QUARANTINED).parquet(table)
+    return table, f"{table}/{QUARANTINED}=false", f"{table}/{QUARANTINED}=true"
 
 
 def run_trade_events(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS) -> DataFrame:
@@ -77,8 +85,8 @@ def run_trade_events(spark: SparkSession, folder: str, params: ReportParams = DE
     ledger = Ledger.read(spark, folder)
     p = params.resolved(ledger)
     events = trades.trade_events(ledger.logs, p.address)
-    good, bad = publish_trade_events(events, new_work_dir(spark, "trade_events"))
-    return spark.read.schema(events.schema).parquet(good).unionByName(spark.read.schema(events.schema).parquet(bad))
+    table, _, _ = publish_trade_events(events, new_work_dir(spark, "trade_events"))
+    return spark.read.parquet(table).select(*events.columns)
 
 
 # ---- report sink ------------------------------------------------------------------

@@ -92,10 +92,22 @@ def test_write_report_round_trip(spark, out_dir, fmt):
 def test_trade_events_job_splits_quarantine(spark):
     df = jobs.run_trade_events(spark, SF01)
     direct = trades.run_trade_events(spark, SF01)
-    assert df.count() == direct.count()
+    assert df.schema == direct.schema
+    assert_same_rows(df.collect(), df.columns, direct.collect(), direct.columns)
     assert df.filter(F.col("parse_ok").isNull() | ~F.col("parse_ok")).count() > 0
 
 
+def test_quarantine_holds_broken_and_missing_payloads(spark, out_dir):
+    direct = trades.run_trade_events(spark, ODD)
+    _, good, bad = jobs.publish_trade_events(direct, out_dir)
+    kept = spark.read.parquet(good)
+    held = spark.read.parquet(bad)
+    assert kept.filter(~F.col("parse_ok")).count() == 0 and kept.filter(F.col("parse_ok").isNull()).count() == 0
+    assert held.filter(F.col("parse_ok")).count() == 0
+    assert kept.count() + held.count() == direct.count()
+    assert held.filter(F.col("parse_ok").isNull()).count() == direct.filter(F.col("parse_ok").isNull()).count()
+
+
 def test_report_jobs_write_every_report(spark, out_dir):
     ledger = Ledger.read(spark, SF001)
     summary = {r["report"]: r["rows"] for r in jobs.contract_report_job(spark, ledger, f"{out_dir}/c").collect()}
