@@ -160,7 +160,7 @@ def run_ledger_sql(
 # ---- report sets ------------------------------------------------------------------
 
 # Reports of one set written at the same time.
-REPORT_WRITERS = 4
+REPORT_WRITERS = 8
 
 
 def _stage(df: DataFrame, path: str) -> str:
