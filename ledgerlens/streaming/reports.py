@@ -88,10 +88,30 @@ def _publisher(spark: SparkSession, table_dir: str, finish: Callable[[DataFrame]
     return publish
 
 
+NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
 def _run(query_df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool = True) -> None:
+    """Start one stream into its publisher and wait for it.
+
+    A micro-batch without new rows would only move the dedup watermark on; the
+    complete bucket table would be published again unchanged. Such batches are
+    switched off for this query (a query keeps the settings it was started
+    with), and the caller's session setting is put back right after the start.
+    Expired dedup state is then dropped at the next batch with rows instead.
+    """
     writer = query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
-    q = writer.start()
+    conf = query_df.sparkSession.conf
+    before = conf.get(NO_DATA_BATCHES, None)
+    conf.set(NO_DATA_BATCHES, "false")
+    try:
+        q = writer.start()
+    finally:
+        if before is None:
+            conf.unset(NO_DATA_BATCHES)
+        else:
+            conf.set(NO_DATA_BATCHES, before)
     q.awaitTermination()
 
 
