@@ -120,3 +120,14 @@ def test_labelled_flows_same_with_salted_labels(spark, folder):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert got == fast
+
+
+def test_label_join_sees_pairs_not_transfers(spark):
+    plan = plan_of(balances.run_labelled_flows_daily(spark, SF001))
+    tree = plan.split("\n\n")[0].splitlines()
+    joins = [i for i, ln in enumerate(tree) if "Join" in ln]
+    pair_sums = [i for i, ln in enumerate(tree) if "HashAggregate" in ln]
+    # the first join from the bottom sits above the per-(day, sender, receiver) aggregation
+    assert joins and pair_sums and max(pair_sums) > max(joins)
+    details = plan.split("\n\n", 1)[1]
+    assert "Keys [3]: [_groupingexpression" in details or "Keys [3]:" in details
