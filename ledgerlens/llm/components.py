@@ -1,0 +1,58 @@
+"""Connected components of a link table too large for one machine.
+
+Alternates two steps until nothing changes: every node's larger neighbours are
+linked to the smallest node next to it, then the same for its smaller ones. Each
+round roughly halves the distance to a component's smallest node, so long chains
+take few rounds, and a node with very many links is only ever reduced to its
+minimum by a partial aggregation, never gathered.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlens.sources.storage import new_work_dir
+
+
+def _towards_minimum(links: DataFrame, larger: bool) -> DataFrame:
+    """links has a > b. Re-link each node's larger (or smaller) neighbours to its smallest one."""
+    if larger:
+        both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(links.select("b", "a"))
+    else:
+        both = links.select(F.col("a").alias("u"), F.col("b").alias("v"))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    moved = both.join(least, "u")
+    if larger:
+        out = moved.filter("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    else:
+        out = moved.select(F.col("v").alias("a"), F.col("m").alias("b")).union(least.select("u", "m"))
+    return out.filter("a <> b").distinct()
+
+
+def component_of(links: DataFrame, max_rounds: int = 60) -> DataFrame:
+    """For every node of `links` (a long, b long): node, component, its smallest reachable node.
+
+    Self-links, repeated links and both directions are allowed; links with a null
+    end are ignored. Each round is a written table, so a lost executor costs at
+    most the round under way.
+    """
+    spark = links.sparkSession
+    folder = new_work_dir(spark, "components")
+    links.filter("a IS NOT NULL AND b IS NOT NULL AND a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    ).distinct().write.parquet(f"{folder}/0")
+    state = spark.read.parquet(f"{folder}/0")
+    before = None
+    for step in range(1, max_rounds + 1):
+        _towards_minimum(_towards_minimum(state, True), False).write.parquet(f"{folder}/{step}")
+        state = spark.read.parquet(f"{folder}/{step}")
+        # Nodes and the links' order-free checksum: equal sums mean an unchanged table.
+        now = state.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
+            break
+        before = now
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    leaves = state.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return leaves.union(leaves.select(F.col("component").alias("node"), "component").distinct())
