@@ -14,20 +14,22 @@ from pyspark.sql import functions as F
 
 from ledgerlens.sources.storage import new_work_dir
 
+# Links in one partition of a round, 16 bytes each.
+PART_LINKS = 500_000
 
-def _towards_minimum(links: DataFrame, larger: bool) -> DataFrame:
+
+def _towards_minimum(links: DataFrame, larger: bool, parts: int) -> DataFrame:
     """links has a > b. Re-link each node's larger (or smaller) neighbours to its smallest one."""
+    ends = links.select(F.col("a").alias("u"), F.col("b").alias("v"))
     if larger:
-        both = links.select(F.col("a").alias("u"), F.col("b").alias("v")).union(links.select("b", "a"))
-    else:
-        both = links.select(F.col("a").alias("u"), F.col("b").alias("v"))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
-    moved = both.join(least, "u")
+        ends = ends.union(links.select("b", "a"))
+    least = ends.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m")).coalesce(parts)
+    moved = ends.join(least, "u").coalesce(parts)
     if larger:
         out = moved.filter("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     else:
         out = moved.select(F.col("v").alias("a"), F.col("m").alias("b")).union(least.select("u", "m"))
-    return out.filter("a <> b").distinct()
+    return out.filter("a <> b").distinct().coalesce(parts)
 
 
 def component_of(links: DataFrame, max_rounds: int = 60) -> DataFrame:
@@ -35,19 +37,21 @@ def component_of(links: DataFrame, max_rounds: int = 60) -> DataFrame:
 
     Self-links, repeated links and both directions are allowed; links with a null
     end are ignored. Each round is a written table, so a lost executor costs at
-    most the round under way.
+    most the round under way, and the number of links decides into how many
+    partitions the next round is cut.
     """
     spark = links.sparkSession
     folder = new_work_dir(spark, "components")
     links.filter("a IS NOT NULL AND b IS NOT NULL AND a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
-    ).distinct().write.parquet(f"{folder}/0")
+    ).write.parquet(f"{folder}/0")
     state = spark.read.parquet(f"{folder}/0")
+    parts = state.count() // PART_LINKS + 1
     before = None
     for step in range(1, max_rounds + 1):
-        _towards_minimum(_towards_minimum(state, True), False).write.parquet(f"{folder}/{step}")
+        _towards_minimum(_towards_minimum(state, True, parts), False, parts).write.parquet(f"{folder}/{step}")
         state = spark.read.parquet(f"{folder}/{step}")
-        # Nodes and the links' order-free checksum: equal sums mean an unchanged table.
+        # The number of links and their order-free checksum: equal ones mean an unchanged table.
         now = state.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             break

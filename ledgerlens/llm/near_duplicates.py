@@ -18,6 +18,7 @@ similarity 0.75 misses a tree with probability 0.11 at most, however deep the tr
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import component_of
-from ledgerlens.llm.shingles import shared_count, text_shingles
-from ledgerlens.llm.words import mix
+from ledgerlens.llm.shingles import text_shingles
+from ledgerlens.llm.words import concatenated_ranges, mix
 from ledgerlens.sources.storage import new_work_dir
 from ledgerlens.sources.tables import table_path
 
@@ -37,11 +38,9 @@ TREES = 4
 BRANCHES = 2
 FIRST_DEPTH = 3
 # A node with more documents branches again, to MAX_DEPTH at most.
-NODE_DOCUMENTS = 1500
+NODE_DOCUMENTS = 3000
+STEPS = 2
 MAX_DEPTH = 9
-# Pairs whose sketches agree less are not compared: at similarity 0.75 the share of equal
-# values lies below 0.48 once in 100,000 pairs.
-SKETCH_FLOOR = 0.48
 
 _rng = np.random.Generator(np.random.PCG64(75))
 _FACTORS = _rng.integers(0, 2**31, SKETCH_SIZE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -128,36 +127,34 @@ def _tree_nodes(steps: int, rooted: bool):
     return walk
 
 
-def _shared_nodes(members: DataFrame) -> DataFrame:
-    """Nodes with two documents or more: node, n. Of nodes with equal members one is kept."""
-    sizes = members.groupBy("node").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("low"), F.bit_xor(F.xxhash64("doc_id")).alias("sum")
-    )
-    return sizes.filter("n > 1").groupBy("n", "low", "sum").agg(F.min("node").alias("node")).select("node", "n")
-
-
 def links_in_node(ids: np.ndarray, sets: list[np.ndarray], percent: int = SIMILAR_PERCENT) -> list[tuple[int, int]]:
     """Links that connect exactly what all similar pairs among these sets connect.
 
-    Every pair is looked at, except pairs already connected through others and
-    pairs whose sketches rule similarity out.
+    A document is compared with all others at once, by counting how often each
+    occurs in the lists of its shingles. The smallest group goes first, and the
+    rest is spared once all documents not yet compared belong to one group: any
+    pair across groups then has a compared end.
     """
-    sketch = sketches(sets)
     sizes = np.array([len(s) for s in sets])
-    group = np.arange(len(sets))
-    links = []
-    for i in range(1, len(sets)):
-        agree = (sketch[:i] == sketch[i]).mean(axis=1)
-        fits = 100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i])
-        likely = np.flatnonzero((agree >= SKETCH_FLOOR) & fits)
-        for j in likely[np.argsort(-agree[likely], kind="stable")]:
-            if group[j] == group[i]:
-                continue
-            shared = shared_count(sets[i], sets[j])
-            if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+    _, shingle, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    first = np.cumsum(counts) - counts
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    group, waiting, links = np.arange(len(sets)), np.ones(len(sets), bool), []
+    while True:
+        left = np.flatnonzero(waiting)
+        if not (group[left] != group[left[:1]]).any():
+            return links
+        i = left[np.argmin(np.bincount(group[left])[group[left]])]
+        waiting[i] = False
+        own = shingle[bounds[i] : bounds[i + 1]]
+        shared = np.bincount(holders[concatenated_ranges(first[own], counts[own])], minlength=len(sets))
+        similar = 100 * shared >= percent * (sizes + sizes[i] - shared)
+        near, example = np.unique(group[similar], return_index=True)
+        for g, j in zip(near, np.flatnonzero(similar)[example], strict=True):
+            if g != group[i]:
                 links.append((int(ids[i]), int(ids[j])))
-                group[group == group[i]] = group[j]
-    return links
+                group[group == g] = group[i]
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,30 +197,31 @@ def similar_links(docs: DataFrame, classes: DataFrame, node_documents: int = NOD
     folder = new_work_dir(spark, "near-duplicates")
     members = classes.mapInArrow(_tree_nodes(FIRST_DEPTH, True), "doc_id long, node long")
     small = []
-    for depth in range(FIRST_DEPTH, MAX_DEPTH + 1):
+    for depth in range(FIRST_DEPTH, MAX_DEPTH + 1, STEPS):
         members.write.parquet(f"{folder}/members-{depth}")
         members = spark.read.parquet(f"{folder}/members-{depth}")
-        _shared_nodes(members).write.parquet(f"{folder}/nodes-{depth}")
-        nodes = spark.read.parquet(f"{folder}/nodes-{depth}")
-        small.append(members.join(nodes.filter(F.col("n") <= node_documents), "node").select("node", "doc_id"))
-        large = nodes.filter(F.col("n") > node_documents)
+        # Nodes are renamed by what they hold, so those with equal members become one.
+        content = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("doc_id")))
+        sizes = members.groupBy("node").agg(F.count("*").alias("n"), content.alias("content")).filter("n > 1")
+        shared = members.join(sizes, "node").select("doc_id", "n", F.col("content").alias("node"))
+        shared.write.parquet(f"{folder}/shared-{depth}")
+        shared = spark.read.parquet(f"{folder}/shared-{depth}")
+        small.append(shared.filter(F.col("n") <= node_documents).select("node", "doc_id"))
+        large = shared.filter(F.col("n") > node_documents).distinct()
         if large.isEmpty():
             break
-        rest = members.join(large, "node")
-        if depth == MAX_DEPTH:
-            small.append(_dealt(rest, node_documents))
+        if depth + STEPS > MAX_DEPTH:
+            small.append(_dealt(large, node_documents))
             break
-        with_sketch = rest.join(classes, "doc_id").select("doc_id", "sketch", "node")
-        members = with_sketch.mapInArrow(_tree_nodes(1, False), "doc_id long, node long").distinct()
-    placed = small[0]
-    for more in small[1:]:
-        placed = placed.union(more)
+        with_sketch = large.join(classes, "doc_id").select("doc_id", "sketch", "node")
+        members = with_sketch.mapInArrow(_tree_nodes(STEPS, False), "doc_id long, node long")
+    placed = reduce(DataFrame.union, small)
     # Each document's text is fetched once for all its nodes.
     nodes_of = placed.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
     texts = docs.select("doc_id", "text").join(nodes_of, "doc_id").select("doc_id", "text", "nodes")
     sets = texts.mapInArrow(_shingle_sets, "doc_id long, nodes array<long>, shingles binary")
     dealt = sets.select(F.explode("nodes").alias("node"), "doc_id", "shingles").repartition("node")
-    return dealt.sortWithinPartitions("node", "doc_id").mapInArrow(_compare, "a long, b long").distinct()
+    return dealt.sortWithinPartitions("node", "doc_id").mapInArrow(_compare, "a long, b long")
 
 
 def _dealt(rest: DataFrame, node_documents: int) -> DataFrame:
@@ -252,12 +250,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs.select("doc_id", "text").mapInArrow(_profiles, PROFILE).write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
     keys = ["set_a", "set_b", "n_shingles"]
-    filled = profiles.filter("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = filled.groupBy(*keys).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    classes = profiles.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*keys).agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("sketch").alias("sketch")
+    )
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    leaders = filled.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    links = similar_links(docs, leaders.select("doc_id", "sketch").dropDuplicates(["doc_id"]))
+    # A doc_id that several texts share stands for all of them, so they form one group.
+    links = similar_links(docs, classes.select(F.col("first_id").alias("doc_id"), "sketch"))
     groups = component_of(links).withColumnRenamed("node", "first_id")
     # Only sets with copies or links have anything to tell their documents.
     told = classes.join(groups, "first_id", "left").filter("copies > 1 OR component IS NOT NULL")

@@ -27,14 +27,3 @@ def text_shingles(column: pa.Array, length: int = SHINGLE_WORDS) -> Iterator[np.
                 yield own[np.concatenate([[True], own[1:] != own[:-1]])]
             else:
                 yield run_hashes(words.hashes[a:b], b - a) if b > a else np.zeros(0, np.uint64)
-
-
-def shared_count(a: np.ndarray, b: np.ndarray) -> int:
-    """Size of the intersection of two sorted sets."""
-    if len(a) > len(b):
-        a, b = b, a
-    if not len(a):
-        return 0
-    at = np.searchsorted(b, a)
-    at[at == len(b)] = 0
-    return int((b[at] == a).sum())

@@ -9,6 +9,7 @@ given whole texts instead.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,27 +17,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ledgerlens.llm.words import Words, split_words, text_slices
+from ledgerlens.llm.words import Words, concatenated_ranges, split_words, text_slices
 
-# Words whose ids a worker keeps (about 40 bytes each); when full it starts afresh.
-MEMO_WORDS = 1_000_000
-SLICE_BYTES = 4 << 20
+# Words whose ids a worker keeps (about 80 bytes each); when full it starts afresh.
+MEMO_WORDS = 1_500_000
+SLICE_BYTES = 1 << 20
 
 _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 # Bytes that end a letter or digit: ASCII ones, and the second byte of U+00C0 to U+00FF.
 _ALNUM = np.zeros(256, dtype=bool)
 _ALNUM[[c for c in range(128) if chr(c).isalnum()]] = True
+_CASED = np.zeros(256, dtype=bool)
+_CASED[[0xCC, 0xCD, ord("<")]] = True
+_PLAIN = re.compile("[A-Za-z\u00e0-\u00f6\u00f8-\u00ff]+")
 _PROBES = ["Ab, c", "a  b\n", "It's, fine!! 10.5%", "x (y) z"]
 
 
-def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indices starts[0] .. starts[0] + lengths[0] - 1, starts[1] .. and so on."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
-
-
 def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words cut before their final punctuation: starts, ends, first piece of each text.
 
@@ -66,8 +63,28 @@ def _pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return all_starts, all_ends, words.first + more[words.first]
 
 
+def binary_column(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose values lie one after another in `data`, cut at byte `bounds`."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def joined_values(column: pa.Array, dtype: str) -> tuple[np.ndarray, np.ndarray]:
+    """The values of a binary column as one array, and where each begins in it."""
+    width = np.dtype(dtype).itemsize
+    bounds = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    if not len(bounds) or bounds[-1] == bounds[0]:
+        return np.zeros(0, dtype), np.zeros(len(column) + 1, np.int64)
+    data = np.frombuffer(column.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(dtype)
+    return data, (bounds - bounds[0]).astype(np.int64) // width
+
+
 class WordEncoder:
-    """Encodes texts with one tokenizer file and remembers words' ids."""
+    """Encodes texts with one tokenizer file and remembers words' ids.
+
+    Known words are found in an open-addressing table over their hashes, probed for
+    all words of a slice at once.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -75,59 +92,109 @@ class WordEncoder:
         self.by_word = all(
             self._encode([text])[0] == [i for ids in self._encode(text.split()) for i in ids] for text in _PROBES
         )
+        self.folds_case = self._encode(["Ab CD"]) == self._encode(["ab cd"])
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._forget()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words and how many each has.
+
+        Where the vocabulary marks the ends of words, plain words are encoded many at
+        a time, which spares most of the cost of a call.
+        """
+        plain = np.fromiter((_PLAIN.fullmatch(w) is not None for w in words), bool, len(words))
+        count = np.zeros(len(words), np.int64)
+        parts = []
+        if self.ends_word.any() and plain.any():
+            chosen = [words[i] for i in np.flatnonzero(plain)]
+            lines = [" ".join(chosen[i : i + 256]) for i in range(0, len(chosen), 256)]
+            flat = np.concatenate([np.array(ids, np.uint32) for ids in self._encode(lines)])
+            ends = np.flatnonzero(self.ends_word[flat]) + 1
+            if len(ends) == len(chosen):
+                count[plain] = np.diff(ends, prepend=0)
+                parts.append((np.flatnonzero(plain), flat))
+            else:
+                plain[:] = False
+        else:
+            plain[:] = False
+        single = np.flatnonzero(~plain)
+        encoded = self._encode([words[i] for i in single])
+        count[single] = [len(ids) for ids in encoded]
+        parts.append((single, np.fromiter((i for ids in encoded for i in ids), np.uint32)))
+        at = np.cumsum(count) - count
+        out = np.empty(int(count.sum()), np.uint32)
+        for own, flat in parts:
+            out[concatenated_ranges(at[own], count[own])] = flat
+        return out, count
+
     def _forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.at = np.zeros(0, np.int64)
-        self.count = np.zeros(0, np.int64)
+        self.size = 0
+        self.known = np.zeros(2 * MEMO_WORDS, np.uint64)
+        self.at = np.zeros(2 * MEMO_WORDS, np.int32)
+        self.count = np.zeros(2 * MEMO_WORDS, np.int32)
         self.ids = np.zeros(0, np.uint32)
-
-    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        if len(self.known) > MEMO_WORDS:
-            self._forget()
+        self.table = np.full(8 * MEMO_WORDS, -1, np.int32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add new distinct words."""
+        ids, count = self._encode_words(words)
+        slots = np.arange(self.size, self.size + len(words), dtype=np.int32)
+        self.known[slots], self.count[slots] = hashes, count
+        self.ids = np.concatenate([self.ids, ids])
+        self.at[slots] = len(self.ids) - len(ids) + np.cumsum(count) - count
+        self.size += len(words)
+        place = hashes % np.uint64(len(self.table))
+        while len(slots):
+            free = self.table[place] < 0
+            self.table[place[free]] = slots[free]
+            left = self.table[place] != slots
+            slots, place = slots[left], (place[left] + np.uint64(1)) % np.uint64(len(self.table))
+
+    def _find(self, hashes: np.ndarray) -> np.ndarray:
+        """Slot of each word, -1 for unknown ones."""
+        place = hashes % np.uint64(len(self.table))
+        slots = self.table[place]
+        wrong = np.flatnonzero((slots >= 0) & (self.known[slots] != hashes))
+        while len(wrong):
+            place[wrong] = (place[wrong] + np.uint64(1)) % np.uint64(len(self.table))
+            slots[wrong] = self.table[place[wrong]]
+            wrong = wrong[(slots[wrong] >= 0) & (self.known[slots[wrong]] != hashes[wrong])]
+        return slots
+
+    def _encode_whole(self, buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = [buffer[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         encoded = self._encode(texts)
-        count = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(count.sum()))
-        at = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, flat])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.at = np.concatenate([self.at, at])[order]
-        self.count = np.concatenate([self.count, count])[order]
+        bounds = np.concatenate([[0], np.cumsum([len(x) for x in encoded], dtype=np.int64)])
+        return np.fromiter((i for x in encoded for i in x), np.uint32, int(bounds[-1])), bounds
 
     def encode(self, buffer: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts buffer[offsets[t]:offsets[t + 1]], and where each text's begin."""
         if not self.by_word:
-            texts = [buffer[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            encoded = self._encode(texts)
-            bounds = np.concatenate([[0], np.cumsum([len(x) for x in encoded], dtype=np.int64)])
-            return np.fromiter((i for x in encoded for i in x), np.uint32, int(bounds[-1])), bounds
-        words = split_words(buffer, offsets, lower=False)
+            return self._encode_whole(buffer, offsets)
+        # Case matters beside combining marks (lead bytes CC and CD) and in special tokens.
+        lower = self.folds_case and not _CASED[buffer].any()
+        words = split_words(buffer, offsets, lower)
         starts, ends, first = _pieces(words)
-        distinct, example, piece = np.unique(
-            words.hash_ranges(starts, ends), return_index=True, return_inverse=True
-        )
-        new = ~self._knows(distinct)
-        if new.any():
-            self._learn(distinct[new], [buffer[starts[i] : ends[i]].tobytes().decode() for i in example[new]])
-            if not self._knows(distinct).all():  # the memory was full and started afresh
-                lost = ~self._knows(distinct)
-                self._learn(distinct[lost], [buffer[starts[i] : ends[i]].tobytes().decode() for i in example[lost]])
-        slot = np.searchsorted(self.known, distinct)
-        lengths = self.count[slot][piece]
+        hashes = words.hash_ranges(starts, ends)
+        if self.size > MEMO_WORDS:
+            self._forget()
+        slots = self._find(hashes)
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            distinct, example = np.unique(hashes[new], return_index=True)
+            if len(distinct) > MEMO_WORDS:  # one enormous text
+                return self._encode_whole(buffer, offsets)
+            spans = zip(starts[new[example]], ends[new[example]], strict=True)
+            self._learn(distinct, [buffer[a:b].tobytes().decode() for a, b in spans])
+            slots[new] = self._find(hashes[new])
+        lengths = self.count[slots]
         bounds = np.concatenate([[0], np.cumsum(lengths)])[first]
-        return self.ids[concatenated_ranges(self.at[slot][piece], lengths)], bounds
-
-    def _knows(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.known):
-            return np.zeros(len(hashes), dtype=bool)
-        slot = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return self.known[slot] == hashes
+        return self.ids[concatenated_ranges(self.at[slots], lengths)], bounds
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -154,9 +221,7 @@ def token_ids(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                 ids, bounds = encoder.encode(buffer, offsets)
                 ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 ends = (bounds + np.arange(hi - lo + 1)) * 4
-                column = pa.Array.from_buffers(
-                    pa.binary(), hi - lo, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)]
-                )
+                column = binary_column(ids, ends)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), column], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")

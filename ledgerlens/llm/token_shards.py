@@ -7,8 +7,8 @@ lie apart from the data, so a reader finds every rank of a shard with one table
 lookup and one running sum, without a loop over ids.
 
 A shard file holds, little-endian: the magic bytes, the numbers of documents,
-ranks and data bytes (8 bytes each), the doc_ids and the number of ids of each
-document (8 bytes each), the control bytes and the data bytes. `vocabulary.bin`
+control bytes and data bytes (8 bytes each), the doc_ids and the number of ids of
+each document (8 bytes each), the control bytes and the data bytes. `vocabulary.bin`
 beside the shards lists the ids in order of rank (4 bytes each).
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.files import complete_file, open_input
-from ledgerlens.llm.token_ids import concatenated_ranges, token_ids
+from ledgerlens.llm.token_ids import binary_column, joined_values, token_ids
 from ledgerlens.sources.storage import new_work_dir
 from ledgerlens.sources.tables import table_path
 
@@ -37,20 +37,34 @@ SHARD_IDS = 8_000_000
 _LENGTHS = np.array([[(c >> (2 * k) & 3) + 1 for k in range(4)] for c in range(256)], dtype=np.uint8)
 
 
-def pack_ranks(ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Control bytes and data bytes of unsigned 32-bit numbers."""
-    ranks = ranks.astype(np.uint32)
-    extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    codes = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
-    codes[: len(ranks)] = extra
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4) <= extra[:, None]
-    return control, ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[used]
+def pack_ranks(ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Control and data bytes of documents' ranks, ranks[bounds[d]:bounds[d + 1]] being those of document d.
 
+    Every document begins with a control byte of its own. Also returns where the
+    documents' control bytes and data bytes begin.
+    """
+    sizes = np.diff(bounds)
+    control_bounds = np.concatenate([[0], np.cumsum((sizes + 3) // 4)])
+    extra = (ranks > 0xFF).astype(np.uint8)
+    wide = np.flatnonzero(ranks > 0xFFFF)
+    extra[wide] = 2 + (ranks[wide] > 0xFFFFFF)
+    codes = np.zeros((control_bounds[-1], 4), dtype=np.uint8)
+    codes.reshape(-1)[np.arange(len(ranks)) + np.repeat(control_bounds[:-1] * 4 - bounds[:-1], sizes)] = extra
+    control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
+    at = np.concatenate([[0], np.cumsum(extra + np.int64(1))])
+    data = np.empty(at[-1], np.uint8)
+    data[at[:-1]] = ranks & 0xFF
+    for k in (1, 2, 3):
+        more = np.flatnonzero(extra >= k)
+        data[at[more] + k] = ranks[more] >> (8 * k) & 0xFF
+    return control, data, control_bounds, at[bounds]
 
-def unpack_ranks(control: np.ndarray, data: np.ndarray, count: int) -> np.ndarray:
-    """The numbers that pack_ranks was given."""
-    lengths = _LENGTHS[control].reshape(-1)[:count]
+
+def unpack_ranks(control: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranks that pack_ranks was given, for documents of these sizes."""
+    padded = (sizes + 3) // 4 * 4
+    real = np.arange(sizes.sum()) + np.repeat(np.cumsum(padded) - padded - np.cumsum(sizes) + sizes, sizes)
+    lengths = _LENGTHS[control].reshape(-1)[real]
     at = np.cumsum(lengths, dtype=np.int64) - lengths
     out = data[at].astype(np.uint32)
     for k in (1, 2, 3):
@@ -65,11 +79,9 @@ def id_counts(ids: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for value in batch.column(0):
-                seen = np.bincount(np.frombuffer(value.as_buffer(), "<u4"))
-                if len(seen) > len(total):
-                    total = np.concatenate([total, np.zeros(len(seen) - len(total), np.int64)])
-                total[: len(seen)] += seen
+            seen = np.bincount(joined_values(batch.column(0), "<u4")[0], minlength=len(total))
+            seen[: len(total)] += total
+            total = seen
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -79,8 +91,9 @@ def id_counts(ids: DataFrame) -> DataFrame:
 def write_shards(ids: DataFrame, folder: str, shard_ids: int = SHARD_IDS) -> DataFrame:
     """Write `ids` (doc_id, ids) in ascending doc_id order; one row per shard file.
 
-    `ids` is read three times and should be a written table. Only one count per
-    vocabulary entry comes to the driver. Returns shard, path, docs, ids.
+    `ids` is read three times and should be a written table. Only a count per
+    vocabulary entry and a doc_id per shard come to the driver. Returns first_doc,
+    path, docs, ids.
     """
     spark = ids.sparkSession
     counts = sorted((-row["n"], row["id"]) for row in id_counts(ids).collect())
@@ -89,51 +102,39 @@ def write_shards(ids: DataFrame, folder: str, shard_ids: int = SHARD_IDS) -> Dat
         out.write(vocabulary.tobytes())
     rank_of = np.zeros(int(vocabulary.max()) + 1 if len(vocabulary) else 1, dtype=np.uint32)
     rank_of[vocabulary] = np.arange(len(vocabulary), dtype=np.uint32)
-    shared = spark.sparkContext.broadcast(rank_of)
-    total = -sum(n for n, _ in counts)
+    shards = max(math.ceil(-sum(n for n, _ in counts) / shard_ids), 1)
+    cuts = ids.approxQuantile("doc_id", [k / shards for k in range(1, shards)], 1 / (8 * shards)) if shards > 1 else []
+    shared = spark.sparkContext.broadcast((rank_of, np.array(sorted(set(cuts)), np.int64)))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank_of, cuts = shared.value
         for batch in batches:
-            sizes, control, data = [], [], []
-            for value in batch.column(1):
-                ranks = shared.value[np.frombuffer(value.as_buffer(), "<u4")]
-                codes, payload = pack_ranks(ranks)
-                sizes.append(len(ranks))
-                control.append(codes.tobytes())
-                data.append(payload.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(control, pa.binary()), pa.array(data, pa.binary())],
-                ["doc_id", "n", "control", "data"],
-            )
+            for lo in range(0, batch.num_rows, 1000):
+                part = batch.slice(lo, 1000)
+                values, bounds = joined_values(part.column(1), "<u4")
+                control, data, control_bounds, data_bounds = pack_ranks(rank_of[values], bounds)
+                shard = np.searchsorted(cuts, part.column(0).to_numpy(), side="left").astype(np.int32)
+                columns = [part.column(0), pa.array(shard), pa.array(np.diff(bounds))]
+                columns += [binary_column(control, control_bounds), binary_column(data, data_bounds)]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shard", "n", "control", "data"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
         if not rows:
             return
-        table = pa.Table.from_batches(rows)
-        sizes = table["n"].to_numpy()
-        lengths = [
-            _LENGTHS[np.frombuffer(c.as_buffer(), np.uint8)].reshape(-1)[:n]
-            for c, n in zip(table["control"], sizes, strict=True)
-        ]
-        codes = np.zeros(-(-int(sizes.sum()) // 4) * 4, dtype=np.uint8)
-        codes[: int(sizes.sum())] = np.concatenate(lengths) - 1
-        control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-        data = b"".join(v.as_py() for v in table["data"])
-        doc_ids = table["doc_id"].to_numpy().astype("<i8")
+        doc_ids, sizes = (np.concatenate([b.column(k).to_numpy() for b in rows]).astype("<i8") for k in (0, 1))
+        control, data = ([joined_values(b.column(k), "u1")[0] for b in rows] for k in (2, 3))
         path = f"{folder}/ids-{int(doc_ids[0]):020d}.bin"
         with complete_file(path) as out:
-            out.write(MAGIC + np.array([len(doc_ids), sizes.sum(), len(data)], "<i8").tobytes())
-            out.write(doc_ids.tobytes() + sizes.astype("<i8").tobytes())
-            out.write(control.tobytes())
-            out.write(data)
-        yield pa.RecordBatch.from_pylist(
-            [{"first_doc": int(doc_ids[0]), "path": path, "docs": len(doc_ids), "ids": int(sizes.sum())}],
-            pa.schema([("first_doc", pa.int64()), ("path", pa.string()), ("docs", pa.int64()), ("ids", pa.int64())]),
-        )
-
-    packed = ids.select("doc_id", "ids").mapInArrow(pack, "doc_id long, n long, control binary, data binary")
-    dealt = packed.repartitionByRange(max(math.ceil(total / shard_ids), 1), "doc_id").sortWithinPartitions("doc_id")
+            out.write(MAGIC + np.array([len(doc_ids), sum(map(len, control)), sum(map(len, data))], "<i8").tobytes())
+            out.write(doc_ids.tobytes() + sizes.tobytes())
+            for block in control + data:
+                out.write(block.tobytes())
+        columns = [[int(doc_ids[0])], [path], [len(doc_ids)], [int(sizes.sum())]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first_doc", "path", "docs", "ids"])
+
+    packed = ids.select("doc_id", "ids").mapInArrow(pack, "doc_id long, shard int, n long, control binary, data binary")
+    dealt = packed.repartitionById(shards, "shard").sortWithinPartitions("doc_id").drop("shard")
     return dealt.mapInArrow(write, "first_doc long, path string, docs long, ids long")
 
 
@@ -149,38 +150,27 @@ def read_shards(shards: DataFrame, folder: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if vocabulary is None:
-                    with open_input(f"{folder}/vocabulary.bin") as file:
-                        vocabulary = np.frombuffer(file.read(), "<u4")
-                with open_input(row["path"]) as file:
-                    content = file.read()
-                if content[:8] != MAGIC:
-                    raise ValueError(f"{row['path']} is not a token shard")
-                docs, count, size = np.frombuffer(content, "<i8", 3, 8)
-                doc_ids = np.frombuffer(content, "<i8", docs, 32)
-                sizes = np.frombuffer(content, "<i8", docs, 32 + 8 * docs)
-                control = np.frombuffer(content, np.uint8, -(-count // 4), 32 + 16 * docs)
-                data = np.frombuffer(content, np.uint8, size, 32 + 16 * docs + len(control))
-                ids = vocabulary[unpack_ranks(control, data, count)]
-                ends = np.cumsum(sizes)
-                for lo in range(0, docs, 1000):
-                    hi = min(lo + 1000, docs)
-                    first = int(ends[lo] - sizes[lo])
-                    bounds = (np.concatenate([[first], ends[lo:hi]]) - first) * 4
-                    values = pa.Array.from_buffers(
-                        pa.binary(), hi - lo,
-                        [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids[first : ends[hi - 1]])],
-                    )
-                    starts = row["start"] + ends[lo:hi] - sizes[lo:hi]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids[lo:hi]), pa.array(starts), pa.array(sizes[lo:hi]), values],
-                        ["doc_id", "start", "n_tokens", "ids"],
-                    )
-
-    one_each = placed.repartition("path")
-    return one_each.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            if vocabulary is None:
+                with open_input(f"{folder}/vocabulary.bin") as file:
+                    vocabulary = np.frombuffer(file.read(), "<u4")
+            with open_input(row["path"]) as file:
+                content = file.read()
+            if content[:8] != MAGIC:
+                raise ValueError(f"{row['path']} is not a token shard")
+            docs, codes, size = np.frombuffer(content, "<i8", 3, 8)
+            doc_ids, sizes = np.frombuffer(content, "<i8", 2 * docs, 32).reshape(2, docs)
+            control = np.frombuffer(content, np.uint8, codes, 32 + 16 * docs)
+            data = np.frombuffer(content, np.uint8, size, 32 + 16 * docs + codes)
+            ids = vocabulary[unpack_ranks(control, data, sizes)]
+            bounds = np.concatenate([[0], np.cumsum(sizes)])
+            for lo in range(0, docs, 1000):
+                own = bounds[lo : lo + 1001]
+                columns = [pa.array(doc_ids[lo : lo + 1000]), pa.array(row["start"] + own[:-1]), pa.array(np.diff(own))]
+                columns.append(binary_column(ids[own[0] : own[-1]], (own - own[0]) * 4))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
+
+    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def write_corpus(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:

@@ -15,6 +15,7 @@ FILES = os.environ["TOKENIZER_DIR"]
 TEXTS = [
     None, "", "   \n", "Hello, world!! It's the dog's.", "a<|endoftext|>b <|startoftext|>", "é, è. n\u0303? H\u0331, x",
     "no\u00a0break\u2003space,", "100% %%% --- ...", "it's' don't, ''s", "WORD!! Word. word&&&", "x" * 5000, "tab\tand\x0bfeed\x0c.",
+    "<|ENDOFTEXT|> Plain", "\u0130stanbul I\u0307 K\u0307 Y\u030a T\u0308",
     "don't 'll 're", "ß… 漢字, 漢字。", "a" * 3 + " " * 70000 + "b", "×, ÷. ¿qué?",
 ]
 
@@ -31,9 +32,10 @@ def test_ids_equal_the_whole_text_encoding(spark, name):
 def test_ranks_of_every_width_survive():
     ranks = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], np.uint32)
     for n in range(len(ranks) + 1):
-        control, data = token_shards.pack_ranks(ranks[:n])
-        assert len(control) == -(-n // 4)
-        assert (token_shards.unpack_ranks(control, data, n) == ranks[:n]).all()
+        for cut in range(n + 1):
+            control, data, starts, _ = token_shards.pack_ranks(ranks[:n], np.array([0, cut, cut, n]))
+            assert list(starts) == [0, -(-cut // 4), -(-cut // 4), len(control)]
+            assert (token_shards.unpack_ranks(control, data, np.array([cut, 0, n - cut])) == ranks[:n]).all()
 
 
 def test_shards_follow_doc_id_order_and_repeat_ids_stay(spark, out_dir):
