@@ -268,6 +268,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def first_of_groups(docs: DataFrame) -> DataFrame:
+    """The documents that near_duplicates keeps, with all their columns; copies of a kept row stay too."""
+    copies = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents of a folder."""
     return near_duplicates(spark.read.parquet(table_path(folder, "documents")))

@@ -29,6 +29,7 @@ from ledgerlens.sources.storage import new_work_dir
 from ledgerlens.sources.tables import table_path
 
 MAGIC = b"RANKIDS1"
+TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 # Ids a shard should hold; a task keeps about 20 bytes for each.
 SHARD_IDS = 8_000_000
@@ -195,7 +196,7 @@ def digests(encoded: DataFrame) -> DataFrame:
 
 def run_token_shards(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
     """Write the documents of a folder as token shards, read them back and sum them up per document."""
-    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     out = new_work_dir(spark, "token-shards")
     shards = write_corpus(spark.read.parquet(table_path(folder, "documents")), out, tokenizer_path)
     return digests(read_shards(shards, out))

@@ -21,6 +21,8 @@ SLICE_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_BREAK = np.zeros(256, dtype=bool)
+_BREAK[[c for c in range(128) if not chr(c).isalnum()]] = True
 _LOWER = np.arange(256)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(20240229)).integers(1, 2**64, 256, dtype=np.uint64)
@@ -69,11 +71,14 @@ class Words:
         return self.buffer[self.starts[i] : self.ends[i]].tobytes()
 
 
-def split_words(buffer: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """Words of the texts buffer[offsets[t]:offsets[t + 1]]; `lower` folds A-Z into a-z."""
+def split_words(buffer: np.ndarray, offsets: np.ndarray, lower: bool = True, punctuation: bool = True) -> Words:
+    """Words of the texts buffer[offsets[t]:offsets[t + 1]]; `lower` folds A-Z into a-z.
+
+    Without `punctuation`, every ASCII character but letters and digits separates words.
+    """
     n = len(buffer)
     inside = np.zeros(n + 2, dtype=bool)
-    inside[1:-1] = ~_SPACE[buffer]
+    inside[1:-1] = ~(_SPACE if punctuation else _BREAK)[buffer]
     # A word starts where the byte before is white space or belongs to another text.
     starts_here = inside[1:-1] & ~inside[:-2]
     ends_after = inside[1:-1] & ~inside[2:]
