@@ -3,8 +3,8 @@
 Keys are case-sensitive top-level JSON keys. Every field is read as text first:
 Spark's JSON reader then accepts both quoted and bare numbers (bare integers wider
 than 64 bits keep their digits), and JSON booleans become 'true'/'false'. A text
-that is not a JSON object lands in the corrupt-record field, which is how
-unparseable payloads are told apart from missing keys.
+that is not exactly one JSON object gives a NULL struct, which is how unparseable
+payloads are told apart from missing keys.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_FIELD = "_corrupt_record"
-
 # Keys of a Trade event payload, as they are spelled in the payload.
 TRADE_KEYS = [
     "trader",
@@ -27,17 +25,24 @@ TRADE_KEYS = [
     "supply",
 ]
 
-TRADE_PAYLOAD = T.StructType(
-    [T.StructField(k, T.StringType()) for k in TRADE_KEYS] + [T.StructField(CORRUPT_FIELD, T.StringType())]
-)
+TRADE_PAYLOAD = T.StructType([T.StructField(k, T.StringType()) for k in TRADE_KEYS])
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def parse_trade_payload(payload: Column | str) -> Column:
-    """Parse payload text into a struct of text fields plus the corrupt-record field."""
+    """Parse payload text into a struct of text fields; NULL unless the text is one JSON object.
+
+    The reader stops at the end of the first value and takes blank text for an
+    empty record. Read as the content of an array, blank text has no element, and
+    anything after the object breaks the array or adds an element.
+    """
     col = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(col, TRADE_PAYLOAD, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    values = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(TRADE_PAYLOAD), _STRICT)
+    single = F.get(F.filter(F.array(values), lambda found: F.size(found) == 1), F.lit(0))
+    return F.get(single, F.lit(0))
 
 
 def exact_integer(text: Column) -> Column:
@@ -52,13 +57,13 @@ def json_flag(text: Column) -> Column:
 
 def payload_is_object(parsed: Column, payload: Column) -> Column:
     """True for a JSON object, false for other text, NULL for a NULL payload."""
-    return F.when(payload.isNotNull(), parsed[CORRUPT_FIELD].isNull())
+    return F.when(payload.isNotNull(), parsed.isNotNull())
 
 
 def trade_fields(parsed: Column, fields: list[str] | None = None) -> dict[str, Column]:
     """Typed trade columns from a parsed payload struct, by output name.
 
-    Invalid JSON gives NULL fields because the struct's fields are all NULL then.
+    Invalid JSON gives NULL fields because the struct is NULL then.
     """
 
     def amount(key: str) -> Column:

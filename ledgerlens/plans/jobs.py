@@ -86,7 +86,7 @@ def run_trade_events(spark: SparkSession, folder: str, params: ReportParams = DE
     p = params.resolved(ledger)
     events = trades.trade_events(ledger.logs, p.address)
     table, _, _ = publish_trade_events(events, new_work_dir(spark, "trade_events"))
-    return spark.read.parquet(table).select(*events.columns)
+    return spark.read.schema(events.schema).parquet(table).select(*events.columns)
 
 
 # ---- report sink ------------------------------------------------------------------

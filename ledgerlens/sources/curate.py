@@ -7,8 +7,10 @@ since the last successful run, restartable after a stop at any point.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections import Counter
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,105 +40,94 @@ def curate_table(spark: SparkSession, source_path: str, table: str, target_path:
 def _new_arrivals(raw: DataFrame, last: Commit | None) -> DataFrame:
     if last is None or last.mark is None:
         return raw
-    return raw.filter(F.col("inserted_timestamp") > F.lit(last.mark))
+    return raw.filter(F.col("inserted_timestamp") > F.timestamp_micros(F.lit(last.mark)))
 
 
-def _mark_of(batch: DataFrame, last: Commit | None):
-    row = batch.agg(F.max("inserted_timestamp").alias("m")).first()
-    new_mark = row["m"] if row is not None else None
-    if new_mark is None:
-        return last.mark if last is not None else None
-    return new_mark
+def _mark_of(batch: DataFrame) -> int | None:
+    """The latest arrival in whole microseconds, which no time zone or file format can change."""
+    return batch.agg(F.max(F.unix_micros("inserted_timestamp"))).first()[0]
 
 
+# Date under which a row is stored: the folder's name, and a column of its files.
 PART = "part_date"
+STORED_UNDER = "stored_under"
+# Folders of one date after which a run joins them into one.
+MAX_FOLDERS = 16
 
 
-def _data_dir(table_dir: str) -> str:
-    return f"{table_dir}/data"
+def _date_of(path: str) -> str:
+    return path.rsplit(f"{PART}=", 1)[1]
 
 
-def _read_current(spark: SparkSession, table_dir: str, table: str) -> DataFrame | None:
-    """The curated rows with their partition date, or None before the first write."""
-    schema = T.StructType(SCHEMAS[table].fields + [T.StructField(PART, T.DateType())])
-    try:
-        return spark.read.schema(schema).parquet(_data_dir(table_dir))
-    except AnalysisException:
-        return None
+def _read_folders(spark: SparkSession, paths: list[str], table: str) -> DataFrame:
+    schema = T.StructType([*SCHEMAS[table].fields, T.StructField(STORED_UNDER, T.DateType())])
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def read_merged(spark: SparkSession, table_dir: str, table: str) -> DataFrame:
-    """The incrementally merged table, with the raw table's columns."""
-    current = _read_current(spark, table_dir, table)
-    if current is None:
-        return spark.createDataFrame([], SCHEMAS[table])
-    return current.select(*SCHEMAS[table].fieldNames())
-
-
-def _balanced(df: DataFrame) -> DataFrame:
-    """Group rows by partition date before a partitioned write.
-
-    The rebalance hint lets adaptive execution split a date holding many rows
-    across several tasks and merge small dates, so each date gets a few files
-    of similar size instead of one file per task and date.
-    """
-    return df.hint("rebalance", PART)
+    """The incrementally merged table as of the last finished run, with the raw table's columns."""
+    last = latest_commit(spark, table_dir)
+    return _read_folders(spark, last.paths if last else [], table).select(*SCHEMAS[table].fieldNames())
 
 
-def _dates(df: DataFrame) -> list:
-    """Distinct partition dates of a batch: at most one per day of history."""
-    return sorted(r[0] for r in df.select(PART).distinct().collect())
+def _dates(df: DataFrame, column: str | Column) -> list[str]:
+    """Distinct dates of a batch: at most one per day of history."""
+    column = F.col(column) if isinstance(column, str) else column
+    return [r[0] for r in df.select(column.cast("string")).distinct().collect()]
 
 
 def merge_new_arrivals(spark: SparkSession, raw: DataFrame, table: str, table_dir: str) -> DataFrame:
     """One run of the incremental merge of a raw table into its curated table.
 
-    The curated rows live under table_dir/data, partitioned by a date, so a run
-    reads and writes only the partitions its batch touches:
-
-    * traces and logs: rows whose identifier is not yet present are appended.
-      Repeats are exact copies with the same block time, so only the
-      partitions of the batch's own block dates are checked for known ids.
-    * transactions: upsert by tx_hash, the latest delivery winning. A
-      transaction stays in the partition of the first block date it was
-      stored under, even if a later delivery names another block, so no
-      partition ever loses a row. The partitions holding the batch's
-      transactions (found by reading two columns) and the new ones are
-      recomputed and replaced through dynamic partition overwrite.
-
-    The arrival mark is appended to the commit log after the data is written.
-    A stop before that makes the next run redo the batch, which changes nothing:
-    known ids are not appended twice and the upsert is idempotent.
+    Every run writes into a folder of its own, with a subfolder per date, and the
+    commit record lists the folders that make up the table. Nothing is replaced in
+    place: until the record is written, readers see the table as it was, and a run
+    that stopped half way is simply done again.
+
+    * traces and logs: rows whose identifier is not yet present are added. Repeats
+      are exact copies with the same block time, so only the batch's own block
+      dates are checked for known ids.
+    * transactions: upsert by tx_hash, the latest delivery winning. A transaction
+      stays under the first date it was stored under, even if a later delivery
+      names another block. The dates holding the batch's transactions (found by
+      reading two columns) are written anew, and their old folders leave the record.
     """
-    key = KEYS[table]
-    schema = SCHEMAS[table]
+    key, schema = KEYS[table], SCHEMAS[table]
     last = latest_commit(spark, table_dir)
-    version = (last.version if last is not None else 0) + 1
     arrivals = _new_arrivals(raw.select(*schema.fieldNames()), last)
-    mark = _mark_of(arrivals, last)
-    if last is not None and mark == last.mark:
+    mark = _mark_of(arrivals)
+    if mark is None and last is not None:
         return read_merged(spark, table_dir, table)
     # The batch is fixed to the rows up to the new mark, even if more arrive meanwhile.
-    batch = arrivals if mark is None else arrivals.filter(F.col("inserted_timestamp") <= F.lit(mark))
-    current = _read_current(spark, table_dir, table)
+    batch = arrivals if mark is None else arrivals.filter(F.col("inserted_timestamp") <= F.timestamp_micros(F.lit(mark)))
+    paths = last.paths if last is not None else []
+    current = _read_folders(spark, paths, table)
+    day = utc_day("block_timestamp")
     if table == "chain_txs":
-        latest = latest_deliveries(batch)
-        placed = latest.withColumn(PART, utc_day("block_timestamp"))
-        if current is not None:
-            homes = current.select(key, F.col(PART).alias("home")).join(latest.select(key), key, "left_semi")
-            placed = placed.join(homes, key, "left").withColumn(
-                PART, F.coalesce(F.col("home"), F.col(PART))
-            ).drop("home")
-            touched = _dates(placed)
-            placed = latest_deliveries(current.filter(F.col(PART).isin(touched)).unionByName(placed))
-        _balanced(placed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            PART
-        ).parquet(_data_dir(table_dir))
+        placed = latest_deliveries(batch).withColumn(STORED_UNDER, day)
+        if paths:
+            homes = current.select(key, F.col(STORED_UNDER).alias("home")).join(batch.select(key), key, "left_semi")
+            placed = placed.join(homes, key, "left")
+            placed = placed.withColumn(STORED_UNDER, F.coalesce("home", STORED_UNDER)).drop("home")
+        replaced = set(_dates(placed, STORED_UNDER)) if paths else set()
+        again = _read_folders(spark, [p for p in paths if _date_of(p) in replaced], table)
+        placed = latest_deliveries(again.unionByName(placed))
     else:
-        fresh = distinct_by_id(batch, key).withColumn(PART, utc_day("block_timestamp"))
-        if current is not None:
-            known = current.filter(F.col(PART).isin(_dates(fresh))).select(key)
-            fresh = fresh.join(known, key, "left_anti")
-        _balanced(fresh).write.mode("append").partitionBy(PART).parquet(_data_dir(table_dir))
-    commit(spark, table_dir, version, [_data_dir(table_dir)], mark)
+        touched = set(_dates(batch, day)) if paths else set()
+        placed = distinct_by_id(batch, key).withColumn(STORED_UNDER, day)
+        own = [p for p in paths if _date_of(p) in touched]
+        placed = placed.join(_read_folders(spark, own, table).select(key), key, "left_anti")
+        folders = Counter(map(_date_of, own))
+        replaced = {d for d, n in folders.items() if n >= MAX_FOLDERS}
+        placed = placed.unionByName(_read_folders(spark, [p for p in own if _date_of(p) in replaced], table))
+    folder = f"{table_dir}/data/{uuid.uuid4().hex}"
+    # The rebalance hint gives each date a few files of similar size.
+    dated = placed.withColumn(PART, F.col(STORED_UNDER)).hint("rebalance", PART)
+    dated.write.partitionBy(PART).parquet(folder)
+    written = spark.read.schema(T.StructType([T.StructField(PART, T.StringType())])).parquet(folder)
+    kept = [p for p in paths if _date_of(p) not in replaced]
+    added = [f"{folder}/{PART}={d}" for d in sorted(_dates(written, PART))]
+    commit(spark, table_dir, (last.version if last is not None else 0) + 1, kept + added, mark)
     return read_merged(spark, table_dir, table)

@@ -28,7 +28,7 @@ _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("paths", T.ArrayType(T.StringType())),
-        T.StructField("mark", T.TimestampType()),
+        T.StructField("mark", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
@@ -65,7 +65,8 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 class Commit:
     version: int
     paths: list[str]
-    mark: datetime | None
+    # Arrival time up to which rows are in the table, in microseconds since 1970 (UTC).
+    mark: int | None
 
 
 def latest_commit(spark: SparkSession, table_dir: str) -> Commit | None:
@@ -83,7 +84,7 @@ def latest_commit(spark: SparkSession, table_dir: str) -> Commit | None:
     return Commit(int(row["version"]), list(row["paths"]), row["mark"])
 
 
-def commit(spark: SparkSession, table_dir: str, version: int, paths: list[str], mark: datetime | None) -> None:
+def commit(spark: SparkSession, table_dir: str, version: int, paths: list[str], mark: int | None) -> None:
     """Make a version visible by appending its commit record (after its data is written)."""
     record = spark.createDataFrame(
         [(version, paths, mark, datetime.now())], _COMMIT_SCHEMA

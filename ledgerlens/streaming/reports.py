@@ -3,8 +3,9 @@
 Rows arrive in arrival order (inserted_timestamp) and may belong to a block days
 in the past. Each stream
 
-1. drops repeated deliveries with state bounded by a watermark on arrival time
-   (repeats of a trace or log are exact copies, so they share it);
+1. drops repeated deliveries by identifier. Files may be read in any order and a
+   backfill may be months old, so identifiers are remembered for good; the
+   RocksDB state store keeps them on disk;
 2. keeps exact per-bucket sums in a streaming aggregation whose state has one
    row per day or hour, so a late row restates its bucket;
 3. in each micro-batch, turns the complete bucket table into the report
@@ -40,10 +41,6 @@ from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.storage import commit, new_work_dir, read_committed, version_folder
 from ledgerlens.sources.tables import Ledger, normalize_address, table_path
 
-DEDUP_DELAY = "1 day"
-
-
-
 def _schema(first: tuple[str, T.DataType], *rest: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in (first, *rest)])
 
@@ -94,11 +91,10 @@ NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 def _run(query_df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool = True) -> None:
     """Start one stream into its publisher and wait for it.
 
-    A micro-batch without new rows would only move the dedup watermark on; the
-    complete bucket table would be published again unchanged. Such batches are
-    switched off for this query (a query keeps the settings it was started
-    with), and the caller's session setting is put back right after the start.
-    Expired dedup state is then dropped at the next batch with rows instead.
+    A micro-batch without new rows would only publish the complete bucket table
+    again unchanged. Such batches are switched off for this query (a query keeps
+    the settings it was started with), and the caller's session setting is put
+    back right after the start.
     """
     writer = query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -118,14 +114,13 @@ def _run(query_df: DataFrame, mode: str, sink, checkpoint: str, available_now: b
 # ---- value flows ------------------------------------------------------------------
 
 
-def tvl_buckets(stream: DataFrame, address: str, delay: str = DEDUP_DELAY) -> DataFrame:
+def tvl_buckets(stream: DataFrame, address: str) -> DataFrame:
     """Exact daily inflow and outflow of one address from a stream of value transfers."""
     a = normalize_address(address)
     t = stream.filter(
         (F.col("tx_status") == "SUCCESS") & ((F.col("to_address") == a) | (F.col("from_address") == a))
-    ).select("trace_id", "block_timestamp", "from_address", "to_address", "eth_value", "inserted_timestamp")
-    once = t.withWatermark("inserted_timestamp", delay).dropDuplicatesWithinWatermark(["trace_id"])
-    return once.groupBy(utc_day("block_timestamp").alias("date")).agg(
+    ).select("trace_id", "block_timestamp", "from_address", "to_address", "eth_value")
+    return t.dropDuplicates(["trace_id"]).groupBy(utc_day("block_timestamp").alias("date")).agg(
         conditional_sum(F.col("to_address") == a, F.col("eth_value")).cast(NET_ETH).alias("inflow"),
         conditional_sum(F.col("from_address") == a, F.col("eth_value")).cast(NET_ETH).alias("outflow"),
     )
@@ -151,20 +146,19 @@ def stream_tvl_daily(spark: SparkSession, source: str, address: str, out_dir: st
 # ---- trades -----------------------------------------------------------------------
 
 
-def _contract_log_stream(stream: DataFrame, address: str, since, fields: list[str], delay: str) -> DataFrame:
+def _contract_log_stream(stream: DataFrame, address: str, since, fields: list[str]) -> DataFrame:
     a = normalize_address(address)
     df = stream.filter(F.col("contract_address") == a)
     if since is not None:
         df = df.filter(F.col("block_timestamp") > F.lit(utc_instant(since)))
     parsed = parse_trade_payload(F.col("decoded_log"))
     typed = trade_fields(parsed, fields)
-    df = df.select("log_id", "block_timestamp", "inserted_timestamp", *[c.alias(k) for k, c in typed.items()])
-    return df.withWatermark("inserted_timestamp", delay).dropDuplicatesWithinWatermark(["log_id"])
+    return df.select("log_id", "block_timestamp", *[c.alias(k) for k, c in typed.items()]).dropDuplicates(["log_id"])
 
 
-def trade_stats_buckets(stream: DataFrame, address: str, since, delay: str = DEDUP_DELAY) -> DataFrame:
+def trade_stats_buckets(stream: DataFrame, address: str, since) -> DataFrame:
     """Exact daily counts and wei sums behind the daily trade statistics."""
-    df = _contract_log_stream(stream, address, since, ["is_buy", "eth_amount_wei"], delay)
+    df = _contract_log_stream(stream, address, since, ["is_buy", "eth_amount_wei"])
     amount = F.col("eth_amount_wei")
     buy, sell = F.col("is_buy") == F.lit(True), F.col("is_buy") == F.lit(False)
     return df.groupBy(utc_day("block_timestamp").alias("date")).agg(
@@ -195,9 +189,9 @@ def finish_trade_stats(buckets: DataFrame) -> DataFrame:
     )
 
 
-def volume_fee_buckets(stream: DataFrame, address: str, since, delay: str = DEDUP_DELAY) -> DataFrame:
+def volume_fee_buckets(stream: DataFrame, address: str, since) -> DataFrame:
     """Exact hourly wei volume and fee sums of one contract's logs."""
-    df = _contract_log_stream(stream, address, since, ["eth_amount_wei", "protocol_fee_wei"], delay)
+    df = _contract_log_stream(stream, address, since, ["eth_amount_wei", "protocol_fee_wei"])
     return df.groupBy(utc_hour("block_timestamp").alias("hour")).agg(
         F.sum("eth_amount_wei").alias("volume_wei"), F.sum("protocol_fee_wei").alias("fees_wei")
     )
@@ -258,9 +252,8 @@ def latest_delivery_moves_fn() -> Callable:
     def moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         """Keep the current delivery of one tx_hash; emit the (day, status) group moves.
 
-        State is kept only while the current delivery goes to the contract:
-        deliveries arrive in arrival order, so a transaction whose latest
-        delivery goes elsewhere needs no memory until one comes back.
+        The current delivery is remembered wherever it goes, so an older one
+        that is read later never takes its place.
         """
         old = tuple(state.get) if state.exists else None
         best = old
@@ -273,10 +266,7 @@ def latest_delivery_moves_fn() -> Callable:
             return
         was = (old[3], old[4]) if old is not None and old[2] else None
         now = (best[3], best[4]) if best[2] else None
-        if best[2]:
-            state.update(best)
-        elif state.exists:
-            state.remove()
+        state.update(best)
         if was == now:
             return
         rows = []

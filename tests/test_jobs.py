@@ -239,3 +239,95 @@ def test_call_stream_keeps_any_status_text(spark, out_dir):
     expected = calls.tx_daily_by_status(first.unionByName(later), TRACKED)
     assert_same_rows(final.collect(), final.columns, expected.collect(), expected.columns)
     assert {r["status"] for r in final.collect()} == {"FAIL|reverted", "", "SUCCESS"}
+
+
+@pytest.mark.parametrize("table,stream_fn,batch_fn,with_since", STREAM_CASES,
+                         ids=[c[1].__name__ for c in STREAM_CASES])
+def test_streams_count_rows_that_come_months_late(spark, out_dir, table, stream_fn, batch_fn, with_since):
+    address = DEFAULTS.resolved(Ledger.read(spark, SF001)).address
+    source, work = f"{out_dir}/source", f"{out_dir}/work"
+    args = (address, DEFAULTS.since) if with_since else (address,)
+    slices = _arrival_slices(spark, SF001, table, 3)[::-1]  # the newest arrivals are read first
+    for s in slices[:2]:
+        _append(s, source)
+    stream_fn(spark, source, *args, work, max_files_per_trigger=1)
+    _append(slices[2], source)
+    final = stream_fn(spark, source, *args, work, max_files_per_trigger=1)
+    expected = batch_fn(spark, SF001)
+    assert_same_rows(final.collect(), final.columns, expected.collect(), expected.columns)
+
+
+def test_call_stream_keeps_a_winner_that_goes_elsewhere(spark, out_dir):
+    from tests.rows import OTHER, TRACKED, txs
+
+    # two deliveries with one arrival time; the one with a receipt wins, whichever is read first
+    winner = txs(spark, [("0xa", "2023-08-10 10:00:00", OTHER, "SUCCESS", "2023-08-10 10:00:05", 0.1, 5, "0x1")])
+    weaker = txs(spark, [
+        ("0xa", "2023-08-10 10:00:00", TRACKED, None, "2023-08-10 10:00:05", None, None, "0x1"),
+        ("0xb", "2023-08-10 10:00:00", TRACKED, None, "2023-08-10 10:00:05", None, None, "0x1"),
+    ])
+    source, work = f"{out_dir}/source", f"{out_dir}/work"
+    for part in (winner, weaker):
+        _append(part, source)
+        final = streams.stream_tx_daily_by_status(spark, source, TRACKED, work, max_files_per_trigger=1)
+    assert [r["tx"] for r in final.collect()] == [1]
+
+
+def test_merge_marks_do_not_follow_the_time_zone(spark, out_dir, monkeypatch):
+    import time
+
+    from tests.rows import OTHER, txs
+
+    # clocks go back an hour at 06:00 UTC on this day in New York
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        first = txs(spark, [("0xa", "2023-11-05 05:29:00", OTHER, "SUCCESS", "2023-11-05 05:30:00.123456", 0.1, 5, "0x1")])
+        later = txs(spark, [("0xb", "2023-11-05 05:44:00", OTHER, "SUCCESS", "2023-11-05 05:45:00", 0.1, 5, "0x1")])
+        merge_new_arrivals(spark, first, "chain_txs", out_dir)
+        assert merge_new_arrivals(spark, first.unionByName(later), "chain_txs", out_dir).count() == 2
+        before = latest_commit(spark, out_dir)
+        merge_new_arrivals(spark, first.unionByName(later), "chain_txs", out_dir)
+        assert latest_commit(spark, out_dir) == before
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_stopped_merge_leaves_the_table_as_it_was(spark, out_dir, monkeypatch):
+    batches = arrival_batches(read_table(spark, table_path(SF001, "chain_txs"), "chain_txs"), 2)
+    before = rows(merge_new_arrivals(spark, batches[0], "chain_txs", out_dir))
+    monkeypatch.setattr(curate_module, "commit", lambda *args: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        merge_new_arrivals(spark, batches[0].unionByName(batches[1]), "chain_txs", out_dir)
+    assert rows(curate_module.read_merged(spark, out_dir, "chain_txs")) == before
+
+
+def test_crowded_dates_are_joined(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(curate_module, "MAX_FOLDERS", 2)
+    raw = read_table(spark, table_path(SF001, "value_traces"), "value_traces")
+    seen = None
+    for batch in arrival_batches(raw, 4):
+        seen = batch if seen is None else seen.unionByName(batch)
+        merged = merge_new_arrivals(spark, seen, "value_traces", out_dir)
+    assert rows(merged) == rows(current_rows(raw, "value_traces"))
+
+
+def test_payloads_are_one_json_object(spark):
+    from ledgerlens.functions.payload import parse_trade_payload, payload_is_object
+
+    # made-up texts: two objects, then everything that only looks like one
+    good = ['{"ethAmount":"5"}', ' { "ethAmount" : 5 , "x": {"y": [1]} } ', "{}"]
+    bad = ["", "  ", '{"ethAmount":"5"} trailing', "{'ethAmount':'5'}", "[]", "5", "null", '{"ethAmount":"5"', '{"a":1},{"b":2}',
+           '{"ethAmount":NaN}', "[{}]", '"text"']
+    texts = spark.createDataFrame([(t,) for t in [*good, *bad, None]], "t string").coalesce(1)
+    parsed = parse_trade_payload("t")
+    got = texts.select(payload_is_object(parsed, F.col("t")).alias("ok"), parsed["ethAmount"].alias("amount")).collect()
+    assert [r.ok for r in got] == [True] * len(good) + [False] * len(bad) + [None]
+    assert [r.amount for r in got][:3] == ["5", "5", None] and not any(r.amount for r in got[3:])
+
+
+def test_trade_events_of_an_address_without_logs(spark):
+    from dataclasses import replace
+
+    assert jobs.run_trade_events(spark, SF001, replace(DEFAULTS, address="0x" + "0" * 40)).count() == 0
