@@ -171,7 +171,8 @@ def read_shards(shards: DataFrame, folder: str) -> DataFrame:
                 columns.append(binary_column(ids[own[0] : own[-1]], (own - own[0]) * 4))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # A number of partitions given outright keeps Spark from reading all files in one task.
+    return placed.repartition(max(shards.count(), 1), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def write_corpus(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:

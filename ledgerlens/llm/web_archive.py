@@ -165,6 +165,11 @@ def normalise_archive(path: str, target: str) -> int:
     return len(index)
 
 
+def _one_by_one(archives: DataFrame) -> DataFrame:
+    """Paths over as many partitions as files, so that Spark does not read them all in one task."""
+    return archives.select("path").repartition(max(archives.count(), 1), "path")
+
+
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Normalise archives (path), one file per task at a time; returns path and records of the new files."""
 
@@ -174,7 +179,7 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
             count = normalise_archive(path, target)
             yield pa.RecordBatch.from_arrays([pa.array([target]), pa.array([count])], ["path", "records"])
 
-    return archives.select("path").repartition("path").mapInArrow(normalise, "path string, records long")
+    return _one_by_one(archives).mapInArrow(normalise, "path string, records long")
 
 
 def read_record(member: bytes) -> dict:
@@ -215,7 +220,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                         rows.append(row if with_payload else row | {"payload": None})
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORDS)
+    return _one_by_one(archives).mapInArrow(read, RECORDS)
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
