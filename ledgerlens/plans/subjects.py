@@ -131,8 +131,9 @@ def trader_holdings(trades: DataFrame) -> DataFrame:
 def subject_price_daily(trades: DataFrame) -> DataFrame:
     """Daily open, high, low and close price per share for each subject.
 
-    Open and close are min_by/max_by over the trade order key, which keeps the
-    aggregation hash-based with a map-side partial step instead of a sort.
+    Open and close are min_by/max_by over the trade order key: each task reduces its
+    trades to one row per subject and day before the shuffle. Spark sorts for it,
+    as the key is a struct, but no group is ever gathered.
     """
     priced = trades.filter(F.col("share_amount") > 0).select(
         "subject",
@@ -238,7 +239,7 @@ def share_supply_daily(trades: DataFrame) -> DataFrame:
     """Per subject and day: share supply after the day's last trade, its peak, and trades.
 
     The closing supply is max_by over the trade order key (block time, block,
-    event index, log id), a hash aggregate with a map-side partial step.
+    event index, log id), reduced per task before the shuffle by a sort-based aggregate.
     """
     t = trades.filter(F.col("supply").isNotNull()).select(
         "subject",
