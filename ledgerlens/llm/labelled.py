@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents for training classifiers."""
+"""Bounded samples of documents for training."""
 
 from __future__ import annotations
 
@@ -15,6 +15,15 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string").cast("binary")), F.lit(folds))
 
 
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows with the `limit` smallest hashes of doc_id, which is unique.
+
+    Only ids are sorted; the texts are then fetched where they lie.
+    """
+    chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return rows.join(F.broadcast(chosen), "doc_id", "left_semi")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int = TRAIN_DOCUMENTS) -> DataFrame:
     """Up to `limit` labelled documents: doc_id, text, label (0 or 1).
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.labelled import fold
+from ledgerlens.llm.labelled import bounded_sample, fold
 from ledgerlens.llm.recurrent import Adam, sigmoid
 from ledgerlens.llm.words import concatenated_ranges, text_slices
 from ledgerlens.sources.tables import table_path
@@ -192,7 +192,7 @@ def languages(docs: DataFrame, known: DataFrame, limit: int = TRAIN_DOCUMENTS) -
     are all texts when no language is known.
     """
     rows = known.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND length(text) >= 48")
-    sample = rows.orderBy(F.xxhash64("doc_id"), "doc_id", "text", "lang").limit(limit).toArrow()
+    sample = bounded_sample(rows, limit).orderBy("doc_id", "text", "lang").toArrow()
     names, network = fit_languages(sample["text"].to_pylist(), sample["lang"].to_pylist())
     shared = docs.sparkSession.sparkContext.broadcast((names, network))
 

@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.labelled import bounded_sample
 from ledgerlens.llm.recurrent import Adam, sigmoid
 from ledgerlens.sources.tables import table_path
 
@@ -294,7 +295,7 @@ def personal_data(docs: DataFrame, limit: int = TRAIN_DOCUMENTS) -> DataFrame:
     Null text counts as empty.
     """
     marked = docs.select("doc_id", "text").filter(F.col("text").rlike("[0-9@]"))
-    sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(limit).toArrow()
+    sample = bounded_sample(marked, limit).orderBy("doc_id", "text").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(fit_tagger(sample["text"].to_pylist()))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
