@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.components import component_of
 from ledgerlens.llm.shingles import text_shingles
 from ledgerlens.llm.words import concatenated_ranges, mix
+from ledgerlens.operators.joins import lookup
 from ledgerlens.sources.storage import new_work_dir
 from ledgerlens.sources.tables import table_path
 
@@ -190,13 +191,14 @@ def similar_links(docs: DataFrame, classes: DataFrame, node_documents: int = NOD
     """Links between documents with similar but different shingle sets: a, b.
 
     `classes` has a row (doc_id, sketch) for each distinct set. A node that is
-    still too large at MAX_DEPTH holds documents alike in nearly everything; it is
-    dealt into parts that all share its first documents, and dealt anew in every tree.
+    still too large at MAX_DEPTH holds documents alike in nearly everything. It is
+    dealt into parts first, which joins most of it into one group; each document
+    outside that group is then compared with the whole node, in blocks.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-duplicates")
     members = classes.mapInArrow(_tree_nodes(FIRST_DEPTH, True), "doc_id long, node long")
-    small = []
+    small, oversized = [], None
     for depth in range(FIRST_DEPTH, MAX_DEPTH + 1, STEPS):
         members.write.parquet(f"{folder}/members-{depth}")
         members = spark.read.parquet(f"{folder}/members-{depth}")
@@ -211,11 +213,22 @@ def similar_links(docs: DataFrame, classes: DataFrame, node_documents: int = NOD
         if large.isEmpty():
             break
         if depth + STEPS > MAX_DEPTH:
+            oversized = large
             small.append(_dealt(large, node_documents))
             break
         with_sketch = large.join(classes, "doc_id").select("doc_id", "sketch", "node")
         members = with_sketch.mapInArrow(_tree_nodes(STEPS, False), "doc_id long, node long")
-    placed = reduce(DataFrame.union, small)
+    links = _links_in_nodes(docs, reduce(DataFrame.union, small))
+    if oversized is None:
+        return links
+    links.write.parquet(f"{folder}/links")
+    links = spark.read.parquet(f"{folder}/links")
+    _blocks(oversized, component_of(links), node_documents).write.parquet(f"{folder}/blocks")
+    return links.union(_links_in_nodes(docs, spark.read.parquet(f"{folder}/blocks")))
+
+
+def _links_in_nodes(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Compare the documents of each node of `placed` (node, doc_id) on their full shingle sets."""
     # Each document's text is fetched once for all its nodes.
     nodes_of = placed.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
     texts = docs.select("doc_id", "text").join(nodes_of, "doc_id").select("doc_id", "text", "nodes")
@@ -237,6 +250,35 @@ def _dealt(rest: DataFrame, node_documents: int) -> DataFrame:
     )
 
 
+def _blocks(oversized: DataFrame, groups: DataFrame, node_documents: int) -> DataFrame:
+    """Blocks in which every document outside its node's largest group meets the whole node.
+
+    Any two documents of a node that no link connects yet include one outside the
+    largest group, so no link between groups is lost. `groups` has (node, component).
+    """
+    half = node_documents // 2
+    grouped = oversized.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "node", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+    )
+    counts = grouped.groupBy("node", "n", "component").agg(F.count("*").alias("held"))
+    largest = counts.groupBy("node", "n").agg(F.max(F.struct("held", "component")).alias("top"))
+    split = largest.filter("top.held < n").select(
+        "node",
+        F.col("top.component").alias("largest"),
+        F.ceil(F.col("n") / half).cast("int").alias("columns"),
+        F.ceil((F.col("n") - F.col("top.held")) / half).cast("int").alias("rows"),
+    )
+    met = lookup(grouped, split, "node", "inner")
+    column, row = F.pmod(F.xxhash64("doc_id"), "columns"), F.pmod(F.xxhash64("doc_id", "node"), "rows")
+    down = met.select("node", "doc_id", column.alias("column"), F.explode(F.expr("sequence(0, rows - 1)")).alias("row"))
+    across = met.filter("component <> largest").select(
+        "node", "doc_id", F.explode(F.expr("sequence(0, columns - 1)")).alias("column"), row.alias("row")
+    )
+    return down.union(across).select(
+        F.xxhash64("node", F.col("column").cast("int"), F.col("row").cast("int")).alias("node"), "doc_id"
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents (doc_id, text) linked by similar shingle sets.
 

@@ -55,17 +55,31 @@ def test_groups_equal_brute_force(spark, seed):
     assert {tuple(r) for r in got} == brute_force(rows) and len(got) == len(rows)
 
 
-def test_large_nodes_branch_and_are_dealt(spark):
+@pytest.mark.parametrize("node_documents", [6, 16])
+def test_large_nodes_branch_and_are_compared_in_blocks(spark, node_documents):
     rows = corpus(3, 3, 90)
     docs = spark.createDataFrame(rows, "doc_id long, text string").filter("length(trim(text)) > 30").cache()
     leaders = docs.dropDuplicates(["text"])
     sketch = leaders.mapInArrow(nd._profiles, nd.PROFILE).select("doc_id", "sketch")
-    links = nd.similar_links(leaders, sketch, node_documents=16)
+    links = nd.similar_links(leaders, sketch, node_documents=node_documents)
     got = {r.node: r.component for r in component_of(links).collect()}
     want = {i: g for i, _, g, _ in brute_force([tuple(r) for r in leaders.collect()])}
     assert {i: got.get(i, i) for i in want} == want
 
 
+def test_blocks_bring_each_stray_document_to_its_whole_node(spark):
+    # Node 1: documents 0-29 are one group, 30-39 stand alone. Node 2 is one group already.
+    members = [(i, 40, 1) for i in range(40)] + [(i, 20, 2) for i in range(20)]
+    oversized = spark.createDataFrame(members, "doc_id long, n long, node long")
+    groups = spark.createDataFrame([(i, 0) for i in range(30)], "node long, component long")
+    blocks = {}
+    for r in nd._blocks(oversized, groups, 8).collect():
+        blocks.setdefault(r.node, set()).add(r.doc_id)
+    met = {pair for ids in blocks.values() for pair in combinations(sorted(ids), 2)}
+    assert met >= {(a, b) for b in range(30, 40) for a in range(b)}
+    assert max(map(len, blocks.values())) < 40
+
+
 def test_empty_table_and_null_id(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a b c d e f"), (5, "a b c d e f"), (4, "a b c d e f")]
