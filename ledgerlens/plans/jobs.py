@@ -11,20 +11,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.inputs import contract_calls, contract_transfers
+from ledgerlens.operators.inputs import contract_calls, contract_logs, contract_transfers
 from ledgerlens.plans import balances, calls, trades, weekly
 from ledgerlens.plans.params import DEFAULTS, ReportParams
 from ledgerlens.sources.curate import curate_table, merge_new_arrivals
-from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.sinks import read_report, write_report
 from ledgerlens.sources.storage import new_work_dir
-from ledgerlens.sources.tables import Ledger, distinct_by_id, normalize_address, read_table, table_path
+from ledgerlens.sources.tables import Ledger, normalize_address, read_table, table_path
 
 # ---- curation ---------------------------------------------------------------------
 
 
 def run_curate(spark: SparkSession, folder: str, table: str, target: str | None = None) -> DataFrame:
-    """Curate one raw table of a ledger folder into `target` (replaced on rerun)."""
+    """Curate one raw table of a ledger folder into `target`, as its new version on a rerun."""
     target = target or new_work_dir(spark, f"curated_{table}")
     return curate_table(spark, table_path(folder, table), table, target)
 
@@ -204,10 +203,10 @@ def contract_report_job(
 ) -> DataFrame:
     """The daily, hourly and heatmap report set of one contract, each written as Parquet.
 
-    The raw tables are scanned once: the contract's current calls, successful
-    transfers and event logs (one row per identifier) are staged under
-    out_dir/_staging (the three writes run at the same time), and every report
-    reads the staged rows without a further dedup shuffle.
+    The raw tables are scanned once. The contract's current calls and successful
+    transfers (one row per identifier) and its logs' typed trade columns are staged
+    under out_dir/_staging by three writes at the same time. Payloads are parsed
+    there and nowhere else, and no report needs a further dedup shuffle.
     """
     p = params.resolved(ledger)
     a = normalize_address(p.address)
@@ -215,14 +214,15 @@ def contract_report_job(
         {
             "calls": contract_calls(ledger.txs, a, "from_address", "tx_fee", "gas_used", "origin_function_signature"),
             "transfers": contract_transfers(ledger.traces, a).withColumn("tx_status", F.lit("SUCCESS")),
-            "logs": distinct_by_id(ledger.logs.filter(F.col("contract_address") == a), "log_id"),
+            "trades": contract_logs(ledger.logs, a, p.since, ["is_buy", "eth_amount_wei", "protocol_fee_wei"]),
         },
         f"{out_dir}/_staging",
     )
     txs = spark.read.parquet(staged["calls"])
     traces = spark.read.parquet(staged["transfers"])
-    lg = spark.read.schema(SCHEMAS["decoded_events"]).parquet(staged["logs"])
-    stats = trades.trade_stats_daily(lg, a, p.since, deduplicated=True)
+    typed = spark.read.parquet(staged["trades"])
+    stats = trades.trade_stats(trades.trade_sums(typed, "date")).orderBy("date")
+    hourly_sums = trades.volume_sums(typed, "hour")
     hourly_calls = calls.tx_hourly(txs, a, deduplicated=True)
     reports = {
         "tvl_daily": balances.tvl_daily(traces, a, deduplicated=True),
@@ -237,10 +237,10 @@ def contract_report_job(
         "trade_stats_daily": stats,
         "trade_count_share": trades.trade_count_share(stats),
         "trade_volume_share": trades.trade_volume_share(stats),
-        "volume_fees_hourly": trades.volume_fees_hourly(lg, a, p.since, deduplicated=True),
-        "volume_fees_daily": trades.volume_fees_daily(lg, a, p.since, deduplicated=True),
-        "volume_heatmap": trades.volume_heatmap(lg, a, p.since, deduplicated=True),
-        "volume_heatmap_local": trades.volume_heatmap(lg, a, p.since, p.tz, deduplicated=True),
+        "volume_fees_hourly": trades.hourly_volume(hourly_sums),
+        "volume_fees_daily": trades.daily_volume(trades.volume_sums(typed, "date")),
+        "volume_heatmap": trades.volume_pivot(hourly_sums),
+        "volume_heatmap_local": trades.volume_pivot(hourly_sums, p.tz),
     }
     return _write_all(spark, reports, out_dir)
 

@@ -156,28 +156,21 @@ def subject_price_daily(trades: DataFrame) -> DataFrame:
 def daily_active_traders(trades: DataFrame) -> DataFrame:
     """Per day: distinct traders and subjects, first-time traders and the running count.
 
-    A trader's first date comes from one aggregation by trader; counting those
-    per date and summing gives the cumulative distinct traders without any
-    per-date set.
+    The trades are read once and reduced to distinct (role, address, day) rows. The
+    window that finds an address's first day then sees one row per day at most.
     """
-    t = trades.select(utc_day("block_timestamp").alias("date"), "trader", "subject")
-    daily = t.groupBy("date").agg(
-        F.countDistinct("trader").alias("traders"), F.countDistinct("subject").alias("subjects")
-    )
-    firsts = t.groupBy("trader").agg(F.min("date").alias("date")).groupBy("date").agg(
-        F.count(F.lit(1)).alias("new_traders")
-    )
-    joined = daily.join(firsts, "date", "left").withColumn(
-        "new_traders", F.coalesce(F.col("new_traders"), F.lit(0)).cast("bigint")
+    roles = F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("address")) for role in ("trader", "subject")])
+    seen = trades.select(utc_day("block_timestamp").alias("date"), F.inline(roles)).distinct()
+    first = F.min("date").over(Window.partitionBy("role", "address"))
+    known = F.col("address").isNotNull()
+    trader = known & (F.col("role") == "trader")
+    daily = seen.withColumn("first", first).groupBy("date").agg(
+        F.count_if(trader).alias("traders"),
+        F.count_if(known & (F.col("role") == "subject")).alias("subjects"),
+        F.count_if(trader & (F.col("date") == F.col("first"))).alias("new_traders"),
     )
-    out = running_total(joined, "date", {"cumulative_traders": "new_traders"})
-    return out.select(
-        "date",
-        F.col("traders").cast("bigint").alias("traders"),
-        F.col("subjects").cast("bigint").alias("subjects"),
-        "new_traders",
-        F.col("cumulative_traders").cast("bigint").alias("cumulative_traders"),
-    ).orderBy("date")
+    out = running_total(daily, "date", {"cumulative_traders": "new_traders"})
+    return out.select("date", "traders", "subjects", "new_traders", "cumulative_traders").orderBy("date")
 
 
 def approx_daily_active_traders(trades: DataFrame, lg_nominal_entries: int = LG_NOMINAL_ENTRIES) -> DataFrame:

@@ -54,16 +54,14 @@ def trade_events(logs: DataFrame, address: str) -> DataFrame:
     return parsed.select(*TRADE_EVENT_COLUMNS)
 
 
-def trade_stats_daily(
-    logs: DataFrame, address: str, since: str | datetime, deduplicated: bool = False
-) -> DataFrame:
-    """Daily log count, volume and mean trade size: overall, buys and sells."""
-    df = contract_logs(logs, address, since, ["is_buy", "eth_amount_wei"], deduplicated=deduplicated)
+def trade_sums(trades: DataFrame, grain: str) -> DataFrame:
+    """Exact counts and wei sums of typed log rows per UTC `hour` or `date`."""
+    bucket = utc_hour("block_timestamp") if grain == "hour" else utc_day("block_timestamp")
     amount = F.col("eth_amount_wei")
     buy, sell = F.col("is_buy") == F.lit(True), F.col("is_buy") == F.lit(False)
-    daily = df.groupBy(utc_day("block_timestamp").alias("date")).agg(
+    return trades.groupBy(bucket.alias(grain)).agg(
         F.count(F.lit(1)).alias("txn"),
-        F.sum(amount).alias("vol_wei"),
+        F.sum(amount).alias("volume_wei"),
         F.count(amount).alias("n_amount"),
         F.sum(F.when(buy, amount)).alias("buy_wei"),
         F.count(F.when(buy, amount)).alias("n_buy_amount"),
@@ -72,18 +70,28 @@ def trade_stats_daily(
         F.count(F.when(sell, amount)).alias("n_sell_amount"),
         F.count_if(sell).alias("sell_count"),
     )
-    return daily.select(
+
+
+def trade_stats(sums: DataFrame) -> DataFrame:
+    """The daily trade statistics from daily trade_sums."""
+    return sums.select(
         "date",
         "txn",
-        wei_to_eth("vol_wei").alias("volume"),
-        F.try_divide(wei_to_eth("vol_wei"), F.col("n_amount")).alias("avg_volume"),
+        wei_to_eth("volume_wei").alias("volume"),
+        F.try_divide(wei_to_eth("volume_wei"), F.col("n_amount")).alias("avg_volume"),
         F.coalesce(wei_to_eth("buy_wei"), F.lit(0.0)).alias("buy_vol"),
         "buy_count",
         F.try_divide(wei_to_eth("buy_wei"), F.col("n_buy_amount")).alias("avg_buy_vol"),
         F.coalesce(wei_to_eth("sell_wei"), F.lit(0.0)).alias("sell_vol"),
         "sell_count",
         F.try_divide(wei_to_eth("sell_wei"), F.col("n_sell_amount")).alias("avg_sell_vol"),
-    ).orderBy("date")
+    )
+
+
+def trade_stats_daily(logs: DataFrame, address: str, since: str | datetime) -> DataFrame:
+    """Daily log count, volume and mean trade size: overall, buys and sells."""
+    typed = contract_logs(logs, address, since, ["is_buy", "eth_amount_wei"])
+    return trade_stats(trade_sums(typed, "date")).orderBy("date")
 
 
 def trade_count_share(stats: DataFrame) -> DataFrame:
@@ -108,19 +116,22 @@ def trade_volume_share(stats: DataFrame) -> DataFrame:
     )
 
 
-def volume_fees_exact(
-    logs: DataFrame, address: str, since: str | datetime, grain: str, deduplicated: bool = False
-) -> DataFrame:
-    """Exact wei volume and fee sums per UTC `hour` or `date` bucket holding a log."""
+def volume_sums(trades: DataFrame, grain: str) -> DataFrame:
+    """Exact wei volume and fee sums of typed log rows per UTC `hour` or `date`."""
     bucket = utc_hour("block_timestamp") if grain == "hour" else utc_day("block_timestamp")
-    df = contract_logs(logs, address, since, ["eth_amount_wei", "protocol_fee_wei"], deduplicated=deduplicated)
-    return df.groupBy(bucket.alias(grain)).agg(
+    return trades.groupBy(bucket.alias(grain)).agg(
         F.sum("eth_amount_wei").alias("volume_wei"), F.sum("protocol_fee_wei").alias("fees_wei")
     )
 
 
-def _with_running_volume(buckets: DataFrame, grain: str) -> DataFrame:
-    running = running_total(buckets, grain, {"cum_volume_wei": "volume_wei", "cum_fees_wei": "fees_wei"})
+def volume_fees_exact(logs: DataFrame, address: str, since: str | datetime, grain: str) -> DataFrame:
+    """volume_sums of one contract's logs."""
+    return volume_sums(contract_logs(logs, address, since, ["eth_amount_wei", "protocol_fee_wei"]), grain)
+
+
+def with_running_volume(sums: DataFrame, grain: str) -> DataFrame:
+    """Volume and fees in ETH per bucket, each with a running total."""
+    running = running_total(sums, grain, {"cum_volume_wei": "volume_wei", "cum_fees_wei": "fees_wei"})
     return running.select(
         grain,
         wei_to_eth("volume_wei").alias("volume"),
@@ -130,35 +141,41 @@ def _with_running_volume(buckets: DataFrame, grain: str) -> DataFrame:
     )
 
 
-def volume_fees_hourly(
-    logs: DataFrame, address: str, since: str | datetime, deduplicated: bool = False
-) -> DataFrame:
-    """Hourly volume and protocol fees, each with a running total (NULL until a first value)."""
-    hourly = volume_fees_exact(logs, address, since, "hour", deduplicated)
-    return _with_running_volume(hourly, "hour").orderBy("hour")
+def hourly_volume(sums: DataFrame) -> DataFrame:
+    """Hourly volume and protocol fees from hourly sums (running totals are NULL until a first value)."""
+    return with_running_volume(sums, "hour").orderBy("hour")
 
 
-def volume_fees_daily(
-    logs: DataFrame, address: str, since: str | datetime, deduplicated: bool = False
-) -> DataFrame:
-    """Daily volume and protocol fees with running totals and the weekday name."""
-    daily = _with_running_volume(volume_fees_exact(logs, address, since, "date", deduplicated), "date")
-    return daily.withColumn("day_of_week", weekday_name("date")).orderBy("date")
+def daily_volume(sums: DataFrame) -> DataFrame:
+    """Daily volume and protocol fees from daily sums, with the weekday name."""
+    return with_running_volume(sums, "date").withColumn("day_of_week", weekday_name("date")).orderBy("date")
 
 
-def volume_heatmap(
-    logs: DataFrame, address: str, since: str | datetime, tz: str | None = None, deduplicated: bool = False
-) -> DataFrame:
-    """Occurrence-normalised volume by weekday and hour of day, UTC or in zone `tz`.
+def volume_pivot(hourly: DataFrame, tz: str | None = None) -> DataFrame:
+    """Occurrence-normalised volume by weekday and hour of day from hourly sums, UTC or in zone `tz`.
 
     Cells add the hours' exact wei sums (a NULL hour counts 0) and are scaled
     to ETH after normalisation.
     """
-    hourly = volume_fees_exact(logs, address, since, "hour", deduplicated)
     value = F.coalesce(F.col("volume_wei"), F.lit(0).cast("decimal(38,0)"))
     return normalised_pivot(weekday_hour_cells(hourly, "hour", value, tz), scale=1e18)
 
 
+def volume_fees_hourly(logs: DataFrame, address: str, since: str | datetime) -> DataFrame:
+    """hourly_volume of one contract's logs."""
+    return hourly_volume(volume_fees_exact(logs, address, since, "hour"))
+
+
+def volume_fees_daily(logs: DataFrame, address: str, since: str | datetime) -> DataFrame:
+    """daily_volume of one contract's logs."""
+    return daily_volume(volume_fees_exact(logs, address, since, "date"))
+
+
+def volume_heatmap(logs: DataFrame, address: str, since: str | datetime, tz: str | None = None) -> DataFrame:
+    """volume_pivot of one contract's logs."""
+    return volume_pivot(volume_fees_exact(logs, address, since, "hour"), tz)
+
+
 def payload_quality_daily(logs: DataFrame, address: str) -> DataFrame:
     """Per day, the contract's logs with NULL, broken or incomplete payloads (all times).
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numeric import fixed2, round_half_even, signed_percent2, wei_to_eth
 from ledgerlens.functions.time import utc_day
 from ledgerlens.operators.inputs import contract_trades
-from ledgerlens.operators.weeks import growth, thursday_snapshots, with_reporting_week
+from ledgerlens.operators.weeks import growth, order_by_week_label, thursday_snapshots, with_reporting_week
 from ledgerlens.plans.balances import tvl_daily
 from ledgerlens.plans.params import DEFAULTS, ReportParams
 from ledgerlens.plans.subjects import CONTRACT_TRADES_SQL
@@ -24,34 +24,33 @@ from ledgerlens.sources.tables import Ledger
 
 
 def reporting_week_calendar(
-    logs: DataFrame, address: str, since: str | datetime, launch_date: str | date | None,
-    deduplicated: bool = False,
+    logs: DataFrame, address: str, since: str | datetime, launch_date: str | date | None
 ) -> DataFrame:
     """Each trading date of the contract with its reporting week number and label."""
-    dates = volume_fees_exact(logs, address, since, "date", deduplicated).select("date")
+    dates = volume_fees_exact(logs, address, since, "date").select("date")
     return with_reporting_week(dates, "date", launch_date).select("date", "week_number", "rep_week").orderBy("date")
 
 
 def volume_fees_weekly(
-    logs: DataFrame, address: str, since: str | datetime, launch_date: str | date | None,
-    deduplicated: bool = False,
+    logs: DataFrame, address: str, since: str | datetime, launch_date: str | date | None
 ) -> DataFrame:
     """Volume and protocol fees per reporting week, rounded half-even to 2 decimals.
 
     Weeks add the days' exact wei sums (NULL as 0); the scaling and rounding
     come last. Rows are in week order, so 'Week 2' precedes 'Week 10'.
     """
-    daily = with_reporting_week(volume_fees_exact(logs, address, since, "date", deduplicated), "date", launch_date)
+    daily = with_reporting_week(volume_fees_exact(logs, address, since, "date"), "date", launch_date)
     zero = F.lit(0).cast("decimal(38,0)")
     weekly = daily.groupBy("week_number", "rep_week").agg(
         F.coalesce(F.sum("volume_wei"), zero).alias("volume_wei"),
         F.coalesce(F.sum("fees_wei"), zero).alias("fees_wei"),
     )
-    return weekly.orderBy("week_number").select(
+    rounded = weekly.select(
         "rep_week",
         round_half_even(wei_to_eth("volume_wei")).alias("volume"),
         round_half_even(wei_to_eth("fees_wei")).alias("fees"),
     )
+    return order_by_week_label(rounded)
 
 
 def tvl_weekly_snapshot(

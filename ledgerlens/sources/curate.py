@@ -1,6 +1,6 @@
 """Curated tables: one current row per identifier, written once per run.
 
-Full curation reads a whole raw table and replaces the curated copy. The
+Full curation reads a whole raw table and writes a new version of the curated copy. The
 incremental merges keep a curated table current from the rows that arrived
 since the last successful run, restartable after a stop at any point.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.time import utc_day
 from ledgerlens.sources.schemas import KEYS, SCHEMAS
-from ledgerlens.sources.storage import Commit, commit, latest_commit
+from ledgerlens.sources.storage import Commit, commit, latest_commit, new_work_dir, read_committed
 from ledgerlens.sources.tables import distinct_by_id, latest_deliveries, read_table
 
 
@@ -28,13 +28,16 @@ def current_rows(raw: DataFrame, table: str) -> DataFrame:
 
 
 def curate_table(spark: SparkSession, source_path: str, table: str, target_path: str) -> DataFrame:
-    """Read a raw table with its declared schema, collapse repeats and replace the target.
+    """Read a raw table with its declared schema, collapse repeats and make it the target's new version.
 
-    Returns the curated table as read back from the target.
+    Readers (storage.read_committed) see the version before until this one is
+    complete. Returns the curated table as read back.
     """
-    raw = read_table(spark, source_path, table)
-    current_rows(raw, table).write.mode("overwrite").parquet(target_path)
-    return spark.read.schema(SCHEMAS[table]).parquet(target_path)
+    last = latest_commit(spark, target_path)
+    folder = f"{target_path}/data/{uuid.uuid4().hex}"
+    current_rows(read_table(spark, source_path, table), table).write.parquet(folder)
+    commit(spark, target_path, (last.version if last is not None else 0) + 1, [folder], None)
+    return read_committed(spark, target_path, SCHEMAS[table])
 
 
 def _new_arrivals(raw: DataFrame, last: Commit | None) -> DataFrame:
@@ -111,6 +114,10 @@ def merge_new_arrivals(spark: SparkSession, raw: DataFrame, table: str, table_di
             homes = current.select(key, F.col(STORED_UNDER).alias("home")).join(batch.select(key), key, "left_semi")
             placed = placed.join(homes, key, "left")
             placed = placed.withColumn(STORED_UNDER, F.coalesce("home", STORED_UNDER)).drop("home")
+            # Written once, so the table's keys are read once: for the dates and for the rows.
+            once = new_work_dir(spark, "merge-batch")
+            placed.write.parquet(once)
+            placed = spark.read.schema(placed.schema).parquet(once)
         replaced = set(_dates(placed, STORED_UNDER)) if paths else set()
         again = _read_folders(spark, [p for p in paths if _date_of(p) in replaced], table)
         placed = latest_deliveries(again.unionByName(placed))

@@ -32,15 +32,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql import types as T
 
-from ledgerlens.functions.numeric import NET_ETH, eth, net, wei_to_eth
+from ledgerlens.functions.numeric import NET_ETH, eth, net
 from ledgerlens.functions.payload import parse_trade_payload, trade_fields
-from ledgerlens.functions.time import utc_day, utc_hour, utc_instant
+from ledgerlens.functions.time import utc_day, utc_instant
 from ledgerlens.operators.series import conditional_sum, running_total
 from ledgerlens.plans.params import DEFAULTS, ReportParams
+from ledgerlens.plans.trades import hourly_volume, trade_stats, trade_sums, volume_sums
 from ledgerlens.sources.schemas import SCHEMAS
 from ledgerlens.sources.storage import commit, new_work_dir, read_committed, version_folder
 from ledgerlens.sources.tables import Ledger, normalize_address, table_path
 
+
 def _schema(first: tuple[str, T.DataType], *rest: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in (first, *rest)])
 
@@ -147,6 +149,7 @@ def stream_tvl_daily(spark: SparkSession, source: str, address: str, out_dir: st
 
 
 def _contract_log_stream(stream: DataFrame, address: str, since, fields: list[str]) -> DataFrame:
+    """The stream's counterpart of contract_logs: typed log rows, each log_id once."""
     a = normalize_address(address)
     df = stream.filter(F.col("contract_address") == a)
     if since is not None:
@@ -156,62 +159,14 @@ def _contract_log_stream(stream: DataFrame, address: str, since, fields: list[st
     return df.select("log_id", "block_timestamp", *[c.alias(k) for k, c in typed.items()]).dropDuplicates(["log_id"])
 
 
-def trade_stats_buckets(stream: DataFrame, address: str, since) -> DataFrame:
-    """Exact daily counts and wei sums behind the daily trade statistics."""
-    df = _contract_log_stream(stream, address, since, ["is_buy", "eth_amount_wei"])
-    amount = F.col("eth_amount_wei")
-    buy, sell = F.col("is_buy") == F.lit(True), F.col("is_buy") == F.lit(False)
-    return df.groupBy(utc_day("block_timestamp").alias("date")).agg(
-        F.count(F.lit(1)).alias("txn"),
-        F.sum(amount).alias("vol_wei"),
-        F.count(amount).alias("n_amount"),
-        F.sum(F.when(buy, amount)).alias("buy_wei"),
-        F.count(F.when(buy, amount)).alias("n_buy_amount"),
-        F.count_if(buy).alias("buy_count"),
-        F.sum(F.when(sell, amount)).alias("sell_wei"),
-        F.count(F.when(sell, amount)).alias("n_sell_amount"),
-        F.count_if(sell).alias("sell_count"),
-    )
-
-
-def finish_trade_stats(buckets: DataFrame) -> DataFrame:
-    return buckets.select(
-        "date",
-        "txn",
-        wei_to_eth("vol_wei").alias("volume"),
-        F.try_divide(wei_to_eth("vol_wei"), F.col("n_amount")).alias("avg_volume"),
-        F.coalesce(wei_to_eth("buy_wei"), F.lit(0.0)).alias("buy_vol"),
-        "buy_count",
-        F.try_divide(wei_to_eth("buy_wei"), F.col("n_buy_amount")).alias("avg_buy_vol"),
-        F.coalesce(wei_to_eth("sell_wei"), F.lit(0.0)).alias("sell_vol"),
-        "sell_count",
-        F.try_divide(wei_to_eth("sell_wei"), F.col("n_sell_amount")).alias("avg_sell_vol"),
-    )
-
-
-def volume_fee_buckets(stream: DataFrame, address: str, since) -> DataFrame:
-    """Exact hourly wei volume and fee sums of one contract's logs."""
-    df = _contract_log_stream(stream, address, since, ["eth_amount_wei", "protocol_fee_wei"])
-    return df.groupBy(utc_hour("block_timestamp").alias("hour")).agg(
-        F.sum("eth_amount_wei").alias("volume_wei"), F.sum("protocol_fee_wei").alias("fees_wei")
-    )
-
-
-def finish_volume_fees(buckets: DataFrame) -> DataFrame:
-    running = running_total(buckets, "hour", {"cv": "volume_wei", "cf": "fees_wei"})
-    return running.select(
-        "hour", wei_to_eth("volume_wei").alias("volume"), wei_to_eth("fees_wei").alias("fees"),
-        wei_to_eth("cv").alias("cumulative_volume"), wei_to_eth("cf").alias("cumulative_fees"),
-    )
-
-
 def stream_trade_stats_daily(
     spark: SparkSession, source: str, address: str, since, out_dir: str, **opts
 ) -> DataFrame:
     """Maintain the daily trade statistics from event logs read as a stream."""
     stream = arrival_stream(spark, source, "decoded_events", opts.get("max_files_per_trigger"))
-    _run(trade_stats_buckets(stream, address, since), "complete",
-         _publisher(spark, f"{out_dir}/table", finish_trade_stats), f"{out_dir}/checkpoint",
+    typed = _contract_log_stream(stream, address, since, ["is_buy", "eth_amount_wei"])
+    _run(trade_sums(typed, "date"), "complete",
+         _publisher(spark, f"{out_dir}/table", trade_stats), f"{out_dir}/checkpoint",
          opts.get("available_now", True))
     return read_committed(spark, f"{out_dir}/table", TRADE_STATS_SCHEMA)
 
@@ -221,8 +176,9 @@ def stream_volume_fees_hourly(
 ) -> DataFrame:
     """Maintain hourly volume and fees with running totals from event logs read as a stream."""
     stream = arrival_stream(spark, source, "decoded_events", opts.get("max_files_per_trigger"))
-    _run(volume_fee_buckets(stream, address, since), "complete",
-         _publisher(spark, f"{out_dir}/table", finish_volume_fees), f"{out_dir}/checkpoint",
+    typed = _contract_log_stream(stream, address, since, ["eth_amount_wei", "protocol_fee_wei"])
+    _run(volume_sums(typed, "hour"), "complete",
+         _publisher(spark, f"{out_dir}/table", hourly_volume), f"{out_dir}/checkpoint",
          opts.get("available_now", True))
     return read_committed(spark, f"{out_dir}/table", VOLUME_FEES_SCHEMA)
 
