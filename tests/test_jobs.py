@@ -117,6 +117,15 @@ def test_report_jobs_write_every_report(spark, out_dir):
     staged = spark.read.parquet(f"{out_dir}/c/tvl_daily")
     assert_same_rows(staged.collect(), staged.columns, balances.run_tvl_daily(spark, SF001).collect(),
                      staged.columns)
+    own = {
+        "trade_stats_daily": trades.run_trade_stats_daily,
+        "volume_fees_hourly": trades.run_volume_fees_hourly,
+        "volume_fees_daily": trades.run_volume_fees_daily,
+        "volume_heatmap_local": trades.run_volume_heatmap_local,
+    }
+    for name, run in own.items():
+        written, alone = spark.read.parquet(f"{out_dir}/c/{name}"), run(spark, SF001)
+        assert_same_rows(written.collect(), written.columns, alone.collect(), alone.columns)
     weekly_summary = jobs.weekly_report_job(spark, ledger, f"{out_dir}/w").collect()
     assert {r["report"] for r in weekly_summary} == {
         "reporting_week_calendar", "volume_fees_weekly", "tvl_weekly_snapshot", "tvl_weekly_growth"
