@@ -45,8 +45,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_
     Shares follow the weights; a source never gets more than MAX_COPIES times its
     size, and what it leaves is shared among the others by weight again. The
     sources that hit that limit are those with the least size for their weight, so
-    with the sources in that order one running sum finds them. Windows here see one
-    row per source.
+    with the sources in that order one running sum finds them. The first source below
+    its limit sets the level for all after it; levels computed further on are lower.
+    Windows here see one row per source.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs"))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
@@ -63,7 +64,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget_
         totals.withColumn("weight", weight)
         .withColumn("most", most)
         .withColumn("level", level)
-        .withColumn("level", F.min(F.when(F.col("level") * F.col("weight") < F.col("most"), F.col("level"))).over(everything))
+        .withColumn("level", F.max(F.when(F.col("level") * F.col("weight") < F.col("most"), F.col("level"))).over(everything))
         .withColumn("target", F.least(F.coalesce(F.col("level") * F.col("weight"), "most"), "most").cast("double"))
         .select("source", "source_size", "docs", "target")
     )

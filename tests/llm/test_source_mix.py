@@ -50,6 +50,23 @@ def test_targets_and_taken_words(spark, seed, monkeypatch):
     assert sorted(sm.mix_plan(docs.repartition(2)).collect()) == sorted(plan)
 
 
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {"a": 100, "b": 100, "c": 100},
+        {f"s{i:02}": 1000 + i for i in range(20)},
+        {f"s{i:02}": 10_000 if i == 6 else 900 + 10 * i for i in range(20)},
+    ],
+    ids=["three even", "twenty even", "one hot"],
+)
+def test_targets_with_several_sources_below_their_limit(spark, sizes):
+    found = sm.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+    got = {r.source: r.target for r in found}
+    assert got == pytest.approx(plain_targets(sizes))
+    assert sum(got.values()) == pytest.approx(1.5 * sum(sizes.values()))
+    assert sum(got[s] < 2 * sizes[s] for s in sizes) > 1
+
+
 def test_words_are_counted_by_ascii_white_space(spark):
     texts = [None, "", " ", "a b", "a\u00a0b", "a\x0bb\x0cc\rd\x85e", "\x1ca"]
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
