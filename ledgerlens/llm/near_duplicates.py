@@ -10,9 +10,12 @@ exhaustively on the full shingle sets; larger nodes branch further.
 Documents with equal sets are one class, represented by the smallest doc_id, and
 take part once, so thousands of copies cost no more than one document.
 
-Two branches at each step make the trees supercritical: a pair at the threshold
-similarity 0.75 misses a tree with probability 0.11 at most, however deep the tree is
-(the root of q = (0.25 + 0.75 q) ** 2), and all four trees with 0.00015.
+Two branches at each step make the trees supercritical: a pair that agrees on a share
+p of its sketch misses a tree with probability q at most, however deep the tree is (the
+smallest root of q = (1 - p + p q) ** 2; 0.11 for p = 0.75). All trees read the same
+sketch, so their misses go together when p happens to be low. With that counted in, a
+pair at the threshold similarity 0.75 misses all eight trees with probability 0.0000015
+at most, for ideal hash functions.
 """
 
 from __future__ import annotations
@@ -34,8 +37,8 @@ from ledgerlens.sources.tables import table_path
 
 # Two sets are linked when 100 * shared >= SIMILAR_PERCENT * (size of their union).
 SIMILAR_PERCENT = 75
-SKETCH_SIZE = 64
-TREES = 4
+SKETCH_SIZE = 128
+TREES = 8
 BRANCHES = 2
 FIRST_DEPTH = 3
 # A node with more documents branches again, to MAX_DEPTH at most.

@@ -101,3 +101,14 @@ def test_sketches_estimate_similarity():
         parts += [np.sort(np.concatenate([common, own[:100]])), np.sort(np.concatenate([common, own[100:]]))]
     found = nd.sketches(parts)
     assert abs((found[::2] == found[1::2]).mean() - 0.75) < 0.03
+
+
+def test_trees_miss_hardly_any_pair_at_the_threshold():
+    rng = np.random.default_rng(9)
+    missed = 0
+    for _ in range(10):
+        one, other = rng.integers(0, 2**32, (2, 5000, nd.SKETCH_SIZE), dtype=np.uint32)
+        other = np.where(rng.random(one.shape) < 0.75, one, other)
+        a, b = (nd._branch(np.tile(nd._SEEDS, (len(s), 1)), s, nd.FIRST_DEPTH) for s in (one, other))
+        missed += int((a != b).all(axis=1).sum())
+    assert missed <= 1
