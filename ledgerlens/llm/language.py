@@ -102,13 +102,18 @@ class ByteNetwork:
         chances *= np.arange(width)[:, None] < lengths
         return chances.sum(axis=1).T
 
-    def slopes(self, stretches: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean cross-entropy over all positions."""
+    def slopes(self, stretches: np.ndarray, labels: np.ndarray, lengths: np.ndarray | None = None) -> dict[str, np.ndarray]:
+        """Gradients of the mean cross-entropy over the first `lengths` positions of each stretch, or over all."""
         p, keep = self.p, []
         states = self.states(stretches, keep)
         error = self.probabilities(stretches, states)
         error[:, np.arange(len(labels)), labels] -= 1
-        error /= error.shape[0] * error.shape[1]
+        if lengths is None:
+            error /= error.shape[0] * error.shape[1]
+        else:
+            inside = np.arange(len(error))[:, None] < lengths
+            error *= inside[..., None]
+            error /= inside.sum()
         error = np.stack([error, error[::-1]])
         g = {k: np.zeros_like(v) for k, v in p.items()}
         g["out"] = np.einsum("dtbh,dtbl->dhl", states, error, optimize=True)
@@ -163,24 +168,28 @@ def document_probabilities(network: ByteNetwork, column: pa.Array, labels: int)
 
 
 def fit_languages(texts: list[str], languages: list[str], steps: int = _STEPS) -> tuple[list[str], ByteNetwork]:
-    """Train on texts and their languages; every language is drawn equally often."""
+    """Train on texts and their languages; every language is drawn equally often.
+
+    Short texts and the ends of texts are padded as in prediction, and the padding has no part in the loss.
+    """
     names = sorted(set(languages))
     network = ByteNetwork(max(len(names), 1))
     if len(names) < 2:
         return names, network
-    stretches, owner = [], []
+    stretches, owner, lengths = [], [], []
     for lo, _, buffer, offsets in text_slices(pa.array(texts, pa.string())):
         own, text, length = _stretches(buffer, offsets)
-        stretches.append(own[length == STRETCH])
-        owner.append(lo + text[length == STRETCH])
-    stretches, owner = np.concatenate(stretches), np.concatenate(owner)
+        stretches.append(own)
+        owner.append(lo + text)
+        lengths.append(length)
+    stretches, owner, lengths = map(np.concatenate, (stretches, owner, lengths))
     label = np.array([names.index(language) for language in languages])[owner]
     by_label = [np.flatnonzero(label == k) for k in range(len(names))]
     rng, adam = np.random.default_rng(11), Adam(network.p, 0.02)
     for step in range(steps):
         adam.rate = 0.02 * (1 - step / steps) + 0.001
         drawn = np.concatenate([rng.choice(own, _BATCH // len(names) + 1) for own in by_label if len(own)])
-        adam.step(network.slopes(stretches[drawn], label[drawn]))
+        adam.step(network.slopes(stretches[drawn], label[drawn], lengths[drawn]))
     return names, network
 
 
@@ -191,7 +200,7 @@ def languages(docs: DataFrame, known: DataFrame, limit: int = TRAIN_DOCUMENTS) -
     language are used for training. Texts without a letter are `und` with score 0, as
     are all texts when no language is known.
     """
-    rows = known.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND length(text) >= 48")
+    rows = known.select("doc_id", "text", "lang").filter("lang IS NOT NULL AND length(text) > 0")
     sample = bounded_sample(rows, limit).orderBy("doc_id", "text", "lang").toArrow()
     names, network = fit_languages(sample["text"].to_pylist(), sample["lang"].to_pylist())
     shared = docs.sparkSession.sparkContext.broadcast((names, network))
