@@ -30,6 +30,9 @@ from ledgerlens.sources.tables import table_path
 KINDS = ("email", "ip", "card", "phone")
 # Documents with digits or at signs that the model is trained on at most (smallest hashes of doc_id).
 TRAIN_DOCUMENTS = 3_000
+# Windows of one document that the model is trained on at most, drawn at random from its
+# whole text, so that a long list of numbers does not outweigh the other documents.
+TRAIN_WINDOWS = 20
 WINDOW = 64
 HIDDEN = 12
 _STEPS = 350
@@ -244,7 +247,10 @@ def _examples(texts: list[str], rng: np.random.Generator) -> tuple[np.ndarray, n
         # Long numbers that fail the checks may be values run together; they teach nothing.
         long = [(k, m) for k, p in ((2, _CARD), (3, _PHONE)) for m in p.finditer(text) if len(_NOT_DIGIT.sub("", m[0])) > 15]
         unclear = [m.span() for kind, m in long if not _right(kind, m[0])]
-        starts = [int(s) + int(rng.integers(0, WINDOW // 2)) for s in _window_starts(text)[:20]]
+        chosen = _window_starts(text)
+        if len(chosen) > TRAIN_WINDOWS:
+            chosen = rng.choice(chosen, TRAIN_WINDOWS, replace=False)
+        starts = [int(s) + int(rng.integers(0, WINDOW // 2)) for s in chosen]
         scenes += [(text, spans, s) for s in starts if all(e <= s or s + WINDOW <= b for b, e in unclear)]
     for _ in range(4_000 if values and scenes else 0):
         text, _, around = scenes[rng.integers(len(scenes))]

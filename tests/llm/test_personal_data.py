@@ -81,3 +81,9 @@ def test_model_adds_values_that_run_together(spark):
         assert got[i].base_spans == pd._joined(pd.pattern_spans(text)) and got[i].spans.count(":") <= 2
         assert set(got[i].base_spans.split(",")) <= {*got[i].spans.split(","), ""}
     assert pd.personal_data(docs.limit(0)).agg(F.count("*")).first()[0] == 0
+
+
+def test_training_windows_come_from_the_whole_text():
+    windows, _ = pd._examples(["7 a " * 1000 + "@ b " * 1000], np.random.default_rng(0))
+    assert len(windows) == pd.TRAIN_WINDOWS
+    assert all((windows == pd._symbols(sign)[0]).any() for sign in "7@")
