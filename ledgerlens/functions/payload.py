@@ -25,7 +25,10 @@ TRADE_KEYS = [
     "supply",
 ]
 
-TRADE_PAYLOAD = T.StructType([T.StructField(k, T.StringType()) for k in TRADE_KEYS])
+# Key of an object put behind the payload while it is parsed.
+_END = "_end"
+
+TRADE_PAYLOAD = T.StructType([T.StructField(k, T.StringType()) for k in [*TRADE_KEYS, _END]])
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -36,13 +39,15 @@ def parse_trade_payload(payload: Column | str) -> Column:
     """Parse payload text into a struct of text fields; NULL unless the text is one JSON object.
 
     The reader stops at the end of the first value and takes blank text for an
-    empty record. Read as the content of an array, blank text has no element, and
-    anything after the object breaks the array or adds an element.
+    empty record. So the payload is read as the first of two array elements, with an
+    end mark as the second: blank text and anything else beside the object then breaks
+    the array, adds an element, or closes the array before the mark.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
-    values = F.from_json(F.concat(F.lit("["), col, F.lit("]")), T.ArrayType(TRADE_PAYLOAD), _STRICT)
-    single = F.get(F.filter(F.array(values), lambda found: F.size(found) == 1), F.lit(0))
-    return F.get(single, F.lit(0))
+    text = F.concat(F.lit("["), col, F.lit(f',{{"{_END}":"1"}}]'))
+    values = F.from_json(text, T.ArrayType(TRADE_PAYLOAD), _STRICT)
+    whole = F.filter(F.array(values), lambda found: (F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == "1"))
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def exact_integer(text: Column) -> Column:

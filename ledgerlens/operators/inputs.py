@@ -26,15 +26,17 @@ def successful_transfers(traces: DataFrame, *cols: str) -> DataFrame:
     return distinct_by_id(traces.filter(F.col("tx_status") == "SUCCESS").select(*keep), "trace_id")
 
 
-def contract_transfers(traces: DataFrame, address: str, deduplicated: bool = False) -> DataFrame:
-    """Successful transfers into or out of one address, one row per trace_id.
+def contract_transfers(
+    traces: DataFrame, address: str, deduplicated: bool = False, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Successful transfers into or out of one address, one row per trace_id, with the `extra` columns.
 
     Copies of a trace_id are exact, so filtering before the dedup is safe.
     `deduplicated=True` skips the dedup for input already holding one row per trace_id.
     """
     a = normalize_address(address)
     touching = traces.filter((F.col("to_address") == a) | (F.col("from_address") == a))
-    cols = ["block_timestamp", "from_address", "to_address", "eth_value"]
+    cols = ["block_timestamp", "from_address", "to_address", "eth_value", *extra]
     if deduplicated:
         return touching.filter(F.col("tx_status") == "SUCCESS").select("trace_id", *cols)
     return successful_transfers(touching, *cols)

@@ -1,4 +1,4 @@
-"""Joins of a large table to a small lookup table holding one row per key.
+"""Joins of a large table to a table holding one row per key, whatever the share of its hottest key.
 
 A lookup table (address labels, fee sinks) is small next to the ledger, but a
 join key on the large side can be very hot: the tracked contract is an
@@ -56,3 +56,19 @@ def lookup(
     salted = df.withColumn("_salt", salt)
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
+# Rows of one key from which on they are joined where they lie.
+HOT_ROWS = 1_000_000
+
+
+def join_counted(df: DataFrame, table: DataFrame, key: str, rows: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Inner join of `df` with `table`: one row per `key`, and in `rows` how many rows of `df` hold it.
+
+    For tables too large to broadcast or repeat. Keys with more than `hot_rows` rows
+    are broadcast, at most one for every hot_rows rows of `df`, so their rows are not
+    moved; all others meet in a shuffle join.
+    """
+    hot = table.filter(F.col(rows) > hot_rows)
+    rest = df.join(F.broadcast(hot.select(key)), key, "left_anti").join(table.filter(F.col(rows) <= hot_rows), key)
+    return df.join(F.broadcast(hot), key).unionByName(rest)

@@ -61,6 +61,16 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """`df` as a table of its own in a fresh work folder, for results that are read more than once.
+
+    A lost executor then costs at most the tasks that it ran, not the steps before.
+    """
+    folder = new_work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int

@@ -112,11 +112,13 @@ def latest_delivery_order(columns: list[str] | None = None) -> list[Column]:
     """Newest arrival first; on a tie the delivery carrying a receipt wins.
 
     Deliveries can still tie on both while carrying different call data; the
-    smallest input_data then wins, so the choice never depends on partitioning.
+    smallest input_data then wins. Where whole rows are kept, the remaining columns
+    end the order, so the choice never depends on partitioning.
     """
     order = [F.col("inserted_timestamp").desc(), F.col("status").isNull().asc()]
     if columns is None or "input_data" in columns:
-        order.append(F.col("input_data").asc())
+        rest = [c for c in columns or [] if c not in ("tx_hash", "inserted_timestamp", "input_data")]
+        order += [F.col(c).asc() for c in ["input_data", *rest]]
     return order
 
 
