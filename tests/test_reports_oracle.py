@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import balances, calls, jobs, subjects, trades, weekly
+from ledgerlens.plans import balances, calls, jobs, portfolios, subjects, trades, weekly
 from ledgerlens.plans.trades import HEATMAP_VOLUME_LOCAL_SQL, HEATMAP_VOLUME_SQL
 from ledgerlens.plans.weekly import VOLUME_FEES_WEEKLY_SQL
 from tests.conftest import ODD, SF001, SF01
@@ -48,6 +48,7 @@ CASES = [
     ("trader_net_flows", subjects.run_trader_net_flows, subjects.TRADER_NET_FLOWS_SQL),
     ("subject_holders_daily", subjects.run_subject_holders_daily, subjects.SUBJECT_HOLDERS_DAILY_SQL),
     ("trade_size_buckets_daily", subjects.run_trade_size_buckets_daily, subjects.TRADE_SIZE_BUCKETS_DAILY_SQL),
+    ("portfolio_value_weekly", portfolios.run_portfolio_value_weekly, portfolios.PORTFOLIO_VALUE_WEEKLY_SQL),
     ("reporting_week_calendar", weekly.run_reporting_week_calendar, weekly.REPORTING_WEEK_CALENDAR_SQL),
     ("volume_fees_weekly", weekly.run_volume_fees_weekly, VOLUME_FEES_WEEKLY_SQL),
     ("tvl_weekly_snapshot", weekly.run_tvl_weekly_snapshot, weekly.TVL_WEEKLY_SNAPSHOT_SQL),
