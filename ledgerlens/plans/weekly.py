@@ -9,17 +9,19 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import fixed2, round_half_even, signed_percent2, wei_to_eth
+from ledgerlens.functions.numeric import NET_ETH, eth, fixed2, percent_share, round_half_even, signed_percent2, wei_to_eth
 from ledgerlens.functions.time import utc_day
 from ledgerlens.operators.inputs import contract_trades
-from ledgerlens.operators.weeks import growth, order_by_week_label, thursday_snapshots, with_reporting_week
-from ledgerlens.plans.balances import tvl_daily
+from ledgerlens.operators.series import running_total
+from ledgerlens.operators.weeks import first_weekday, growth, order_by_week_label, thursday_snapshots, with_reporting_week
+from ledgerlens.plans.balances import daily_flows_exact, tvl_daily
 from ledgerlens.plans.params import DEFAULTS, ReportParams
 from ledgerlens.plans.subjects import CONTRACT_TRADES_SQL
 from ledgerlens.plans.trades import CONTRACT_LOGS_SQL, volume_fees_exact
+from ledgerlens.sources.storage import written
 from ledgerlens.sources.tables import Ledger
 
 
@@ -31,6 +33,15 @@ def reporting_week_calendar(
     return with_reporting_week(dates, "date", launch_date).select("date", "week_number", "rep_week").orderBy("date")
 
 
+def _week_volume() -> list[Column]:
+    """A week's volume and fees from its days' exact wei sums."""
+
+    def total(wei: str) -> Column:
+        return round_half_even(wei_to_eth(F.coalesce(F.sum(wei), F.lit(0).cast("decimal(38,0)"))))
+
+    return [total("volume_wei").alias("volume"), total("fees_wei").alias("fees")]
+
+
 def volume_fees_weekly(
     logs: DataFrame, address: str, since: str | datetime, launch_date: str | date | None
 ) -> DataFrame:
@@ -40,17 +51,8 @@ def volume_fees_weekly(
     come last. Rows are in week order, so 'Week 2' precedes 'Week 10'.
     """
     daily = with_reporting_week(volume_fees_exact(logs, address, since, "date"), "date", launch_date)
-    zero = F.lit(0).cast("decimal(38,0)")
-    weekly = daily.groupBy("week_number", "rep_week").agg(
-        F.coalesce(F.sum("volume_wei"), zero).alias("volume_wei"),
-        F.coalesce(F.sum("fees_wei"), zero).alias("fees_wei"),
-    )
-    rounded = weekly.select(
-        "rep_week",
-        round_half_even(wei_to_eth("volume_wei")).alias("volume"),
-        round_half_even(wei_to_eth("fees_wei")).alias("fees"),
-    )
-    return order_by_week_label(rounded)
+    weekly = daily.groupBy("week_number", "rep_week").agg(*_week_volume())
+    return order_by_week_label(weekly.select("rep_week", "volume", "fees"))
 
 
 def tvl_weekly_snapshot(
@@ -103,6 +105,52 @@ def trader_cohort_retention_weekly(
     ).orderBy("cohort_week", "week_number")
 
 
+def weekly_scorecard(
+    volume_daily: DataFrame, trades: DataFrame, flows_daily: DataFrame, launch_date: str | date | None
+) -> DataFrame:
+    """One row per reporting week: volume, fees, traders, new traders, closing balance and its growth.
+
+    `volume_daily` holds the exact volume and fee sums per trading date (volume_fees_exact)
+    and is read twice; `flows_daily` the exact net flows per date (daily_flows_exact).
+    The closing balance is that at the end of the week's Thursday by the calendar,
+    whether or not the day has transfers. Without a Friday among the dates there are no weeks.
+
+    Trades are reduced to one row per trader and day before anything else. The windows
+    without a key see one row per day or week of history.
+    """
+    days = with_reporting_week(volume_daily, "date", launch_date).withColumn("anchor", first_weekday(volume_daily))
+    days = days.filter(F.col("week_number").isNotNull())
+    weeks = days.groupBy("week_number", "rep_week").agg(*_week_volume(), F.min("anchor").alias("anchor"))
+
+    active = trades.select("trader", utc_day("block_timestamp").alias("date")).distinct()
+    active = active.withColumn("is_new", F.col("date") == F.min("date").over(Window.partitionBy("trader")))
+    active = active.join(F.broadcast(days.select("date", "week_number")), "date")
+    traders = active.groupBy("week_number", "trader").agg(F.max("is_new").alias("is_new")).groupBy("week_number").agg(
+        F.count(F.lit(1)).alias("traders"), F.count_if("is_new").alias("new_traders")
+    )
+
+    # The weeks' last days take their place among the days with flows, and the running balance passes them all.
+    close = F.date_add("anchor", (F.lit(7) * F.col("week_number") - 1).cast("int"))
+    closes = weeks.select(close.alias("date"), F.lit(0).cast(NET_ETH).alias("net_inflow"), "week_number")
+    series = flows_daily.select("date", F.col("net_inflow").cast(NET_ETH).alias("net_inflow"), F.lit(None).cast("bigint").alias("week_number"))
+    balances = running_total(series.unionByName(closes), "date", {"balance": "net_inflow"}).filter("week_number IS NOT NULL")
+
+    previous = F.lag("closing_balance").over(Window.orderBy("week_number"))
+    first = F.row_number().over(Window.orderBy("week_number")) == 1
+    joined = weeks.join(traders, "week_number", "left").join(balances.select("week_number", "balance"), "week_number")
+    return joined.select(
+        "week_number",
+        "rep_week",
+        "volume",
+        "fees",
+        F.coalesce("traders", F.lit(0)).cast("bigint").alias("traders"),
+        F.coalesce("new_traders", F.lit(0)).cast("bigint").alias("new_traders"),
+        eth("balance").alias("closing_balance"),
+    ).withColumn(
+        "balance_growth_pct", F.when(first, F.lit(0.0)).otherwise(percent_share(F.col("closing_balance") - previous, previous))
+    ).orderBy("week_number")
+
+
 # ---- runners over a ledger folder -------------------------------------------------
 
 
@@ -138,6 +186,13 @@ def run_trader_cohort_retention_weekly(
     return trader_cohort_retention_weekly(ledger.logs, p.address, p.since, p.launch_date)
 
 
+def run_weekly_scorecard(spark: SparkSession, folder: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    ledger, p = _ledger(spark, folder, params)
+    volume = written(volume_fees_exact(ledger.logs, p.address, p.since, "date"), "volume-daily")
+    trades = contract_trades(ledger.logs, p.address, p.since)
+    return weekly_scorecard(volume, trades, daily_flows_exact(ledger.traces, p.address), p.launch_date)
+
+
 # ---- the same reports as DuckDB SQL, for tests -------------------------------------
 # {launch_date} is an SQL date literal.
 
@@ -196,3 +251,31 @@ SELECT a.cohort_week, a.week_number, CAST(active AS BIGINT) AS active_traders, C
 FROM a JOIN s USING (cohort_week) ORDER BY 1, 2
 """
 )
+
+# {tvl_daily} is the SQL of the daily balance report.
+WEEKLY_SCORECARD_SQL = (
+    "WITH cal AS (" + REPORTING_WEEK_CALENDAR_SQL + "), vol AS (" + VOLUME_FEES_WEEKLY_SQL + "), t AS ("
+    + CONTRACT_TRADES_SQL + """),
+tvl AS ({tvl_daily}),
+td AS (SELECT trader, CAST(block_timestamp AT TIME ZONE 'UTC' AS DATE) AS date FROM t),
+f AS (SELECT trader, min(date) AS first FROM td GROUP BY 1),
+act AS (
+  SELECT week_number, count(DISTINCT trader) AS traders, count(DISTINCT CASE WHEN date = first THEN trader END) AS new_traders
+  FROM td JOIN f USING (trader) JOIN cal USING (date) GROUP BY 1
+),
+w AS (
+  SELECT DISTINCT week_number, rep_week,
+         (SELECT min(date) FROM cal WHERE isodow(date) = 5) + CAST(7 * week_number - 1 AS INTEGER) AS close
+  FROM cal WHERE week_number IS NOT NULL
+),
+b AS (
+  SELECT w.*, coalesce((SELECT arg_max(cumulative_balance, date) FROM tvl WHERE tvl.date <= w.close), 0) AS balance FROM w
+)
+SELECT week_number, rep_week, volume, fees, coalesce(traders, 0) AS traders, coalesce(new_traders, 0) AS new_traders,
+       balance AS closing_balance,
+       CASE WHEN row_number() OVER (ORDER BY week_number) = 1 THEN 0
+            ELSE (balance - lag(balance) OVER (ORDER BY week_number))
+                 / NULLIF(lag(balance) OVER (ORDER BY week_number), 0) * 100 END AS balance_growth_pct
+FROM b JOIN vol USING (rep_week) LEFT JOIN act USING (week_number) ORDER BY week_number
+"""
+)

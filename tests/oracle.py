@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-from ledgerlens.plans import balances
+from ledgerlens.plans import balances, calls
 from ledgerlens.plans.sqltext import TRACKED_ADDRESS_SQL, fill
 
 TABLES = ["chain_txs", "value_traces", "decoded_events", "address_labels"]
@@ -33,6 +33,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def render(sql: str) -> str:
     p = dict(PARAMS)
     p["tvl_daily"] = fill(balances.TVL_DAILY_SQL, **p)
+    p["current"] = calls.CURRENT_TRANSACTIONS_SQL
     return fill(sql, **p)
 
 

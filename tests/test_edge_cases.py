@@ -12,6 +12,7 @@ import pytest
 
 from ledgerlens.plans import balances, calls, subjects, trades, weekly
 from ledgerlens.operators.inputs import contract_trades
+from ledgerlens.sources.tables import latest_deliveries
 from tests.rows import (
     OTHER, SUBJECT, SUBJECT2, TRACKED, TRACKED_MIXED, WALLET, WALLET2, logs, trade_payload, traces, txs,
 )
@@ -453,3 +454,26 @@ def test_trade_size_bands_have_exact_edges(spark):
     assert got[(day, None)][:5] == (0.0, 1, 1, 0, 0.0)
     assert got[(d("2023-08-11"), 0)] == pytest.approx((1.0, 1, 0, 1, 2.0, 100.0))
     assert len(got) == 7
+
+
+# ---- payloads that are not exactly one object, and deliveries that tie ------------
+
+
+@pytest.mark.parametrize("tail", ["]", "] trailing", "],[1", ",", " {}", "}", ",{}"])
+def test_payload_with_anything_behind_its_object_is_broken(spark, tail):
+    table = logs(
+        spark,
+        [(1, "2023-09-01 10:00:00", "Trade", trade_payload(eth=5) + tail), (2, "2023-09-01 10:00:00", "Trade", trade_payload() + " \n")],
+    )
+    first, second = trades.trade_events(table, TRACKED).orderBy("log_id").collect()
+    assert (first.parse_ok, first.eth_amount_wei, first.trader) == (False, None, None)
+    assert second.parse_ok and second.eth_amount_wei == 10**18
+    assert trades.payload_quality_daily(table, TRACKED).first().invalid_json == 1
+    assert trades.volume_fees_daily(table, TRACKED, SINCE).first().volume == 1.0
+
+
+def test_fully_tied_deliveries_give_the_same_row_in_any_order(spark):
+    rows = [("0x1", "2023-09-01 10:00:00", to, "SUCCESS", "2023-09-01 10:00:05", 1, 2, sig)
+            for to, sig in [(OTHER, "0x01"), (TRACKED, "0x02"), (TRACKED, "0x01")]]
+    kept = [latest_deliveries(txs(spark, order).coalesce(1)).collect() for order in (rows, rows[::-1])]
+    assert kept[0] == kept[1] and len(kept[0]) == 1
