@@ -14,15 +14,17 @@ so it may be of any size and the corpus is never shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.words import run_hashes, split_words, text_slices, window_hashes
+from ledgerlens.llm.passes import documents_where
+from ledgerlens.llm.words import concatenated_ranges, run_hashes, split_words, text_slices, window_hashes
 from ledgerlens.sources.tables import table_path
 
 TILE_WORDS = 5
@@ -98,11 +100,13 @@ class _Items:
         for _, _, buffer, offsets in text_slices(column):
             words = split_words(buffer, offsets)
             self.words += [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
-        runs = [run_hashes(w, TILE_WORDS) for w in self.words]
-        owner = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-        joined = np.concatenate([*runs, np.zeros(0, np.uint64)])
+        # The distinct runs of each item, and at how many places of the item each stands.
+        runs = [np.unique(run_hashes(w, TILE_WORDS), return_counts=True) for w in self.words]
+        owner = np.repeat(np.arange(len(runs)), [len(r) for r, _ in runs])
+        joined = np.concatenate([*(r for r, _ in runs), np.zeros(0, np.uint64)])
+        times = np.concatenate([*(n for _, n in runs), np.zeros(0, np.int64)])
         order = np.lexsort((owner, joined))
-        self.seeds, self.owner = joined[order], owner[order]
+        self.seeds, self.owner, self.times = joined[order], owner[order], times[order]
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.seeds & np.uint64((1 << _FILTER_BITS) - 1)] = True
 
@@ -113,47 +117,52 @@ class _Items:
         return at[self.seeds[slot] == runs[at]] if len(self.seeds) else at[:0]
 
     def matches(self, text: np.ndarray, runs: np.ndarray, places: np.ndarray, least: float) -> Iterator[tuple]:
-        """Items that tiles cover enough of: position of the item, tiles, coverage."""
-        first = np.searchsorted(self.seeds, runs[places], side="left")
-        last = np.searchsorted(self.seeds, runs[places], side="right")
-        counts = last - first
-        at = np.repeat(places, counts)
-        slots = np.arange(counts.sum()) + np.repeat(first - (np.cumsum(counts) - counts), counts)
-        owners = self.owner[slots]
-        order = np.lexsort((at, owners))
-        owners, at = owners[order], at[order]
-        edges = np.flatnonzero(np.diff(owners)) + 1
-        for own, seeds in zip(np.split(owners, edges), np.split(at, edges), strict=True):
-            item = self.words[own[0]]
-            # Each distinct seed covers five words at most, so too few cannot reach the share.
-            if TILE_WORDS * len(seeds) < least * len(item):
+        """Items that tiles cover enough of: position of the item, tiles, coverage.
+
+        Runs are looked up once each, however often they repeat in the text, so this
+        holds at most one entry for each run of the block's items and for each place.
+        """
+        found = runs[places]
+        distinct = np.unique(found)
+        first = np.searchsorted(self.seeds, distinct, side="left")
+        slots = concatenated_ranges(first, np.searchsorted(self.seeds, distinct, side="right") - first)
+        slots = slots[np.argsort(self.owner[slots], kind="stable")]
+        edges = np.flatnonzero(np.diff(self.owner[slots])) + 1
+        for own in np.split(slots, edges) if len(slots) else []:
+            item = self.words[self.owner[own[0]]]
+            # A shared run covers five of the item's words at most, so too few cannot reach the share.
+            if TILE_WORDS * self.times[own].sum() < least * len(item):
                 continue
-            tiles = tile(item, _near_seeds(text, np.unique(seeds)))
+            tiles = tile(item, _near_seeds(text, places[np.isin(found, self.seeds[own])]))
             coverage = sum(t[2] for t in tiles) / len(item)
             if coverage >= least:
-                yield int(own[0]), len(tiles), coverage
+                yield int(self.owner[own[0]]), len(tiles), coverage
+
+    def leaks(self, column: pa.Array, least: float) -> Iterator[tuple]:
+        """Items found in a column of texts: row, position of the item, tiles, coverage."""
+        for lo, _, buffer, offsets in text_slices(column):
+            words = split_words(buffer, offsets)
+            runs = run_hashes(words.hashes, TILE_WORDS)
+            places = self.shared(runs)
+            text = np.searchsorted(words.first, places, side="right") - 1
+            inside = places + TILE_WORDS <= words.first[text + 1]
+            places, text = places[inside], text[inside]
+            edges = np.flatnonzero(np.diff(text)) + 1
+            for own, at in zip(np.split(text, edges), np.split(places, edges), strict=True):
+                if len(own):
+                    a, b = words.first[own[0]], words.first[own[0] + 1]
+                    for found in self.matches(words.hashes[a:b], runs[a:b], at - a, least):
+                        yield lo + int(own[0]), *found
 
 
 def _find(items, least: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Items(*items.value)
         for batch in batches:
-            rows = []
-            for lo, _, buffer, offsets in text_slices(batch.column(1)):
-                words = split_words(buffer, offsets)
-                runs = run_hashes(words.hashes, TILE_WORDS)
-                places = block.shared(runs)
-                text = np.searchsorted(words.first, places, side="right") - 1
-                inside = places + TILE_WORDS <= words.first[text + 1]
-                places, text = places[inside], text[inside]
-                edges = np.flatnonzero(np.diff(text)) + 1
-                for own, at in zip(np.split(text, edges), np.split(places, edges), strict=True):
-                    if not len(own):
-                        continue
-                    a, b = words.first[own[0]], words.first[own[0] + 1]
-                    for item, tiles, share in block.matches(words.hashes[a:b], runs[a:b], at - a, least):
-                        doc_id = batch.column(0)[lo + int(own[0])].as_py()
-                        rows.append((doc_id, block.ids[item], len(block.words[item]), tiles, share))
+            rows = [
+                (batch.column(0)[row].as_py(), block.ids[item], len(block.words[item]), tiles, share)
+                for row, item, tiles, share in block.leaks(batch.column(1), least)
+            ]
             columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
@@ -164,6 +173,30 @@ def _find(items, least: float):
     return find
 
 
+def _without(items, least: float) -> Callable[[pa.Array], np.ndarray]:
+    held: list[_Items] = []
+
+    def clean(texts: pa.Array) -> np.ndarray:
+        if not held:
+            held.append(_Items(*items.value))
+        stays = np.ones(len(texts), dtype=bool)
+        stays[[row for row, *_ in held[0].leaks(texts, least)]] = False
+        return stays
+
+    return clean
+
+
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[Broadcast]:
+    """The benchmark in blocks of about block_chars characters, each sent to all workers: ids and texts."""
+    items = benchmark.select("item_id", "text").filter("text IS NOT NULL")
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(math.ceil(chars / block_chars), 1)
+    for k in range(blocks):
+        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
+        held = block["item_id"].to_pylist(), pa.array(block["text"].to_pylist(), pa.string())
+        yield benchmark.sparkSession.sparkContext.broadcast(held)
+
+
 def benchmark_overlap(
     docs: DataFrame, benchmark: DataFrame, least: float = MIN_COVERAGE, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
@@ -174,23 +207,15 @@ def benchmark_overlap(
     of A-Z. Null or empty texts match nothing, and so do items under five words.
     A repeated document or item gives repeated rows.
     """
-    spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").filter("text IS NOT NULL")
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(math.ceil(chars / block_chars), 1)
-    found = []
-    for k in range(blocks):
-        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
-        held = block["item_id"].to_pylist(), pa.array(block["text"].to_pylist(), pa.string())
-        shared = spark.sparkContext.broadcast(held)
-        found.append(docs.select("doc_id", "text").mapInArrow(_find(shared, least), RESULT))
-    return reduce(DataFrame.union, found)
+    texts = docs.select("doc_id", "text")
+    return reduce(DataFrame.union, [texts.mapInArrow(_find(block, least), RESULT) for block in _blocks(benchmark, block_chars)])
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    leaked = benchmark_overlap(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*docs.columns)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, least: float = MIN_COVERAGE, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The documents that hold no benchmark item, with all their columns; they are filtered as they are read."""
+    for block in _blocks(benchmark, block_chars):
+        docs = documents_where(docs, _without(block, least))
+    return docs
 
 
 def run_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

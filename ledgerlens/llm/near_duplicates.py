@@ -28,11 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import component_of
 from ledgerlens.llm.shingles import text_shingles
 from ledgerlens.llm.words import concatenated_ranges, mix
-from ledgerlens.operators.joins import lookup
-from ledgerlens.sources.storage import new_work_dir
+from ledgerlens.operators.components import component_of
+from ledgerlens.operators.joins import fits_broadcast, lookup
+from ledgerlens.sources.storage import new_work_dir, written
 from ledgerlens.sources.tables import table_path
 
 # Two sets are linked when 100 * shared >= SIMILAR_PERCENT * (size of their union).
@@ -315,8 +315,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def first_of_groups(docs: DataFrame) -> DataFrame:
     """The documents that near_duplicates keeps, with all their columns; copies of a kept row stay too."""
-    copies = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("copy_id")).distinct()
+    copies = written(copies, "copies")
+    # Up to the limit of a broadcast, documents are filtered where they lie.
+    known = F.broadcast(copies) if fits_broadcast(copies) else copies
+    return docs.join(known, docs["doc_id"] == copies["copy_id"], "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

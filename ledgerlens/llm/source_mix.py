@@ -149,9 +149,11 @@ def mixed(docs: DataFrame) -> DataFrame:
 
     Rows that share a doc_id are taken equally often; rows without one are left out.
     """
-    plan = mix_plan(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    wanted = plan.filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return docs.join(wanted, F.col("doc_id") == F.col("_id")).select(*[docs[c] for c in docs.columns])
+    # Longer than every column's name, so the plan's own columns differ from all of them.
+    taken = "taken_" + "_" * max(map(len, docs.columns))
+    plan = mix_plan(docs).groupBy(F.col("doc_id").alias(taken)).agg(F.max("copies").alias("copies")).filter("copies > 0")
+    wanted = plan.select(taken, F.explode(F.sequence(F.lit(1), "copies")).alias(f"{taken}copy"))
+    return docs.join(wanted, docs["doc_id"] == wanted[taken]).drop(taken, f"{taken}copy")
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

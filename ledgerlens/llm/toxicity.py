@@ -15,10 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.labelled import TRAIN_DOCUMENTS, fold, labelled_sample
+from ledgerlens.llm.passes import documents_where
 from ledgerlens.llm.words import split_words, text_slices
 from ledgerlens.sources.tables import table_path
 
@@ -135,27 +137,31 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, swap_penalty: float = _SW
     return ToxicityModel(features[used], weights[used], float(bias))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS) -> DataFrame:
-    """Score documents: doc_id and score, from 0 to 1. Null text counts as empty.
+def trained_on(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS) -> Broadcast:
+    """The model for labelled documents of `docs`, on all workers.
 
     `labels` has doc_id and toxic (0 or 1); at most `limit` of its documents are used.
     """
     sample = labelled_sample(docs, labels, "toxic", limit).orderBy("doc_id", "text").toArrow()
     texts = [t or "" for t in sample["text"].to_pylist()]
-    model = fit_toxicity(texts, sample["label"].to_numpy().astype(float))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.sparkSession.sparkContext.broadcast(fit_toxicity(texts, sample["label"].to_numpy().astype(float)))
+
+
+def toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS) -> DataFrame:
+    """Score documents: doc_id and score, from 0 to 1. Null text counts as empty; repeated rows score alike."""
+    model = trained_on(docs, labels, limit)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(batch.column(1)))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.value.score(batch.column(1)))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score below the threshold, with all their columns."""
-    toxic = toxicity(docs, labels).filter(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that score below the threshold, with all their columns; they are filtered as they are scored."""
+    model = trained_on(docs, labels)
+    return documents_where(docs, lambda texts: model.value.score(texts) < threshold)
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,17 @@
 """Exact top-k inner-product search with MaxScore.
 
-Components are terms, and the largest contribution that a block of vectors can
-make to a query through a term bounds its score. Terms are ordered by how much
-they can change a score. The leading, essential ones are summed for every vector
-of the block; the others are only looked up for vectors whose partial sum plus
-the bounds of the rest still reaches the query's k-th best score so far.
+Components are terms, and a block of vectors holds a posting list for each: the
+vectors' values in it. What a term can add to a score in the block is its bound. For
+each query the terms with the smallest bounds, as many as together stay well below
+the query's k-th best score so far, are non-essential: no vector gets among the best
+through them alone. The essential terms' lists are read for every vector. The others
+are probed one after another, only for vectors whose score so far plus the bounds of
+the terms still missing reaches the k-th best score.
 
 Vectors are searched where they lie, each partition a shard with its own best k;
-the shards' lists are then merged. Queries are sent to the shards in blocks of
-bounded size, one pass over the vectors each.
+the shards' lists are then merged. All shards start from the k-th best score among a
+few vectors, so they are selective from the first block on and return few rows.
+Queries are sent to the shards in blocks of bounded size, one pass over the vectors each.
 """
 
 from __future__ import annotations
@@ -29,8 +32,10 @@ TOP_K = 10
 # Queries that every worker holds during one pass: about 25 MB at 64 components.
 BLOCK_QUERIES = 50_000
 _ROWS, _QUERIES = 4096, 512
-# Share of the possible change of a score that essential terms cover.
-ESSENTIAL = 0.9
+# Share of the k-th best score that non-essential terms may reach together.
+NON_ESSENTIAL = 0.35
+# Vectors among which each query finds the score that it starts from.
+START_VECTORS = 2000
 
 RESULT = "query_id long, vec_id long, score long"
 
@@ -60,11 +65,17 @@ def _fit(vectors: np.ndarray, width: int) -> np.ndarray:
 class BestScores:
     """The k best (score, vec_id) of each query so far; ties go to the smaller vec_id."""
 
-    def __init__(self, queries: int, k: int):
+    def __init__(self, queries: int, k: int, start: np.ndarray | None = None):
         self.k = k
+        # Scores that k vectors are known to reach, wherever they lie.
+        self.start = np.full(queries, -np.inf) if start is None else start
         self.scores = np.full((queries, k), -np.inf)
         self.ids = np.full((queries, k), np.iinfo(np.int64).max)
 
+    def bar(self, rows: slice) -> np.ndarray:
+        """The score that a vector must reach to count for each of these queries."""
+        return np.maximum(self.scores[rows, -1], self.start[rows])
+
     def add(self, first: int, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in scores of queries first + query."""
         met, own = np.unique(query, return_inverse=True)
@@ -81,34 +92,53 @@ class BestScores:
 def search_block(
     best: BestScores, first: int, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray
 ) -> int:
-    """MaxScore of some queries over a block of vectors; returns how many pairs were looked up in full."""
-    low, high = vectors.min(axis=0), vectors.max(axis=0)
-    bound = np.maximum(queries * low, queries * high)
-    change = np.abs(queries).sum(axis=0) * (high - low)
-    order = np.argsort(-change, kind="stable")
-    covered = np.cumsum(change[order])
-    cut = int(np.searchsorted(covered, ESSENTIAL * covered[-1])) + 1
-    essential, rest = order[:cut], order[cut:]
-    threshold = best.scores[first : first + len(queries), -1]
-    partial = vectors[:, essential] @ queries[:, essential].T
-    row, query = np.nonzero(partial + bound[:, rest].sum(axis=1) >= threshold)
-    scores = partial[row, query]
-    if len(row) * 4 > partial.size:
-        scores += (vectors[:, rest] @ queries[:, rest].T)[row, query]
-    else:
-        for lo in range(0, len(row), 1 << 16):
-            part = slice(lo, lo + (1 << 16))
-            scores[part] += np.einsum("ij,ij->i", vectors[row[part]][:, rest], queries[query[part]][:, rest])
-    wanted = (scores >= threshold[query]) & (ids[row] != query_ids[query])
-    if wanted.any():
-        best.add(first, query[wanted], ids[row[wanted]], scores[wanted])
-    return len(row)
+    """MaxScore of some queries over a block of vectors; returns for how many pairs a non-essential term was probed."""
+    bar = best.bar(slice(first, first + len(queries)))
+    bound = np.maximum(queries * vectors.min(axis=0), queries * vectors.max(axis=0))
+    # Each query's terms by falling bound, and what those from each place on can add together.
+    order = np.argsort(-bound, axis=1, kind="stable")
+    left = np.cumsum(np.take_along_axis(bound, order, axis=1)[:, ::-1], axis=1)[:, ::-1]
+    left = np.pad(left, ((0, 0), (0, 1)))
+    cut = (left[:, :-1] >= NON_ESSENTIAL * np.maximum(bar, 0)[:, None]).sum(axis=1)
+    essential = np.zeros(queries.shape, dtype=bool)
+    np.put_along_axis(essential, order, np.arange(queries.shape[1]) < cut[:, None], axis=1)
+    partial = vectors @ np.where(essential, queries, 0).T
+    row, query = np.nonzero(partial + left[np.arange(len(queries)), cut] >= bar)
+    scores, term = partial[row, query], cut[query]
+    probed = int((term < queries.shape[1]).sum())
+    done = []
+    while len(row):
+        ended = term == queries.shape[1]
+        done.append((row[ended], query[ended], scores[ended]))
+        row, query, scores, term = (part[~ended] for part in (row, query, scores, term))
+        which = order[query, term]
+        scores = scores + vectors[row, which] * queries[query, which]
+        term = term + 1
+        competes = scores + left[query, term] >= bar[query]
+        row, query, scores, term = (part[competes] for part in (row, query, scores, term))
+    if done:
+        row, query, scores = (np.concatenate(parts) for parts in zip(*done, strict=True))
+        wanted = ids[row] != query_ids[query]
+        if wanted.any():
+            best.add(first, query[wanted], ids[row[wanted]], scores[wanted])
+    return probed
+
+
+def starting_scores(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The k-th best score of each query among some of the vectors that it will meet."""
+    start = np.full(len(queries), -np.inf)
+    for lo in range(0, len(queries), _QUERIES):
+        scores = queries[lo : lo + _QUERIES].astype(float) @ vectors.T
+        scores[query_ids[lo : lo + _QUERIES, None] == ids] = -np.inf
+        if len(ids) >= k:
+            start[lo : lo + _QUERIES] = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
+    return start
 
 
 def _search(shared, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = shared.value
-        best = BestScores(len(queries), k)
+        query_ids, queries, start = shared.value
+        best = BestScores(len(queries), k, start)
         for batch in batches:
             ids, vectors = scaled_vectors(batch.column(0), batch.column(1))
             vectors = _fit(vectors, queries.shape[1])
@@ -143,7 +173,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = TOP_K, block_queries: i
         own = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == b).toArrow().combine_chunks()
         if own.num_rows:
             ids, scaled = scaled_vectors(*(own.column(c).combine_chunks() for c in range(2)))
-            shared = spark.sparkContext.broadcast((ids, scaled.astype(np.float32) if abs(scaled).max(initial=0) < 2**24 else scaled))
+            start = starting_scores(ids, scaled, ids[:START_VECTORS], scaled[:START_VECTORS], k)
+            held = scaled.astype(np.float32) if abs(scaled).max(initial=0) < 2**24 else scaled
+            shared = spark.sparkContext.broadcast((ids, held, start))
             found.append(table.mapInArrow(_search(shared, k), RESULT))
     if not found:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")

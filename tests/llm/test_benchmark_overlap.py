@@ -1,16 +1,18 @@
 """Benchmark decontamination: tiling against a plain greedy search, and leaks in small corpora."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm import benchmark_overlap as bo
 
 
 def plain_tiling(item, text, least):
-    """Greedy string tiling by comparing every pair of positions."""
-    used_item, used_text, total = set(), set(), 0
+    """Greedy string tiling by comparing every pair of positions; the first of equally long runs is marked first."""
+    used_item, used_text, tiles = set(), set(), []
     while True:
         best = (0, 0, 0)
         for i in range(len(item)):
@@ -23,10 +25,10 @@ def plain_tiling(item, text, least):
                     best = (n, i, j)
         n, i, j = best
         if n < least:
-            return total
+            return tiles
         used_item |= set(range(i, i + n))
         used_text |= set(range(j, j + n))
-        total += n
+        tiles.append((i, j, n))
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -36,11 +38,18 @@ def test_tiles_equal_a_plain_greedy_search(seed):
     parts = [item[10:25], item[0:10], item[22:40], np.array([rnd.randrange(9) for _ in range(20)], np.uint64)]
     rnd.shuffle(parts)
     text = np.concatenate(parts)
-    tiles = bo.tile(item, text)
-    for i, j, n in tiles:
-        assert (item[i : i + n] == text[j : j + n]).all() and n >= bo.TILE_WORDS
-    assert len({i + k for i, _, n in tiles for k in range(n)}) == sum(t[2] for t in tiles)
-    assert sum(t[2] for t in tiles) == pytest.approx(plain_tiling(list(item), list(text), bo.TILE_WORDS), abs=4)
+    assert bo.tile(item, text) == plain_tiling(list(item), list(text), bo.TILE_WORDS)
+
+
+def test_long_repetitive_text_needs_little_memory():
+    words = " ".join(["again"] * 30)
+    items = bo._Items(list(range(50)), pa.array([f"{words} o{i} p{i} q{i}" for i in range(50)]))
+    text = pa.array(["again " * 160_000 + "o7 p7 q7"])
+    tracemalloc.start()
+    found = {item: share for _, item, _, share in items.leaks(text, 0.5)}
+    assert tracemalloc.get_traced_memory()[1] < 500_000_000
+    tracemalloc.stop()
+    assert {item: round(share * 33) for item, share in found.items()} == {i: 33 if i == 7 else 30 for i in range(50)}
 
 
 def test_whole_reordered_and_partial_items(spark):

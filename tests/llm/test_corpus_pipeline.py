@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -46,3 +47,26 @@ def test_whole_run_covers_the_mix(spark, folder):
     rows = corpus_pipeline.run(spark, folder).orderBy("start").collect()
     assert [r.start for r in rows] == [sum(x.n_tokens for x in rows[:i]) for i in range(len(rows))]
     assert len(rows) > 60
+
+
+def test_odd_columns_copies_and_long_texts(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    rnd = random.Random(9)
+    long = prose(rnd, 50_000)
+    # Made-up columns whose names the stages use themselves or read as nested fields.
+    more = spark.createDataFrame([(500, long, "en", "s0", 1), (501, long, "en", "s0", 1)], docs.schema)
+    docs = docs.unionByName(docs).unionByName(more).withColumns({"_id": F.lit(1), "meta.url": F.lit("u"), "copies": F.lit("x"), "copy_id": F.lit(2)})
+    kept = []
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = stage(spark, docs, folder).cache()
+        assert docs.columns == columns
+        kept.append(sorted(r.doc_id for r in docs.collect() if r.doc_id in (0, 200, 500, 501)))
+    assert kept[:3] == [[0, 0, 200, 200, 500, 501], [0, 0, 500], [0, 0, 500]]
+
+
+def test_empty_documents(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+        assert docs.count() == 0

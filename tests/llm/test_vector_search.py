@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import vector_search as vs
+from tests.conftest import SF1
 
 
 def plain(rows, k):
@@ -40,10 +41,23 @@ def test_few_candidates_and_empty_table(spark):
     assert vs.top_k(rows.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
-def test_terms_beyond_the_essential_ones_are_skipped():
+def test_terms_beyond_the_essential_ones_are_probed_for_few():
     rng = np.random.default_rng(1)
     vectors = np.floor(rng.normal(0, 1, (4000, 32)) * np.geomspace(1000, 10, 32))
     best = vs.BestScores(8, 5)
     vs.search_block(best, 0, np.arange(8), vectors[:8], np.arange(2000), vectors[:2000])
-    looked_up = vs.search_block(best, 0, np.arange(8), vectors[:8], np.arange(2000, 4000), vectors[2000:])
-    assert looked_up < 8 * 2000 / 20
+    probed = vs.search_block(best, 0, np.arange(8), vectors[:8], np.arange(2000, 4000), vectors[2000:])
+    assert probed < 8 * 2000 / 20
+
+
+def test_most_pairs_of_real_embeddings_skip_terms(spark):
+    table = spark.read.parquet(f"{SF1}/embeddings.parquet").select("vec_id", "embedding").toArrow().combine_chunks()
+    ids, vectors = vs.scaled_vectors(*(table.column(c).combine_chunks() for c in range(2)))
+    queries = ids % 100 == 0
+    start = vs.starting_scores(ids[queries], vectors[queries], ids[:1000], vectors[:1000], 10)
+    best = vs.BestScores(int(queries.sum()), 10, start)
+    probed = vs.search_block(best, 0, ids[queries], vectors[queries], ids, vectors)
+    assert 0 < probed < 0.2 * queries.sum() * len(ids)
+    for q, query in enumerate(np.flatnonzero(queries)):
+        scores = sorted((-s, i) for s, i in zip(vectors @ vectors[query], ids, strict=True) if i != ids[query])[:10]
+        assert [(-s, i) for s, i in zip(best.scores[q], best.ids[q], strict=True)] == scores
