@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.labelled import TRAIN_DOCUMENTS, fold, labelled_sample
 from ledgerlens.llm.passes import documents_where
 from ledgerlens.llm.words import split_words, text_slices
+from ledgerlens.sources.storage import written
 from ledgerlens.sources.tables import table_path
 
 THRESHOLD = 0.3
@@ -37,6 +39,7 @@ IDENTITY_TERMS = [
 
 # A missed toxic document counts as much as this many false alarms.
 TOXIC_WEIGHT = 3.0
+# Words that a model knows at most, those that tell most; the bound of what the driver fits.
 FEATURES = 4096
 _MIN_DOCUMENTS = 4
 _EPOCHS = 300
@@ -83,6 +86,7 @@ def swapped_pairs(texts: list[str]) -> list[tuple[str, str]]:
 
 
 def _word_sets(texts: list[str]) -> list[np.ndarray]:
+    """The distinct words of each text, as hashes."""
     sets = []
     for _, _, buffer, offsets in text_slices(pa.array(texts, pa.string())):
         words = split_words(buffer, offsets, punctuation=False)
@@ -90,41 +94,97 @@ def _word_sets(texts: list[str]) -> list[np.ndarray]:
     return sets
 
 
-def _matrix(sets: list[np.ndarray], features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each feature that is present."""
-    joined = np.concatenate([*sets, np.zeros(0, np.uint64)])
-    place = np.minimum(np.searchsorted(features, joined), len(features) - 1)
-    found = features[place] == joined
-    return np.repeat(np.arange(len(sets)), [len(s) for s in sets])[found], place[found]
+def _lists(sets: list[np.ndarray], kind: str) -> pa.Array:
+    bounds = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(kind)))
 
 
-def fit_toxicity(texts: list[str], labels: np.ndarray, swap_penalty: float = _SWAP_PENALTY) -> ToxicityModel:
-    """Train on texts and 0/1 labels. Without both labels every text gets the label's share."""
-    share = (labels.sum() + 0.5) / (len(labels) + 1)
+def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each labelled text with its words, and one for each swapped pair of sentences with the words of both."""
+    for batch in batches:
+        for lo in range(0, batch.num_rows, 1000):
+            texts = [t or "" for t in batch.column(0).slice(lo, 1000).to_pylist()]
+            pairs = swapped_pairs(texts)
+            words = _word_sets(texts + [a for a, _ in pairs])
+            other = [np.zeros(0, np.uint64)] * len(texts) + _word_sets([b for _, b in pairs])
+            labels = pa.array(batch.column(1).slice(lo, 1000).to_pylist() + [None] * len(pairs), pa.int32())
+            yield pa.RecordBatch.from_arrays([labels, _lists(words, "i8"), _lists(other, "i8")], ["label", "words", "other"])
+
+
+def _places(features: np.ndarray):
+    """The words of `_words_of` rows as places in the sorted features; other words are left out."""
+
+    def placed(lists: pa.ListArray) -> pa.Array:
+        words = lists.flatten().to_numpy().view(np.uint64)
+        place = np.minimum(np.searchsorted(features, words), len(features) - 1)
+        known = features[place] == words
+        before = np.concatenate([[0], np.cumsum(known)])
+        bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        return pa.ListArray.from_arrays(pa.array(before[bounds].astype(np.int32)), pa.array(place[known].astype(np.int32)))
+
+    def place_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [batch.column(0), placed(batch.column(1)), placed(batch.column(2))]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "words", "other"])
+
+    return place_batches
+
+
+def _entries(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and value of each entry of a column of lists."""
+    lengths = pc.list_value_length(column).to_numpy()
+    return np.repeat(np.arange(len(lengths)), lengths), pc.list_flatten(column).to_numpy()
+
+
+def fit_toxicity(sample: DataFrame, swap_penalty: float = _SWAP_PENALTY) -> ToxicityModel:
+    """Train on texts with 0/1 labels (text, label). Without both labels every text gets the label's share.
+
+    Words are the features, at most FEATURES of them: those whose share of toxic texts
+    departs most from the average, among words in at least four texts. They are found
+    by Spark, and only their places in each text come to the driver.
+    """
+    rows = written(sample.select("text", F.col("label").cast("int")).mapInArrow(_words_of, "label int, words array<long>, other array<long>"), "toxicity-words")
+    known = rows.filter("label IS NOT NULL")
+    texts, toxic = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    share = (toxic + 0.5) / (texts + 1)
     prior = float(np.log(share / (1 - share)))
-    sets = _word_sets(texts)
-    if not 0 < labels.sum() < len(labels):
+    if not 0 < toxic < texts:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), prior)
+    counts = known.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+    surprise = F.abs(F.col("toxic") - share * F.col("n")) / F.sqrt(share * (1 - share) * F.col("n") + 1)
+    chosen = counts.filter(F.col("n") >= _MIN_DOCUMENTS).orderBy(surprise.desc(), "word").limit(FEATURES).select("word").collect()
+    if not chosen:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), prior)
-    words, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    toxic = np.bincount(place, labels[owner], len(words))
-    # Words whose share of toxic documents departs most from the average.
-    surprise = np.abs(toxic - share * counts) / np.sqrt(share * (1 - share) * counts + 1)
-    surprise[counts < _MIN_DOCUMENTS] = 0
-    features = np.sort(words[np.argsort(-surprise, kind="stable")[:FEATURES]])
-    row, column = _matrix(sets, features)
-    pairs = swapped_pairs(texts)
-    before, after = (_matrix(_word_sets([p[k] for p in pairs]), features) for k in (0, 1)) if pairs else ((), ())
-    weights, bias = np.zeros(len(features)), prior
-    speed, momentum = np.full(len(features) + 1, 1e-8), np.zeros(len(features) + 1)
+    features = np.sort(np.array([r["word"] for r in chosen], dtype=np.int64).view(np.uint64))
+    # In a fixed order, so reruns add up the same numbers in the same way.
+    placed = rows.mapInArrow(_places(features), "label int, words array<int>, other array<int>").orderBy("label", "words", "other").toArrow()
+    is_text = pc.is_valid(placed["label"])
+    documents, pairs = placed.filter(is_text), placed.filter(pc.invert(is_text))
+    weights, bias = _fit(documents, pairs, len(features), prior, swap_penalty)
+    used = weights != 0
+    return ToxicityModel(features[used], weights[used], bias)
+
+
+def swap_slope(weights: np.ndarray, before: tuple[np.ndarray, np.ndarray], after: tuple[np.ndarray, np.ndarray], pairs: int) -> np.ndarray:
+    """Slope of the mean squared change of score between the two sentences of each swapped pair."""
+    change = np.bincount(before[0], weights[before[1]], pairs) - np.bincount(after[0], weights[after[1]], pairs)
+    size = len(weights)
+    return 2 * (np.bincount(before[1], change[before[0]], size) - np.bincount(after[1], change[after[0]], size)) / pairs
+
+
+def _fit(documents: pa.Table, pairs: pa.Table, size: int, prior: float, swap_penalty: float) -> tuple[np.ndarray, float]:
+    """Weights and bias by gradient descent, from the places of the features in documents and in pairs."""
+    labels = documents["label"].to_numpy().astype(float)
+    row, column = _entries(documents["words"])
+    before, after = _entries(pairs["words"]), _entries(pairs["other"])
+    weights, bias = np.zeros(size), prior
+    speed, momentum = np.full(size + 1, 1e-8), np.zeros(size + 1)
     for _ in range(_EPOCHS):
-        error = 1 / (1 + np.exp(-(np.bincount(row, weights[column], len(texts)) + bias))) - labels
+        error = 1 / (1 + np.exp(-(np.bincount(row, weights[column], len(labels)) + bias))) - labels
         error = np.where(labels == 1, TOXIC_WEIGHT * error, error)
-        slope = np.bincount(column, error[row], len(features)) / len(texts)
-        if pairs:
-            change = np.bincount(before[0], weights[before[1]], len(pairs)) - np.bincount(after[0], weights[after[1]], len(pairs))
-            pull = np.bincount(before[1], change[before[0]], len(features)) - np.bincount(after[1], change[after[0]], len(features))
-            slope += swap_penalty * 2 * pull / len(pairs)
+        slope = np.bincount(column, error[row], size) / len(labels)
+        if len(pairs):
+            slope += swap_penalty * swap_slope(weights, before, after, len(pairs))
         slope = np.append(slope, error.mean())
         momentum = 0.9 * momentum + 0.1 * slope
         speed = 0.99 * speed + 0.01 * slope**2
@@ -133,8 +193,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray, swap_penalty: float = _SW
         # Weights that the data do not support shrink to exactly zero.
         weights = np.sign(weights) * np.maximum(np.abs(weights) - step[:-1] * _SPARSITY, 0)
         bias -= step[-1] * momentum[-1]
-    used = weights != 0
-    return ToxicityModel(features[used], weights[used], float(bias))
+    return weights, float(bias)
 
 
 def trained_on(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS) -> Broadcast:
@@ -142,9 +201,7 @@ def trained_on(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS)
 
     `labels` has doc_id and toxic (0 or 1); at most `limit` of its documents are used.
     """
-    sample = labelled_sample(docs, labels, "toxic", limit).orderBy("doc_id", "text").toArrow()
-    texts = [t or "" for t in sample["text"].to_pylist()]
-    return docs.sparkSession.sparkContext.broadcast(fit_toxicity(texts, sample["label"].to_numpy().astype(float)))
+    return docs.sparkSession.sparkContext.broadcast(fit_toxicity(labelled_sample(docs, labels, "toxic", limit)))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS) -> DataFrame:

@@ -26,9 +26,10 @@ def toxic_corpus(n, seed=1):
     return texts, np.array(labels, float)
 
 
-def test_toxic_words_are_found_and_group_names_alone_are_not():
+def test_toxic_words_are_found_and_group_names_alone_are_not(spark):
     texts, labels = toxic_corpus(600)
-    fair, plain = toxicity.fit_toxicity(texts, labels), toxicity.fit_toxicity(texts, labels, swap_penalty=0)
+    sample = spark.createDataFrame(list(zip(texts, labels.tolist(), strict=True)), "text string, label double")
+    fair, plain = toxicity.fit_toxicity(sample), toxicity.fit_toxicity(sample, swap_penalty=0)
     other, truth = toxic_corpus(300, seed=2)
     assert ((fair.score(pa.array(other)) >= toxicity.THRESHOLD) == truth).mean() > 0.97
     mention = pa.array(["a muslim walks slowly under the green window"])
@@ -37,6 +38,22 @@ def test_toxic_words_are_found_and_group_names_alone_are_not():
     assert list(fair.score(long) >= toxicity.THRESHOLD) == [True, False]
 
 
+def test_swap_slope_is_that_of_the_squared_change():
+    rng = np.random.default_rng(2)
+    before, after = ((rng.integers(0, 5, 12), rng.integers(0, 7, 12)) for _ in range(2))
+
+    def penalty(weights):
+        change = np.zeros(5)
+        np.add.at(change, before[0], weights[before[1]])
+        np.subtract.at(change, after[0], weights[after[1]])
+        return (change**2).mean()
+
+    weights = rng.normal(size=7)
+    steps = 1e-6 * np.eye(7)
+    measured = [(penalty(weights + s) - penalty(weights - s)) / 2e-6 for s in steps]
+    assert np.allclose(toxicity.swap_slope(weights, before, after, 5), measured, atol=1e-6)
+
+
 def test_swapping_keeps_the_rest_of_the_sentence():
     pairs = toxicity.swapped_pairs(["Two women read. Nothing here.", "A black cat!", "womenfolk"])
     assert pairs == [("Two women read", "Two men read"), ("A black cat", "A white cat")]

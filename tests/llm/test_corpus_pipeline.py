@@ -51,8 +51,7 @@ def test_whole_run_covers_the_mix(spark, folder):
 
 def test_odd_columns_copies_and_long_texts(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    rnd = random.Random(9)
-    long = prose(rnd, 50_000)
+    long = " ".join(f"m{i}" for i in range(50_000))
     # Made-up columns whose names the stages use themselves or read as nested fields.
     more = spark.createDataFrame([(500, long, "en", "s0", 1), (501, long, "en", "s0", 1)], docs.schema)
     docs = docs.unionByName(docs).unionByName(more).withColumns({"_id": F.lit(1), "meta.url": F.lit("u"), "copies": F.lit("x"), "copy_id": F.lit(2)})
