@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import lookup
-from ledgerlens.sources.storage import new_work_dir
+from ledgerlens.operators.joins import fits_broadcast
+from ledgerlens.sources.storage import new_work_dir, written
 from ledgerlens.sources.tables import table_path
 
 # Weights of the sources in code-point order, repeated.
@@ -151,9 +152,12 @@ def mixed(docs: DataFrame) -> DataFrame:
     """
     # Longer than every column's name, so the plan's own columns differ from all of them.
     taken = "taken_" + "_" * max(map(len, docs.columns))
-    plan = mix_plan(docs).groupBy(F.col("doc_id").alias(taken)).agg(F.max("copies").alias("copies")).filter("copies > 0")
-    wanted = plan.select(taken, F.explode(F.sequence(F.lit(1), "copies")).alias(f"{taken}copy"))
-    return docs.join(wanted, docs["doc_id"] == wanted[taken]).drop(taken, f"{taken}copy")
+    plan = mix_plan(docs).groupBy(F.col("doc_id").alias(taken)).agg(F.max("copies").alias(f"{taken}copies"))
+    plan = written(plan.filter(F.col(f"{taken}copies") > 0), "mix-copies")
+    # Up to the limit of a broadcast, documents get their copies where they lie.
+    known = F.broadcast(plan) if fits_broadcast(plan) else plan
+    copies = F.explode(F.sequence(F.lit(1), F.col(f"{taken}copies"))).alias(f"{taken}copy")
+    return docs.join(known, docs["doc_id"] == plan[taken]).select("*", copies).drop(taken, f"{taken}copies", f"{taken}copy")
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:
