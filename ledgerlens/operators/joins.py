@@ -72,3 +72,10 @@ def join_counted(df: DataFrame, table: DataFrame, key: str, rows: str, hot_rows:
     hot = table.filter(F.col(rows) > hot_rows)
     rest = df.join(F.broadcast(hot.select(key)), key, "left_anti").join(table.filter(F.col(rows) <= hot_rows), key)
     return df.join(F.broadcast(hot), key).unionByName(rest)
+
+
+def join_sized(df: DataFrame, table: DataFrame, key: str, rows: str) -> DataFrame:
+    """join_counted, but a `table` small enough for it is broadcast, so `df` is not shuffled at all."""
+    if fits_broadcast(table):
+        return df.join(F.broadcast(table), key)
+    return join_counted(df, table, key, rows)

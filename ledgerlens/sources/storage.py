@@ -56,9 +56,28 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Work folders that this process has named, the only ones that discard() removes.
+_own_work_dirs: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one job run."""
-    return f"{shared_root(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/ledgerlens/{name}-{uuid.uuid4().hex[:12]}"
+    _own_work_dirs.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a work folder that this process made and that nothing reads any more.
+
+    Any other folder is refused, so no path from a parameter or a commit log is ever removed.
+    """
+    if folder not in _own_work_dirs:
+        raise ValueError(f"{folder} is not a work folder of this process")
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+    _own_work_dirs.remove(folder)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
