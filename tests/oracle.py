@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-from ledgerlens.plans import balances, calls
+from ledgerlens.plans import balances, calls, subjects
 from ledgerlens.plans.sqltext import TRACKED_ADDRESS_SQL, fill
 
 TABLES = ["chain_txs", "value_traces", "decoded_events", "address_labels"]
@@ -34,6 +34,7 @@ def render(sql: str) -> str:
     p = dict(PARAMS)
     p["tvl_daily"] = fill(balances.TVL_DAILY_SQL, **p)
     p["current"] = calls.CURRENT_TRANSACTIONS_SQL
+    p["trader_holdings"] = fill(subjects.TRADER_HOLDINGS_SQL, **p)
     return fill(sql, **p)
 
 
