@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -30,6 +30,7 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("paths", T.ArrayType(T.StringType())),
         T.StructField("mark", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("marks", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
@@ -96,6 +97,8 @@ class Commit:
     paths: list[str]
     # Arrival time up to which rows are in the table, in microseconds since 1970 (UTC).
     mark: int | None
+    # The same for each source table, where a table is made from several.
+    marks: dict[str, int] = field(default_factory=dict)
 
 
 def latest_commit(spark: SparkSession, table_dir: str) -> Commit | None:
@@ -110,13 +113,27 @@ def latest_commit(spark: SparkSession, table_dir: str) -> Commit | None:
     row = log.orderBy(F.col("version").desc()).first()
     if row is None:
         return None
-    return Commit(int(row["version"]), list(row["paths"]), row["mark"])
+    return Commit(int(row["version"]), list(row["paths"]), row["mark"], row["marks"] or {})
 
 
-def commit(spark: SparkSession, table_dir: str, version: int, paths: list[str], mark: int | None) -> None:
+def superseded_folders(spark: SparkSession, table_dir: str, keep: int = 2) -> list[str]:
+    """Data folders that none of the `keep` newest versions of a table needs.
+
+    They can be removed with the storage's own tools once no reader uses a version that
+    old. The library itself removes nothing that an earlier run has written.
+    """
+    log = spark.read.schema(_COMMIT_SCHEMA).json(f"{table_dir}/{COMMITS}").select("version", F.explode("paths").alias("path"))
+    oldest_kept = log.agg(F.max("version")).first()[0] - keep + 1
+    last_use = log.groupBy("path").agg(F.max("version").alias("version"))
+    return [r["path"] for r in last_use.filter(F.col("version") < oldest_kept).orderBy("version", "path").collect()]
+
+
+def commit(
+    spark: SparkSession, table_dir: str, version: int, paths: list[str], mark: int | None, marks: dict[str, int] | None = None
+) -> None:
     """Make a version visible by appending its commit record (after its data is written)."""
     record = spark.createDataFrame(
-        [(version, paths, mark, datetime.now())], _COMMIT_SCHEMA
+        [(version, paths, mark, datetime.now(), marks or {})], _COMMIT_SCHEMA
     ).coalesce(1)
     record.write.mode("append").json(f"{table_dir}/{COMMITS}")
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-from ledgerlens.plans import balances, calls, subjects
+from ledgerlens.plans import balances, calls, subjects, trades
 from ledgerlens.plans.sqltext import TRACKED_ADDRESS_SQL, fill
 
 TABLES = ["chain_txs", "value_traces", "decoded_events", "address_labels"]
@@ -35,6 +35,8 @@ def render(sql: str) -> str:
     p["tvl_daily"] = fill(balances.TVL_DAILY_SQL, **p)
     p["current"] = calls.CURRENT_TRANSACTIONS_SQL
     p["trader_holdings"] = fill(subjects.TRADER_HOLDINGS_SQL, **p)
+    p["tx_status_pivot"] = fill(calls.TX_STATUS_PIVOT_SQL, **p)
+    p["volume_fees_daily"] = fill(trades.VOLUME_FEES_DAILY_SQL, **p)
     return fill(sql, **p)
 
 

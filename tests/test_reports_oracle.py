@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import accounts, audits, balances, calls, jobs, portfolios, related, subjects, trades, weekly
+from ledgerlens.plans import accounts, audits, balances, calls, jobs, portfolios, publish, related, subjects, trades, weekly
 from ledgerlens.plans.trades import HEATMAP_VOLUME_LOCAL_SQL, HEATMAP_VOLUME_SQL
 from ledgerlens.plans.weekly import VOLUME_FEES_WEEKLY_SQL
 from tests.conftest import ODD, SF001, SF01
@@ -54,6 +54,7 @@ CASES = [
     ("ledger_integrity_audit", audits.run_ledger_integrity_audit, audits.LEDGER_INTEGRITY_AUDIT_SQL),
     ("weekly_scorecard", weekly.run_weekly_scorecard, weekly.WEEKLY_SCORECARD_SQL),
     ("account_statements", accounts.run_account_statements, accounts.ACCOUNT_STATEMENTS_SQL),
+    ("publish_daily_ledger", publish.run_publish_daily_ledger, publish.DAILY_LEDGER_SQL),
     ("related_subjects", related.run_related_subjects, related.RELATED_SUBJECTS_SQL),
     ("reporting_week_calendar", weekly.run_reporting_week_calendar, weekly.REPORTING_WEEK_CALENDAR_SQL),
     ("volume_fees_weekly", weekly.run_volume_fees_weekly, VOLUME_FEES_WEEKLY_SQL),
