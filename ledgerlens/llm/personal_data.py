@@ -7,9 +7,10 @@ long short-term memory over characters with a conditional random field (CRF) on
 trained in numpy on spans that the patterns label, also put side by side.
 
 The model reads overlapping windows around every digit and at sign, as no span is without
-one. Windows are decoded one by one, each character then takes the label of the window
-that shows the most of its surroundings, and a span counts only if it passes the same
-checks as a pattern's match and touches no other span.
+one. Where windows overlap, their scores for a character are averaged, weighted by how much
+of its surroundings each shows. The most likely labels are then found once for every whole
+stretch that windows cover, however long, so a span never depends on where a window ends.
+A span counts only if it passes the same checks as a pattern's match and touches no other span.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ TRAIN_DOCUMENTS = 3_000
 # whole text, so that a long list of numbers does not outweigh the other documents.
 TRAIN_WINDOWS = 20
 WINDOW = 64
+_HALF = WINDOW // 2
 HIDDEN = 12
 _STEPS = 350
 _BATCH = 64
@@ -91,7 +93,7 @@ def pattern_spans(text: str) -> list[Span]:
 # Characters as the model sees them: digits, letters by case, other scripts, and each ASCII sign.
 _SYMBOL = np.array([
     1 if chr(c).isdigit() else 2 if chr(c).islower() else 3 if chr(c).isupper() else 5 + c % 32 + 32 * (c > 63) for c in range(128)
-] + [4])
+] + [4], np.uint8)
 _SYMBOLS = int(_SYMBOL.max()) + 1
 _LABELS = 1 + 2 * len(KINDS)  # outside, then begin and inside of each kind
 
@@ -104,7 +106,8 @@ class SpanTagger:
     """Two directions of long short-term memory cells and a linear-chain CRF."""
 
     def __init__(self, seed: int = 5):
-        draw = lambda *shape: np.random.default_rng(seed).normal(0, 0.3, shape)
+        rng = np.random.default_rng(seed)
+        draw = lambda *shape: rng.normal(0, 0.3, shape)
         self.p = {
             "symbol": draw(2, _SYMBOLS, 4 * HIDDEN), "state": draw(2, HIDDEN, 4 * HIDDEN), "out": draw(2, HIDDEN, _LABELS),
             "bias": np.zeros(_LABELS), "follow": np.zeros((_LABELS, _LABELS)), "first": np.zeros(_LABELS),
@@ -177,18 +180,27 @@ class SpanTagger:
             back_h, back_c = x @ p["state"].swapaxes(-1, -2), back_c * stay
         return loss, g
 
-    def decode(self, windows: np.ndarray) -> np.ndarray:
-        """The most likely labels of each window (Viterbi)."""
-        scores = self._emissions(self._read(windows))
-        best, origin = scores[0] + self.p["first"], []
-        for t in range(1, windows.shape[1]):
-            options = best[:, :, None] + self.p["follow"]
-            origin.append(options.argmax(axis=1))
-            best = options.max(axis=1) + scores[t]
-        labels = np.empty(windows.shape, np.int64)
-        labels[:, -1] = best.argmax(axis=1)
-        for t in range(windows.shape[1] - 2, -1, -1):
-            labels[:, t] = origin[t][np.arange(len(windows)), labels[:, t + 1]]
+    def scores(self, windows: np.ndarray) -> np.ndarray:
+        """Score of each label at each place of each window, transitions left out."""
+        return self._emissions(self._read(windows)).swapaxes(0, 1)
+
+    def decode(self, scores: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The most likely labels (Viterbi) of stretches of `scores`, given by first row and size."""
+        order = np.argsort(-size, kind="stable")
+        first, size = first[order], size[order]
+        # Stretches that reach place t are the first reach[t] ones.
+        reach = np.searchsorted(-size, -np.arange(size[0]), side="left")
+        best, origin = scores[first] + self.p["first"], np.zeros(scores.shape, np.int8)
+        for t in range(1, size[0]):
+            at = first[: reach[t]] + t
+            options = best[: reach[t], :, None] + self.p["follow"]
+            origin[at] = options.argmax(axis=1)
+            best[: reach[t]] = options.max(axis=1) + scores[at]
+        labels = np.zeros(len(scores), np.int8)
+        labels[first + size - 1] = best.argmax(axis=1)
+        for t in range(size[0] - 1, 0, -1):
+            at = first[: reach[t]] + t
+            labels[at - 1] = origin[at, labels[at]]
         return labels
 
 
@@ -196,26 +208,44 @@ def _window_starts(text: str) -> np.ndarray:
     """Starts of windows that overlap by half and cover every digit and at sign with its surroundings."""
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     at = np.flatnonzero(((codes >= 48) & (codes <= 57)) | (codes == 64))
-    half = WINDOW // 2
-    return np.unique(np.concatenate([at // half - 1, at // half])) * half
+    return np.unique(np.concatenate([at // _HALF - 1, at // _HALF])) * _HALF
+
+
+def text_labels(tagger: SpanTagger, texts: list[str]) -> list[np.ndarray]:
+    """The label of every character of each text, decoded over all its windows together."""
+    # All texts in one row of half windows, with free ones between them, so that no stretch spans two texts.
+    sizes = np.array([-(-len(t) // _HALF) + 3 for t in texts])
+    offsets = np.cumsum(sizes) - sizes + 1
+    symbols = np.zeros((sizes.sum(), _HALF), np.uint8)
+    for text, offset in zip(texts, offsets, strict=True):
+        symbols.reshape(-1)[offset * _HALF : offset * _HALF + len(text)] = _symbols(text)
+    labels = np.zeros(symbols.shape, np.int8)
+    starts = np.concatenate([_window_starts(t) // _HALF + offset for t, offset in zip(texts, offsets, strict=True)])
+    if len(starts):
+        covered = np.union1d(starts, starts + 1)
+        scores = np.zeros((len(covered), _HALF, _LABELS), np.float32)
+        weights = np.zeros((len(covered), _HALF, 1), np.float32)
+        near = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1))[:, None]
+        for lo in range(0, len(starts), 512):
+            some = starts[lo : lo + 512]
+            found = tagger.scores(np.concatenate([symbols[some], symbols[some + 1]], axis=1)) * near
+            for side in (0, 1):
+                at, part = np.searchsorted(covered, some + side), slice(side * _HALF, (side + 1) * _HALF)
+                scores[at] += found[:, part]
+                weights[at] += near[part]
+        first = np.flatnonzero(np.diff(covered, prepend=-2) > 1)
+        size = np.diff(first, append=len(covered))
+        found = tagger.decode((scores / weights).reshape(-1, _LABELS), first * _HALF, size * _HALF)
+        labels[covered] = found.reshape(-1, _HALF)
+    labels = labels.reshape(-1)
+    return [labels[offset * _HALF : offset * _HALF + len(text)] for text, offset in zip(texts, offsets, strict=True)]
 
 
 def tagged_spans(tagger: SpanTagger, texts: list[str]) -> list[list[Span]]:
-    """Spans that the tagger sees in each text, from all its windows together."""
-    half = WINDOW // 2
-    padded = [np.pad(_symbols(t), (half, WINDOW + half)) for t in texts]
-    starts = [_window_starts(t) for t in texts]
-    windows = [p[s + half : s + half + WINDOW] for p, own in zip(padded, starts, strict=True) for s in own]
-    labels = [tagger.decode(np.stack(windows[lo : lo + 512])) for lo in range(0, len(windows), 512)]
-    rows = iter(np.concatenate(labels) if labels else ())
+    """Spans that the tagger sees in each text."""
     out = []
-    for text, own in zip(texts, starts, strict=True):
-        label = np.zeros(len(text) + 2 * WINDOW, np.int64)
-        for s in own:
-            # The middle of a window is decided here, its edges by its neighbours.
-            found = next(rows)
-            label[s + half + half // 2 : s + half + half // 2 + half] = found[half // 2 : half // 2 + half]
-        label = np.append(label[half : half + len(text)], 0)
+    for label in text_labels(tagger, texts):
+        label = np.append(label, 0)
         begins = np.flatnonzero((label > 0) & ((label % 2 == 1) | ((label + 1) // 2 != (np.roll(label, 1) + 1) // 2)))
         spans = []
         for s in begins:
@@ -250,7 +280,7 @@ def _examples(texts: list[str], rng: np.random.Generator) -> tuple[np.ndarray, n
         chosen = _window_starts(text)
         if len(chosen) > TRAIN_WINDOWS:
             chosen = rng.choice(chosen, TRAIN_WINDOWS, replace=False)
-        starts = [int(s) + int(rng.integers(0, WINDOW // 2)) for s in chosen]
+        starts = [int(s) + int(rng.integers(0, _HALF)) for s in chosen]
         scenes += [(text, spans, s) for s in starts if all(e <= s or s + WINDOW <= b for b, e in unclear)]
     for _ in range(4_000 if values and scenes else 0):
         text, _, around = scenes[rng.integers(len(scenes))]
@@ -298,7 +328,7 @@ def personal_data(docs: DataFrame, limit: int = TRAIN_DOCUMENTS) -> DataFrame:
 
     Spans read `kind:start:end`, ordered by kind and start and joined by commas, in
     code points with the end exclusive; base_spans has those of the patterns alone.
-    Null text counts as empty.
+    Null text counts as empty. Repeated rows each have a row of their own.
     """
     marked = docs.select("doc_id", "text").filter(F.col("text").rlike("[0-9@]"))
     sample = bounded_sample(marked, limit).orderBy("doc_id", "text").toArrow()

@@ -1,5 +1,6 @@
-"""Personal data: patterns against their plain definitions, gradients, and values side by side."""
+"""Personal data: patterns against their plain definitions, the tagger against all label sequences, values side by side."""
 
+import itertools
 import random
 import re
 
@@ -61,6 +62,62 @@ def test_gradients_equal_finite_differences():
             assert abs((sides[0] - sides[1]) / 2e-5 - slopes[name][at]) < 1e-5
 
 
+def sequence_scores(tagger, scores):
+    """Every label sequence over a few places with its score."""
+    p, places = tagger.p, range(len(scores))
+    for labels in itertools.product(range(pd._LABELS), repeat=len(scores)):
+        steps = sum(p["follow"][a, b] for a, b in itertools.pairwise(labels))
+        yield p["first"][labels[0]] + sum(scores[t, labels[t]] for t in places) + steps, labels
+
+
+def random_tagger(seed):
+    tagger, rng = pd.SpanTagger(seed), np.random.default_rng(seed)
+    for name in ("follow", "first", "bias"):
+        tagger.p[name][:] = rng.normal(0, 1, tagger.p[name].shape)
+    return tagger, rng
+
+
+def test_likelihood_sums_over_all_label_sequences():
+    tagger, rng = random_tagger(1)
+    x, y = rng.integers(0, pd._SYMBOLS, (2, 4)), rng.integers(0, pd._LABELS, (2, 4))
+    want = 0
+    for scores, labels in zip(tagger.scores(x), y, strict=True):
+        every = {labels: score for score, labels in sequence_scores(tagger, scores)}
+        want += np.log(np.exp(list(every.values())).sum()) - every[tuple(labels)]
+    assert tagger.slopes(x, y)[0] == pytest.approx(want / 2)
+
+
+def test_decoding_finds_the_best_label_sequence():
+    tagger, rng = random_tagger(2)
+    first, size = np.array([0, 2, 6, 7]), np.array([2, 4, 1, 3])
+    scores = rng.normal(0, 1, (10, pd._LABELS))
+    got = tagger.decode(scores, first, size)
+    for a, n in zip(first, size, strict=True):
+        assert tuple(got[a : a + n]) == max(sequence_scores(tagger, scores[a : a + n]))[1]
+
+
+def test_windows_are_decoded_together():
+    tagger, _ = random_tagger(3)
+    rnd = random.Random(3)
+    texts = ["".join(rnd.choices("12.@ ab", k=n)) for n in (0, 1, 31, 64, 65, 500)] + ["a" * 300 + "7" + "b" * 300 + "@", "no sign"]
+    for text, got in zip(texts, pd.text_labels(tagger, texts), strict=True):
+        # The same from scores kept per place: a weighted mean over the windows that show it.
+        total, weight = np.zeros((len(text) + 200, pd._LABELS)), np.zeros(len(text) + 200)
+        for s in pd._window_starts(text):
+            symbols = np.zeros(len(text) + 200, np.int64)
+            symbols[64 : 64 + len(text)] = pd._symbols(text)
+            for place, found in enumerate(tagger.scores(symbols[None, s + 64 : s + 128])[0]):
+                near = min(place + 1, 64 - place)
+                total[s + 64 + place] += near * found
+                weight[s + 64 + place] += near
+        want = np.zeros(len(weight), np.int64)
+        for shown, places in itertools.groupby(range(len(weight)), lambda at: weight[at] > 0):
+            places = list(places)
+            if shown:
+                want[places] = tagger.decode(total[places] / weight[places, None], np.array([0]), np.array([len(places)]))
+        assert (got == want[64 : 64 + len(text)]).all()
+
+
 def test_model_adds_values_that_run_together(spark):
     rnd = random.Random(8)
     prose = lambda n: " ".join(rnd.choices(["river", "Stone,", "walks.", "über", "4.0", "version 3."], k=n))
