@@ -31,6 +31,8 @@ MIN_REVISIT_BYTES = 100
 # Uncompressed bytes after which a writer begins its next archive.
 ARCHIVE_BYTES = 64 << 20
 CHUNK = 1 << 20
+# Compressed bytes inflated at a time; what lies behind a member's end in them is copied once more.
+PIECE = 1 << 14
 _RECORD_ID = "urn:page:"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
@@ -105,37 +107,47 @@ def write_archives(records: DataFrame, folder: str, archive_bytes: int = ARCHIVE
 
 
 class _Inflated:
-    """The uncompressed bytes of a gzip file, whatever its members, read once from front to end."""
+    """The uncompressed bytes of a gzip file, whatever its members, read once from front to end.
+
+    Positions move over the buffers, so a record costs a copy of its own bytes, not of all that is held.
+    """
 
     def __init__(self, file):
-        self.file, self.inflate, self.held = file, zlib.decompressobj(31), b""
+        self.file, self.inflate = file, None
+        self.packed, self.fed = b"", 0
+        self.held, self.at = b"", 0
 
     def _more(self) -> bool:
-        data = self.inflate.unconsumed_tail or self.inflate.unused_data or self.file.read(CHUNK)
-        if not data:
-            if not self.inflate.eof and self.held:
-                raise EOFError("the gzip stream ends inside a record")
-            return False
-        if self.inflate.eof:
+        if self.fed == len(self.packed):
+            self.packed, self.fed = self.file.read(CHUNK), 0
+            if not self.packed:
+                if self.inflate and not self.inflate.eof:
+                    raise EOFError("the gzip stream is cut off")
+                return False
+        if not self.inflate or self.inflate.eof:
             self.inflate = zlib.decompressobj(31)
-        self.held += self.inflate.decompress(data, CHUNK)
+        piece = self.packed[self.fed : self.fed + PIECE]
+        self.held, self.at = self.held[self.at :] + self.inflate.decompress(piece, CHUNK), 0
+        self.fed += len(piece) - len(self.inflate.unconsumed_tail or self.inflate.unused_data)
         return True
 
     def until(self, mark: bytes) -> bytes:
         """Everything up to and including `mark`; empty at the end of the file."""
-        while (at := self.held.find(mark)) < 0:
+        while (end := self.held.find(mark, self.at)) < 0:
             if not self._more():
+                if self.at < len(self.held):
+                    raise EOFError("the archive ends inside a record's head")
                 return b""
-        out, self.held = self.held[: at + len(mark)], self.held[at + len(mark) :]
-        return out
+        start, self.at = self.at, end + len(mark)
+        return self.held[start : self.at]
 
     def take(self, size: int) -> Iterator[bytes]:
         while size:
-            if not self.held and not self._more():
+            if self.at == len(self.held) and not self._more():
                 raise EOFError("the archive ends inside a record")
-            out, self.held = self.held[:size], self.held[size:]
-            size -= len(out)
-            yield out
+            start, self.at = self.at, min(self.at + size, len(self.held))
+            size -= self.at - start
+            yield self.held[start : self.at]
 
 
 def _fields(head: bytes) -> dict[str, str]:

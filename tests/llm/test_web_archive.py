@@ -56,6 +56,29 @@ def test_members_are_separate_and_indexed(out_dir):
         wa.normalise_archive(f"{out_dir}/cut.gz", f"{out_dir}/cut.new")
 
 
+def test_many_small_records(out_dir):
+    plain = {"page_id": 1, "url": "u", "digest": "d", "size": 9, "refers_to": None, "payload": b"a" * 9}
+    records = [wa.record_bytes(plain | {"page_id": i}) for i in range(20_000)]
+    for name, data in ("whole", gzip.compress(b"".join(records))), ("members", b"".join(gzip.compress(r, 1) for r in records)):
+        with open(f"{out_dir}/{name}.gz", "wb") as file:
+            file.write(data)
+        with open(f"{out_dir}/{name}.gz", "rb") as file:
+            archive = wa._Inflated(file)
+            for record in records:
+                head = archive.until(b"\r\n\r\n")
+                assert head + b"".join(archive.take(len(record) - len(head))) == record
+            assert archive.until(b"\r\n\r\n") == b""
+
+
+def test_cut_archives_are_errors(out_dir):
+    record = wa.record_bytes({"page_id": 1, "url": "u", "digest": "d", "size": 9, "refers_to": None, "payload": b"a" * 9})
+    for data in (gzip.compress(record)[:-4], gzip.compress(record[:30]), gzip.compress(record[:-2]), gzip.compress(record * 2)[:15]):
+        with open(f"{out_dir}/part.gz", "wb") as file:
+            file.write(data)
+        with pytest.raises(EOFError):
+            wa.normalise_archive(f"{out_dir}/part.gz", f"{out_dir}/part.new")
+
+
 def test_no_pages(spark, out_dir):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert wa.read_archives(wa.archive_pages(empty, f"{out_dir}/none")).count() == 0
