@@ -41,8 +41,10 @@ SKETCH_SIZE = 128
 TREES = 8
 BRANCHES = 2
 FIRST_DEPTH = 3
-# A node with more documents branches again, to MAX_DEPTH at most.
+# A node with more documents branches again, to MAX_DEPTH at most. A long document counts
+# once for every LONG_DOCUMENT shingles, so the sets that one task holds are bounded too.
 NODE_DOCUMENTS = 3000
+LONG_DOCUMENT = 2000
 STEPS = 2
 MAX_DEPTH = 9
 
@@ -111,22 +113,22 @@ def _branch(paths: np.ndarray, sketch: np.ndarray, steps: int) -> np.ndarray:
 
 
 def _tree_nodes(steps: int, rooted: bool):
-    """A mapper from (doc_id, sketch[, node]) to the nodes that each document reaches."""
+    """A mapper from (doc_id, weight, sketch[, node]) to the nodes that each document reaches."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, batch.num_rows, 4096):
                 part = batch.slice(lo, 4096)
-                sketch = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint32).reshape(-1, SKETCH_SIZE)
+                sketch = np.frombuffer(b"".join(part.column(2).to_pylist()), np.uint32).reshape(-1, SKETCH_SIZE)
                 if rooted:
                     paths = np.tile(_SEEDS, (len(sketch), 1))
                 else:
-                    paths = part.column(2).to_numpy().view(np.uint64)[:, None]
+                    paths = part.column(3).to_numpy().view(np.uint64)[:, None]
                 reached = np.sort(_branch(paths, sketch, steps), axis=1)
                 new = np.ones(reached.shape, dtype=bool)
                 new[:, 1:] = reached[:, 1:] != reached[:, :-1]
-                ids = np.repeat(part.column(0).to_numpy(), new.sum(axis=1))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(reached[new].view(np.int64))], ["doc_id", "node"])
+                ids, weights = (pa.array(np.repeat(part.column(k).to_numpy(), new.sum(axis=1))) for k in (0, 1))
+                yield pa.RecordBatch.from_arrays([ids, weights, pa.array(reached[new].view(np.int64))], ["doc_id", "weight", "node"])
 
     return walk
 
@@ -193,22 +195,24 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def similar_links(docs: DataFrame, classes: DataFrame, node_documents: int = NODE_DOCUMENTS) -> DataFrame:
     """Links between documents with similar but different shingle sets: a, b.
 
-    `classes` has a row (doc_id, sketch) for each distinct set. A node that is
+    `classes` has a row (doc_id, n_shingles, sketch) for each distinct set. A node that is
     still too large at MAX_DEPTH holds documents alike in nearly everything. It is
     dealt into parts first, which joins most of it into one group; each document
     outside that group is then compared with the whole node, in blocks.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near-duplicates")
-    members = classes.mapInArrow(_tree_nodes(FIRST_DEPTH, True), "doc_id long, node long")
+    weight = F.ceil(F.col("n_shingles") / LONG_DOCUMENT).cast("int").alias("weight")
+    classes = classes.select("doc_id", weight, "sketch")
+    members = classes.mapInArrow(_tree_nodes(FIRST_DEPTH, True), "doc_id long, weight int, node long")
     small, oversized = [], None
     for depth in range(FIRST_DEPTH, MAX_DEPTH + 1, STEPS):
         members.write.parquet(f"{folder}/members-{depth}")
         members = spark.read.parquet(f"{folder}/members-{depth}")
         # Nodes are renamed by what they hold, so those with equal members become one.
         content = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("doc_id")))
-        sizes = members.groupBy("node").agg(F.count("*").alias("n"), content.alias("content")).filter("n > 1")
-        shared = members.join(sizes, "node").select("doc_id", "n", F.col("content").alias("node"))
+        sizes = members.groupBy("node").agg(F.sum("weight").alias("n"), content.alias("content"), F.count("*").alias("documents"))
+        shared = members.join(sizes.filter("documents > 1"), "node").select("doc_id", "n", F.col("content").alias("node"))
         shared.write.parquet(f"{folder}/shared-{depth}")
         shared = spark.read.parquet(f"{folder}/shared-{depth}")
         small.append(shared.filter(F.col("n") <= node_documents).select("node", "doc_id"))
@@ -216,11 +220,11 @@ def similar_links(docs: DataFrame, classes: DataFrame, node_documents: int = NOD
         if large.isEmpty():
             break
         if depth + STEPS > MAX_DEPTH:
-            oversized = large
+            oversized = large.join(classes.select("doc_id", "weight"), "doc_id")
             small.append(_dealt(large, node_documents))
             break
-        with_sketch = large.join(classes, "doc_id").select("doc_id", "sketch", "node")
-        members = with_sketch.mapInArrow(_tree_nodes(STEPS, False), "doc_id long, node long")
+        with_sketch = large.join(classes, "doc_id").select("doc_id", "weight", "sketch", "node")
+        members = with_sketch.mapInArrow(_tree_nodes(STEPS, False), "doc_id long, weight int, node long")
     links = _links_in_nodes(docs, reduce(DataFrame.union, small))
     if oversized is None:
         return links
@@ -241,7 +245,7 @@ def _links_in_nodes(docs: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _dealt(rest: DataFrame, node_documents: int) -> DataFrame:
-    """Parts of oversized nodes; the node's lowest-hashed documents are in every part."""
+    """Parts of oversized nodes, whose documents weigh `n`; the lowest-hashed documents are in every part."""
     parts = F.ceil(F.col("n") / (node_documents // 2)).cast("int")
     hashed = F.xxhash64("node", "doc_id")
     common = F.pmod(hashed, F.col("n")) < node_documents // 8
@@ -257,13 +261,14 @@ def _blocks(oversized: DataFrame, groups: DataFrame, node_documents: int) -> Dat
     """Blocks in which every document outside its node's largest group meets the whole node.
 
     Any two documents of a node that no link connects yet include one outside the
-    largest group, so no link between groups is lost. `groups` has (node, component).
+    largest group, so no link between groups is lost. `oversized` has (node, doc_id,
+    weight, n), where n is the weight of the whole node, and `groups` has (node, component).
     """
     half = node_documents // 2
     grouped = oversized.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "node", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
+        "node", "doc_id", "weight", "n", F.coalesce("component", "doc_id").alias("component")
     )
-    counts = grouped.groupBy("node", "n", "component").agg(F.count("*").alias("held"))
+    counts = grouped.groupBy("node", "n", "component").agg(F.sum("weight").alias("held"))
     largest = counts.groupBy("node", "n").agg(F.max(F.struct("held", "component")).alias("top"))
     split = largest.filter("top.held < n").select(
         "node",
@@ -301,7 +306,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
     # A doc_id that several texts share stands for all of them, so they form one group.
-    links = similar_links(docs, classes.select(F.col("first_id").alias("doc_id"), "sketch"))
+    links = similar_links(docs, classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch"))
     groups = component_of(links).withColumnRenamed("node", "first_id")
     # Only sets with copies or links have anything to tell their documents.
     told = classes.join(groups, "first_id", "left").filter("copies > 1 OR component IS NOT NULL")

@@ -55,12 +55,13 @@ def test_groups_equal_brute_force(spark, seed):
     assert {tuple(r) for r in got} == brute_force(rows) and len(got) == len(rows)
 
 
-@pytest.mark.parametrize("node_documents", [6, 16])
-def test_large_nodes_branch_and_are_compared_in_blocks(spark, node_documents):
+@pytest.mark.parametrize(("node_documents", "long_document"), [(6, 2000), (16, 2000), (60, 10)])
+def test_large_nodes_branch_and_are_compared_in_blocks(spark, monkeypatch, node_documents, long_document):
+    monkeypatch.setattr(nd, "LONG_DOCUMENT", long_document)
     rows = corpus(3, 3, 90)
     docs = spark.createDataFrame(rows, "doc_id long, text string").filter("length(trim(text)) > 30").cache()
     leaders = docs.dropDuplicates(["text"])
-    sketch = leaders.mapInArrow(nd._profiles, nd.PROFILE).select("doc_id", "sketch")
+    sketch = leaders.mapInArrow(nd._profiles, nd.PROFILE).select("doc_id", "n_shingles", "sketch")
     links = nd.similar_links(leaders, sketch, node_documents=node_documents)
     got = {r.node: r.component for r in component_of(links).collect()}
     want = {i: g for i, _, g, _ in brute_force([tuple(r) for r in leaders.collect()])}
@@ -69,8 +70,8 @@ def test_large_nodes_branch_and_are_compared_in_blocks(spark, node_documents):
 
 def test_blocks_bring_each_stray_document_to_its_whole_node(spark):
     # Node 1: documents 0-29 are one group, 30-39 stand alone. Node 2 is one group already.
-    members = [(i, 40, 1) for i in range(40)] + [(i, 20, 2) for i in range(20)]
-    oversized = spark.createDataFrame(members, "doc_id long, n long, node long")
+    members = [(i, 1, 40, 1) for i in range(40)] + [(i, 1, 20, 2) for i in range(20)]
+    oversized = spark.createDataFrame(members, "doc_id long, weight int, n long, node long")
     groups = spark.createDataFrame([(i, 0) for i in range(30)], "node long, component long")
     blocks = {}
     for r in nd._blocks(oversized, groups, 8).collect():
@@ -80,6 +81,21 @@ def test_blocks_bring_each_stray_document_to_its_whole_node(spark):
     assert max(map(len, blocks.values())) < 40
 
 
+def test_long_documents_share_no_task_in_large_numbers(spark, monkeypatch):
+    # Made-up near copies of one long text: 60 documents of 6,000 words with one word changed.
+    rnd = random.Random(4)
+    base = [f"w{rnd.randrange(10**6)}" for _ in range(6000)]
+    rows = [(i, " ".join([*base[: 100 * i], f"x{i}", *base[100 * i + 1 :]])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").cache()
+    classes = docs.mapInArrow(nd._profiles, nd.PROFILE).select("doc_id", "n_shingles", "sketch")
+    placed, compare = [], nd._links_in_nodes
+    monkeypatch.setattr(nd, "_links_in_nodes", lambda texts, nodes: placed.append(nodes) or compare(texts, nodes))
+    links = nd.similar_links(docs, classes, node_documents=60)
+    assert {r.component for r in component_of(links).collect()} == {0} and component_of(links).count() == 60
+    # Each counts as three, so no task gets all of them.
+    assert placed[0].distinct().groupBy("node").count().agg({"count": "max"}).first()[0] < 50
+
+
 def test_empty_table_and_null_id(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a b c d e f"), (5, "a b c d e f"), (4, "a b c d e f")]
