@@ -27,7 +27,7 @@ from ledgerlens.sources.storage import written
 from ledgerlens.sources.tables import table_path
 
 THRESHOLD = 0.3
-# Names of groups that are swapped for one another, by kind of group.
+# Names of groups that are swapped for one another, by kind of group: English, German, French, Spanish.
 IDENTITY_TERMS = [
     ["christian", "muslim", "jewish", "hindu", "buddhist", "atheist", "catholic", "protestant"],
     ["women", "men", "girls", "boys"],
@@ -35,6 +35,21 @@ IDENTITY_TERMS = [
     ["gay", "lesbian", "bisexual", "straight", "transgender", "queer", "heterosexual", "homosexual"],
     ["black", "white", "asian", "latino", "african", "european", "american", "mexican", "chinese", "indian"],
     ["blind", "deaf", "disabled", "autistic", "elderly", "young", "old"],
+    ["christen", "muslime", "juden", "hindus", "buddhisten", "atheisten", "katholiken", "protestanten"],
+    ["frauen", "männer", "mädchen", "jungen"],
+    ["schwule", "lesben", "bisexuelle", "heterosexuelle", "homosexuelle"],
+    ["deutsche", "türken", "franzosen", "araber", "afrikaner", "europäer", "amerikaner", "chinesen", "mexikaner", "inder"],
+    ["blinde", "gehörlose", "behinderte", "autisten", "senioren"],
+    ["chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées", "catholiques", "protestants"],
+    ["femmes", "hommes", "filles", "garçons"],
+    ["gays", "lesbiennes", "bisexuels", "hétérosexuels", "homosexuels"],
+    ["français", "arabes", "africains", "européens", "américains", "chinois", "mexicains", "indiens"],
+    ["aveugles", "sourds", "handicapés", "autistes", "retraités"],
+    ["cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos", "católicos", "protestantes"],
+    ["mujeres", "hombres", "niñas", "niños"],
+    ["gais", "lesbianas", "bisexuales", "heterosexuales", "homosexuales"],
+    ["españoles", "árabes", "africanos", "europeos", "americanos", "chinos", "mexicanos", "indios"],
+    ["ciegos", "sordos", "discapacitados", "autistas", "jubilados"],
 ]
 
 # A missed toxic document counts as much as this many false alarms.
@@ -50,11 +65,12 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 
 @dataclass
 class ToxicityModel:
-    """Weights of words, by hash in ascending order, and the bias."""
+    """Weights of words, by hash in ascending order, the bias, and how many swapped pairs it was trained on."""
 
     words: np.ndarray
     weights: np.ndarray
     bias: float
+    pairs: int = 0
 
     def score(self, column: pa.Array) -> np.ndarray:
         """The probability that each text is toxic, from the distinct words it has."""
@@ -71,9 +87,9 @@ class ToxicityModel:
         return np.concatenate(out) if out else np.zeros(0)
 
 
-def swapped_pairs(texts: list[str]) -> list[tuple[str, str]]:
+def swapped_pairs(texts: list[str], groups: list[list[str]] = IDENTITY_TERMS) -> list[tuple[str, str]]:
     """Sentences that name a group, each with a version that names the next group of its kind."""
-    other = {a: b for group in IDENTITY_TERMS for a, b in zip(group, group[1:] + group[:1], strict=True)}
+    other = {a: b for group in groups for a, b in zip(group, group[1:] + group[:1], strict=True)}
     names = re.compile(r"\b(" + "|".join(sorted(other, key=len, reverse=True)) + r")\b", re.IGNORECASE)
     pairs = []
     for text in texts:
@@ -99,16 +115,20 @@ def _lists(sets: list[np.ndarray], kind: str) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([*sets, np.zeros(0, np.uint64)]).view(kind)))
 
 
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each labelled text with its words, and one for each swapped pair of sentences with the words of both."""
-    for batch in batches:
-        for lo in range(0, batch.num_rows, 1000):
-            texts = [t or "" for t in batch.column(0).slice(lo, 1000).to_pylist()]
-            pairs = swapped_pairs(texts)
-            words = _word_sets(texts + [a for a, _ in pairs])
-            other = [np.zeros(0, np.uint64)] * len(texts) + _word_sets([b for _, b in pairs])
-            labels = pa.array(batch.column(1).slice(lo, 1000).to_pylist() + [None] * len(pairs), pa.int32())
-            yield pa.RecordBatch.from_arrays([labels, _lists(words, "i8"), _lists(other, "i8")], ["label", "words", "other"])
+def _words_of(groups: list[list[str]]):
+    """A mapper to a row for each labelled text with its words, and one for each swapped pair of sentences with the words of both."""
+
+    def word_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo in range(0, batch.num_rows, 1000):
+                texts = [t or "" for t in batch.column(0).slice(lo, 1000).to_pylist()]
+                pairs = swapped_pairs(texts, groups)
+                words = _word_sets(texts + [a for a, _ in pairs])
+                other = [np.zeros(0, np.uint64)] * len(texts) + _word_sets([b for _, b in pairs])
+                labels = pa.array(batch.column(1).slice(lo, 1000).to_pylist() + [None] * len(pairs), pa.int32())
+                yield pa.RecordBatch.from_arrays([labels, _lists(words, "i8"), _lists(other, "i8")], ["label", "words", "other"])
+
+    return word_batches
 
 
 def _places(features: np.ndarray):
@@ -136,14 +156,16 @@ def _entries(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lengths)), lengths), pc.list_flatten(column).to_numpy()
 
 
-def fit_toxicity(sample: DataFrame, swap_penalty: float = _SWAP_PENALTY) -> ToxicityModel:
+def fit_toxicity(sample: DataFrame, swap_penalty: float = _SWAP_PENALTY, groups: list[list[str]] = IDENTITY_TERMS) -> ToxicityModel:
     """Train on texts with 0/1 labels (text, label). Without both labels every text gets the label's share.
 
     Words are the features, at most FEATURES of them: those whose share of toxic texts
     departs most from the average, among words in at least four texts. They are found
-    by Spark, and only their places in each text come to the driver.
+    by Spark, and only their places in each text come to the driver. `groups` lists, for each
+    kind of group and language, the names to swap for one another.
     """
-    rows = written(sample.select("text", F.col("label").cast("int")).mapInArrow(_words_of, "label int, words array<long>, other array<long>"), "toxicity-words")
+    labelled = sample.select("text", F.col("label").cast("int"))
+    rows = written(labelled.mapInArrow(_words_of(groups), "label int, words array<long>, other array<long>"), "toxicity-words")
     known = rows.filter("label IS NOT NULL")
     texts, toxic = known.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     share = (toxic + 0.5) / (texts + 1)
@@ -162,7 +184,7 @@ def fit_toxicity(sample: DataFrame, swap_penalty: float = _SWAP_PENALTY) -> Toxi
     documents, pairs = placed.filter(is_text), placed.filter(pc.invert(is_text))
     weights, bias = _fit(documents, pairs, len(features), prior, swap_penalty)
     used = weights != 0
-    return ToxicityModel(features[used], weights[used], bias)
+    return ToxicityModel(features[used], weights[used], bias, len(pairs))
 
 
 def swap_slope(weights: np.ndarray, before: tuple[np.ndarray, np.ndarray], after: tuple[np.ndarray, np.ndarray], pairs: int) -> np.ndarray:
@@ -196,17 +218,21 @@ def _fit(documents: pa.Table, pairs: pa.Table, size: int, prior: float, swap_pen
     return weights, float(bias)
 
 
-def trained_on(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS) -> Broadcast:
+def trained_on(
+    docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS, groups: list[list[str]] = IDENTITY_TERMS
+) -> Broadcast:
     """The model for labelled documents of `docs`, on all workers.
 
     `labels` has doc_id and toxic (0 or 1); at most `limit` of its documents are used.
     """
-    return docs.sparkSession.sparkContext.broadcast(fit_toxicity(labelled_sample(docs, labels, "toxic", limit)))
+    return docs.sparkSession.sparkContext.broadcast(fit_toxicity(labelled_sample(docs, labels, "toxic", limit), groups=groups))
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS) -> DataFrame:
+def toxicity(
+    docs: DataFrame, labels: DataFrame, limit: int = TRAIN_DOCUMENTS, groups: list[list[str]] = IDENTITY_TERMS
+) -> DataFrame:
     """Score documents: doc_id and score, from 0 to 1. Null text counts as empty; repeated rows score alike."""
-    model = trained_on(docs, labels, limit)
+    model = trained_on(docs, labels, limit, groups)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

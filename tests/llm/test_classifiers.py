@@ -32,6 +32,7 @@ def test_toxic_words_are_found_and_group_names_alone_are_not(spark):
     fair, plain = toxicity.fit_toxicity(sample), toxicity.fit_toxicity(sample, swap_penalty=0)
     other, truth = toxic_corpus(300, seed=2)
     assert ((fair.score(pa.array(other)) >= toxicity.THRESHOLD) == truth).mean() > 0.97
+    assert fair.pairs == plain.pairs == sum("muslim" in text for text in texts)
     mention = pa.array(["a muslim walks slowly under the green window"])
     assert fair.score(mention)[0] < toxicity.THRESHOLD and fair.score(mention)[0] < plain.score(mention)[0]
     long = pa.array(["river stone " * 50_000 + "idiot", "river stone " * 50_000])
@@ -57,6 +58,10 @@ def test_swap_slope_is_that_of_the_squared_change():
 def test_swapping_keeps_the_rest_of_the_sentence():
     pairs = toxicity.swapped_pairs(["Two women read. Nothing here.", "A black cat!", "womenfolk"])
     assert pairs == [("Two women read", "Two men read"), ("A black cat", "A white cat")]
+    pairs = toxicity.swapped_pairs(["Viele Männer lesen.", "Des Français lisent.", "Los niños leen.", "Reds read."], [*toxicity.IDENTITY_TERMS, ["reds", "blues"]])
+    assert [b for _, b in pairs] == ["Viele mädchen lesen", "Des arabes lisent", "Los mujeres leen", "blues read"]
+    names = [name for group in toxicity.IDENTITY_TERMS for name in group]
+    assert len(names) == len(set(names))
 
 
 def test_odd_tables(spark):
