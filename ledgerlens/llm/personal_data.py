@@ -350,7 +350,7 @@ def personal_data(docs: DataFrame, limit: int = TRAIN_DOCUMENTS) -> DataFrame:
 
 
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and list the personal data in the documents of a folder."""
+    """Count the patterns' finds in the documents of a folder, and list those together with the tagger's."""
     found = personal_data(spark.read.parquet(table_path(folder, "documents")))
-    counts = [F.regexp_count("spans", F.lit(kind + ":")).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.regexp_count("base_spans", F.lit(kind + ":")).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")

@@ -1,5 +1,6 @@
 """Personal data: patterns against their plain definitions, the tagger against all label sequences, values side by side."""
 
+import hashlib
 import itertools
 import random
 import re
@@ -140,6 +141,20 @@ def test_model_adds_values_that_run_together(spark):
     assert pd.personal_data(docs.limit(0)).agg(F.count("*")).first()[0] == 0
 
 
+def test_counts_are_those_of_the_patterns(spark, out_dir):
+    rnd = random.Random(9)
+    rows = [(i, f"river Stone, {value(rnd, i % 4)} walks.") for i in range(400)]
+    rows += [(1000 + i, f"river {value(rnd, 3)} {number(rnd)} walks.") for i in range(50)]  # only the tagger tells these apart
+    rows += [(2000, None), (2001, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{out_dir}/documents.parquet")
+    got = {r.doc_id: r for r in pd.run_personal_data(spark, out_dir).collect()}
+    assert any(got[i].spans and not pd.pattern_spans(text) for i, text in rows[400:450])
+    for i, text in rows:
+        base = pd.pattern_spans(text or "")
+        assert [got[i][f"n_{kind}"] for kind in pd.KINDS] == [sum(k == kind for k, _, _ in base) for kind in range(4)]
+        assert got[i].base_sha256 == hashlib.sha256(pd._joined(base).encode()).hexdigest()
+
+
 def test_training_windows_come_from_the_whole_text():
     windows, _ = pd._examples(["7 a " * 1000 + "@ b " * 1000], np.random.default_rng(0))
     assert len(windows) == pd.TRAIN_WINDOWS
