@@ -15,23 +15,20 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.joins import HOT_ROWS, join_counted
 from ledgerlens.sources.storage import new_work_dir
 
-# Links in one partition of a round, 16 bytes each for numbered nodes.
-PART_LINKS = 500_000
 
-
-def _towards_minimum(links: DataFrame, larger: bool, parts: int, hub_links: int) -> DataFrame:
+def _towards_minimum(links: DataFrame, larger: bool, hub_links: int) -> DataFrame:
     """links has a > b. Re-link each node's larger (or smaller) neighbours to its smallest one."""
     ends = links.select(F.col("a").alias("u"), F.col("b").alias("v"))
     if larger:
         ends = ends.union(links.select("b", "a"))
     least = ends.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
-    least = least.withColumn("m", F.least("u", "m")).coalesce(parts)
-    moved = join_counted(ends, least, "u", "n", hub_links).coalesce(parts)
+    least = least.withColumn("m", F.least("u", "m"))
+    moved = join_counted(ends, least, "u", "n", hub_links)
     if larger:
         out = moved.filter("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     else:
         out = moved.select(F.col("v").alias("a"), F.col("m").alias("b")).union(least.select("u", "m"))
-    return out.filter("a <> b").distinct().coalesce(parts)
+    return out.filter("a <> b").distinct()
 
 
 def component_of(links: DataFrame, max_rounds: int = 60, hub_links: int = HOT_ROWS) -> DataFrame:
@@ -39,8 +36,9 @@ def component_of(links: DataFrame, max_rounds: int = 60, hub_links: int = HOT_RO
 
     Nodes are numbers or texts (smallest in byte order). Self-links, repeated links
     and both directions are allowed; links with a null end are ignored. Each round is
-    a written table, so a lost executor costs at most the round under way, and the
-    number of links decides into how many partitions the next round is cut.
+    a written table, so a lost executor costs at most the round under way. Partitions
+    are left to adaptive execution: a task that is handed several of them by coalesce()
+    keeps the sort and hash memory of each until its end.
     """
     spark = links.sparkSession
     folder = new_work_dir(spark, "components")
@@ -48,11 +46,10 @@ def component_of(links: DataFrame, max_rounds: int = 60, hub_links: int = HOT_RO
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     ).write.parquet(f"{folder}/0")
     state = spark.read.parquet(f"{folder}/0")
-    parts = state.count() // PART_LINKS + 1
     before = None
     for step in range(1, max_rounds + 1):
-        larger = _towards_minimum(state, True, parts, hub_links)
-        _towards_minimum(larger, False, parts, hub_links).write.parquet(f"{folder}/{step}")
+        larger = _towards_minimum(state, True, hub_links)
+        _towards_minimum(larger, False, hub_links).write.parquet(f"{folder}/{step}")
         state = spark.read.parquet(f"{folder}/{step}")
         # The number of links and their order-free checksum: equal ones mean an unchanged table.
         now = state.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

@@ -9,7 +9,7 @@ import random
 
 import pytest
 
-from ledgerlens.operators.components import component_of
+from ledgerlens.operators.components import _towards_minimum, component_of
 from ledgerlens.operators.inputs import contract_trades
 from ledgerlens.plans import wallets
 from ledgerlens.plans.params import DEFAULTS
@@ -48,6 +48,14 @@ def test_components_equal_union_find(spark, hub_links):
     assert {r.node: r.component for r in got} == expected
 
 
+def test_no_task_of_a_round_is_handed_several_partitions(spark):
+    """Such a task would hold the sort and hash memory of all of them at once."""
+    links = spark.range(100).selectExpr("id + 1 AS a", "id AS b")
+    for larger in (True, False):
+        plan = _towards_minimum(links, larger=larger, hub_links=10)._jdf.queryExecution().toString()
+        assert "Exchange" in plan and "Coalesce " not in plan and "Repartition " not in plan
+
+
 def plain(trades, moves, labelled):
     """Clusters by scanning all transfers for each trader."""
     first_trade = {}
