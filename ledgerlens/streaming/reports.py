@@ -16,20 +16,17 @@ without losing or double-counting rows, and a replayed micro-batch republishes
 the same version.
 
 Transactions need more: a later delivery of a tx_hash replaces the earlier one,
-moving the call from one (date, status) group to another. A per-tx_hash state
-(applyInPandasWithState) emits -1/+1 moves, which each micro-batch adds to the
-previous version of the daily counts, giving the version of that batch id.
+moving the call from one (date, status) group to another. A state per tx_hash
+gives -1/+1 moves, which each micro-batch adds to the previous version of the
+daily counts, giving the version of that batch id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql import types as T
 
 from ledgerlens.functions.numeric import NET_ETH, eth, net
@@ -185,84 +182,34 @@ def stream_volume_fees_hourly(
 
 # ---- transactions -----------------------------------------------------------------
 
-_TX_STATE = "ins_us long, has_receipt boolean, ours boolean, day int, status string"
-_TX_MOVES = "day int, status string, delta long"
-_MOVE_COLUMNS = ["day", "status", "delta"]
-
-
-def latest_delivery_moves_fn() -> Callable:
-    """The per-tx_hash state function, built as a closure so it ships to Python workers by value."""
-
-    def rank(d: tuple) -> tuple:
-        # latest arrival, then a receipt; remaining ties are broken on the values
-        ins_us, has_receipt, ours, day, status = d
-        return (ins_us, has_receipt, ours, day, "" if status is None else status)
-
-    def unpack(text: str) -> tuple:
-        # "arrival_us|flags|day|status"; the status is last, so a '|' inside it stays
-        ins_us, flags, day, status = text.split("|", 3)
-        code = int(flags)
-        has_receipt = code >= 2
-        return (int(ins_us), has_receipt, code % 2 == 1, int(day), status if has_receipt else None)
-
-    def moves(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Keep the current delivery of one tx_hash; emit the (day, status) group moves.
-
-        The current delivery is remembered wherever it goes, so an older one
-        that is read later never takes its place.
-        """
-        old = tuple(state.get) if state.exists else None
-        best = old
-        for pdf in batches:
-            for text in pdf["delivery"]:
-                cand = unpack(text)
-                if best is None or rank(cand) > rank(best):
-                    best = cand
-        if best is None or best == old:
-            return
-        was = (old[3], old[4]) if old is not None and old[2] else None
-        now = (best[3], best[4]) if best[2] else None
-        state.update(best)
-        if was == now:
-            return
-        rows = []
-        if was is not None:
-            rows.append((was[0], was[1], -1))
-        if now is not None:
-            rows.append((now[0], now[1], 1))
-        # One small frame per moved transaction: an object array builds it
-        # several times faster than a list of tuples; Arrow types it on output.
-        yield pd.DataFrame(np.array(rows, dtype=object), columns=_MOVE_COLUMNS)
-
-    return moves
-
-
 def tx_status_moves(stream: DataFrame, address: str) -> DataFrame:
     """Per-tx_hash state turning deliveries into moves between (date, status) groups.
 
-    Every delivery enters the state step, because a later delivery of a
-    transaction may name another recipient. PySpark converts each column of
-    each key's rows separately, so a delivery travels as one text column
-    (arrival in microseconds, flags = 2 * has_receipt + sent_to_contract, UTC day
-    number, status): this halves the per-transaction cost of the step against
-    five separate columns. A delivery that does not change a transaction's
-    group emits nothing.
+    Every delivery enters the state, wherever it goes, because a later delivery of a
+    transaction may name another recipient and an older one may be read later. The
+    current delivery is the latest arrival, then one with a receipt; remaining ties are
+    broken on the values. The state is a streaming aggregate: a transaction's different
+    deliveries, each marked with the micro-batch that brought it. The time of a
+    micro-batch is logged with it, so a repeated one gets the same mark, and leaving its
+    deliveries out gives the group that the transaction was in before.
     """
     a = normalize_address(address)
-    flags = F.col("status").isNotNull().cast("int") * F.lit(2) + F.coalesce(
-        F.col("to_address") == a, F.lit(False)
-    ).cast("int")
-    delivery = F.concat_ws(
-        "|",
-        F.unix_micros("inserted_timestamp").cast("string"),
-        flags.cast("string"),
-        F.unix_date(utc_day("block_timestamp")).cast("string"),
-        F.coalesce(F.col("status"), F.lit("")),
-    )
-    deliveries = stream.select("tx_hash", delivery.alias("delivery"))
-    return deliveries.groupBy("tx_hash").applyInPandasWithState(
-        latest_delivery_moves_fn(), _TX_MOVES, _TX_STATE, "append", GroupStateTimeout.NoTimeout
+    delivery = F.struct(
+        F.unix_micros("inserted_timestamp").alias("arrival"),
+        F.col("status").isNotNull().alias("has_receipt"),
+        F.coalesce(F.col("to_address") == a, F.lit(False)).alias("ours"),
+        F.unix_date(utc_day("block_timestamp")).alias("day"),
+        "status",
     )
+    marked = stream.select("tx_hash", delivery.alias("delivery"), F.current_timestamp().alias("batch"))
+    known = marked.groupBy("tx_hash").agg(F.collect_set(F.struct("delivery", "batch")).alias("known"))
+    known = known.select("known", F.current_timestamp().alias("batch"))
+    earlier = F.filter("known", lambda d: d["batch"] != F.col("batch"))
+    changed = known.select(
+        F.array_max(earlier["delivery"]).alias("was"), F.array_max(F.col("known")["delivery"]).alias("now")
+    ).filter(~F.col("was").eqNullSafe(F.col("now")))
+    sides = [F.struct(F.col(side).alias("at"), F.lit(delta).cast("long").alias("delta")) for side, delta in (("was", -1), ("now", 1))]
+    return changed.select(F.inline(F.array(*sides))).filter("at.ours").select("at.day", "at.status", "delta")
 
 
 def _tx_publisher(spark: SparkSession, table_dir: str):
@@ -295,7 +242,7 @@ def finish_tx_counts(counts: DataFrame) -> DataFrame:
 def stream_tx_daily_by_status(spark: SparkSession, source: str, address: str, out_dir: str, **opts) -> DataFrame:
     """Maintain daily call counts by status from transaction deliveries read as a stream."""
     stream = arrival_stream(spark, source, "chain_txs", opts.get("max_files_per_trigger"))
-    _run(tx_status_moves(stream, address), "append", _tx_publisher(spark, f"{out_dir}/table"),
+    _run(tx_status_moves(stream, address), "update", _tx_publisher(spark, f"{out_dir}/table"),
          f"{out_dir}/checkpoint", opts.get("available_now", True))
     counts = read_committed(spark, f"{out_dir}/table", COUNTS_SCHEMA)
     return finish_tx_counts(counts)

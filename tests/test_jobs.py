@@ -266,6 +266,13 @@ def test_streams_count_rows_that_come_months_late(spark, out_dir, table, stream_
     assert_same_rows(final.collect(), final.columns, expected.collect(), expected.columns)
 
 
+def test_call_stream_keeps_its_state_without_python(spark):
+    """A Python call for every transaction would take most of the time of a long history."""
+    moves = streams.tx_status_moves(streams.arrival_stream(spark, f"{SF001}/chain_txs.parquet", "chain_txs"), "0xa")
+    plan = moves._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_call_stream_keeps_a_winner_that_goes_elsewhere(spark, out_dir):
     from tests.rows import OTHER, TRACKED, txs
 
