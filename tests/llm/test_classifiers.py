@@ -89,3 +89,33 @@ def test_better_texts_rank_higher():
     model = quality.fit_quality(measured[:400], labels[:400])
     assert ((model.score(measured[400:]) >= quality.THRESHOLD) == labels[400:]).mean() > 0.97
     assert quality.measurements(pa.array([None, "", "a", "b " * 100_000], pa.string())).shape[0] == 4
+
+
+def test_quality_learns_from_all_pairs():
+    rng = np.random.default_rng(4)
+    measured, labels = rng.random((60, 5)), rng.integers(0, 2, 60)
+    center, spread, weights = measured.mean(axis=0), measured.std(axis=0), rng.normal(size=5)
+    scaled = (measured - center) / spread
+    apart = (scaled[labels == 1][:, None] - scaled[labels == 0]).reshape(-1, 5)
+
+    def plain(w):
+        return np.logaddexp(0, -apart @ w).mean() + quality._RIDGE / 2 * w @ w
+
+    loss, slope = quality._pair_loss(lambda part: part(measured, labels), center, spread, weights)
+    assert abs(loss - plain(weights)) < 1e-4
+    steps = 1e-5 * np.eye(5)
+    assert np.allclose(slope, [(plain(weights + s) - plain(weights - s)) / 2e-5 for s in steps], atol=1e-3)
+    model = quality.fit_quality(measured, labels)
+    ranked, bad = np.sort(model.strength(measured)), int((labels == 0).sum())
+    assert abs(model.cut - ranked[bad - 1 : bad + 1].mean()) < 1e-5
+
+
+def test_quality_adds_up_tasks_like_one_table(spark):
+    rnd = random.Random(6)
+    texts = [" ".join(rnd.choices([*NEUTRAL, "|", "12"], k=rnd.randint(3, 60))) for _ in range(200)]
+    labels = np.array([int(text.count("|") < 3) for text in texts])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    known = spark.createDataFrame(list(enumerate(labels.tolist())), "doc_id long, quality int")
+    got = {r.doc_id: r.score for r in quality.quality(docs, known).collect()}
+    measured = quality.measurements(pa.array(texts))
+    assert np.allclose([got[i] for i in range(200)], quality.fit_quality(measured, labels).score(measured), atol=1e-3)
